@@ -7,11 +7,14 @@ text and cast to DOUBLE, which gives the nearest double. Bare ``NaN`` and
 ``Infinity`` tokens are not JSON; a message that fails to parse is parsed
 again with those tokens replaced by a marker, so that it can be rejected as
 non-finite rather than as broken JSON.
+
+Decoding runs as a few stacked projections (parse, pick fields, type them,
+judge them) so that each parsed value is computed once per message.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.timefmt import parse_wire_time
@@ -24,134 +27,124 @@ _BARE_TOKEN = r"(?<pre>[:\[,][ \t\r\n]*)(?:[-+]?Infinity|NaN)(?=[ \t\r\n]*[,}\]]
 # One JSON object and nothing else around it but JSON white space.
 _OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
 
-INTEGER_TYPES = ("BIGINT",)
-
-
-def parse_object(payload: Column) -> Column:
-    """The payload as a VARIANT object, or NULL when it is not one JSON object."""
-    first = F.try_parse_json(payload)
-    marked = F.try_parse_json(F.regexp_replace(payload, _BARE_TOKEN, '${pre}"' + NON_FINITE_MARKER + '"'))
-    parsed = F.coalesce(first, marked)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(payload.rlike(_OBJECT_TEXT) & is_object, parsed)
-
-
-def field(obj: Column, name: str) -> Column:
-    """The field ``name`` as a VARIANT: SQL NULL when absent, a variant null when JSON null."""
-    return F.variant_get(obj, f"$['{name}']", "variant")
-
-
-def field_type(obj: Column, name: str) -> Column:
-    """Type name of a field ('BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'STRING', 'BOOLEAN', 'VOID', ...)."""
-    return F.schema_of_variant(field(obj, name))
-
-
-def is_missing(obj: Column, name: str) -> Column:
-    """Absent or JSON null."""
-    return field(obj, name).isNull() | (field_type(obj, name) == F.lit("VOID"))
+TXN_FIELDS = ("card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp")
+ALERT_FIELDS = ("card_id", "user_id", "latitude", "longitude", "value", "limit", "anomaly", "timestamp")
+INTEGER_FIELDS = ("card_id", "user_id")
+NUMBER_FIELDS = ("latitude", "longitude", "value", "limit")
+TEXT_FIELDS = ("anomaly", "timestamp")
 
 
-def is_marker(obj: Column, name: str) -> Column:
-    """The field held a bare NaN or Infinity token."""
-    return (field_type(obj, name) == F.lit("STRING")) & (
-        F.variant_get(obj, f"$['{name}']", "string") == F.lit(NON_FINITE_MARKER)
+def _parsed_objects(df: DataFrame, payload: str) -> DataFrame:
+    """Add ``_obj``: the payload as a VARIANT object, NULL when it is not one JSON object."""
+    text = F.col(payload).cast("string")
+    first = df.withColumn("_p1", F.try_parse_json(text))
+    retry = F.when(
+        F.col("_p1").isNull(),
+        F.try_parse_json(F.regexp_replace(text, _BARE_TOKEN, '${pre}"' + NON_FINITE_MARKER + '"')),
     )
+    parsed = first.withColumn("_p2", F.coalesce(F.col("_p1"), retry)).drop("_p1")
+    is_object = F.schema_of_variant(F.col("_p2")).startswith("OBJECT") & text.rlike(_OBJECT_TEXT)
+    return parsed.withColumn("_obj", F.when(is_object, F.col("_p2"))).drop("_p2")
+
+
+def _typed_fields(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """For each field add ``_t_<f>`` (its JSON type, NULL when absent) and ``_s_<f>`` (its text)."""
+    picked = df.select("*", *[F.variant_get("_obj", f"$['{n}']", "variant").alias(f"_v_{n}") for n in names])
+    typed = picked.select(
+        "*",
+        *[F.schema_of_variant(f"_v_{n}").alias(f"_t_{n}") for n in names],
+        *[F.variant_get(f"_v_{n}", "$", "string").alias(f"_s_{n}") for n in names],
+    )
+    return typed.withColumn("_is_obj_null", F.col("_obj").isNull()).drop("_obj", *[f"_v_{n}" for n in names])
 
 
-def is_number(obj: Column, name: str) -> Column:
-    t = field_type(obj, name)
+def _is_number(name: str) -> Column:
+    t = F.col(f"_t_{name}")
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def is_integer(obj: Column, name: str) -> Column:
-    return field_type(obj, name).isin(*INTEGER_TYPES)
+def _is_marker(name: str) -> Column:
+    return (F.col(f"_t_{name}") == "STRING") & (F.col(f"_s_{name}") == NON_FINITE_MARKER)
+
 
+def _is_missing(name: str) -> Column:
+    return F.col(f"_t_{name}").isNull() | (F.col(f"_t_{name}") == "VOID")
 
-def as_double(obj: Column, name: str) -> Column:
-    """A numeric field as the nearest DOUBLE (NULL when not a number)."""
-    text = F.variant_get(obj, f"$['{name}']", "string")
-    return F.when(is_number(obj, name), text.cast("double"))
 
+def _values(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Replace the typed text of each field by its value, NULL when of another JSON type."""
+    cols = []
+    for n in names:
+        s = F.col(f"_s_{n}")
+        if n in INTEGER_FIELDS:
+            v = F.when(F.col(f"_t_{n}") == "BIGINT", s.cast("bigint"))
+        elif n in NUMBER_FIELDS:
+            v = F.when(_is_number(n), s.cast("double"))
+        else:
+            v = F.when(F.col(f"_t_{n}") == "STRING", s)
+        cols.append(v.alias(n))
+    return df.select("*", *cols)
 
-def as_long(obj: Column, name: str) -> Column:
-    return F.when(is_integer(obj, name), F.variant_get(obj, f"$['{name}']", "bigint"))
 
+def _settled(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator.
 
-def as_text(obj: Column, name: str) -> Column:
-    return F.when(field_type(obj, name) == F.lit("STRING"), F.variant_get(obj, f"$['{name}']", "string"))
+    Catalyst pushes a later filter on ``reason`` through projections by
+    inlining them, which would repeat the whole parse inside the filter. A
+    filter on a generator's output stays above it, so each message is parsed
+    and judged exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def transaction_fields(payload: Column) -> Column:
-    """Decode a transaction message to a struct of typed fields plus ``reason``.
+def decode_transactions(feed: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the decoded transaction fields, ``event_time`` and ``reason`` to each message.
 
     ``reason`` is NULL for an accepted message, else the first that applies of
-    not_json, missing_field, wrong_type, non_finite and bad_time.
+    not_json, missing_field, wrong_type, non_finite and bad_time. Field values
+    are NULL where their JSON type is wrong.
     """
-    obj = parse_object(payload)
-    required = ("card_id", "user_id", "value", "limit", "timestamp")
+    typed = _typed_fields(_parsed_objects(feed, payload), TXN_FIELDS)
     missing = F.lit(False)
-    for name in required:
-        missing = missing | is_missing(obj, name)
-
-    wrong = ~is_integer(obj, "card_id") | ~is_integer(obj, "user_id") | (field_type(obj, "timestamp") != "STRING")
-    for name in ("value", "limit"):
-        wrong = wrong | ~(is_number(obj, name) | is_marker(obj, name))
-    for name in ("latitude", "longitude"):
-        wrong = wrong | ~(is_missing(obj, name) | is_number(obj, name) | is_marker(obj, name))
+    for n in ("card_id", "user_id", "value", "limit", "timestamp"):
+        missing = missing | _is_missing(n)
+    wrong = (
+        (F.col("_t_card_id") != "BIGINT") | (F.col("_t_user_id") != "BIGINT") | (F.col("_t_timestamp") != "STRING")
+    )
+    for n in ("value", "limit"):
+        wrong = wrong | ~(_is_number(n) | _is_marker(n))
+    for n in ("latitude", "longitude"):
+        wrong = wrong | ~(_is_missing(n) | _is_number(n) | _is_marker(n))
 
-    doubles = {name: as_double(obj, name) for name in ("latitude", "longitude", "value", "limit")}
+    valued = _values(typed.withColumn("_missing", missing).withColumn("_wrong", wrong), TXN_FIELDS)
     non_finite = F.lit(False)
-    for name, value in doubles.items():
-        bad = is_marker(obj, name) | (value.isNotNull() & ~_finite(value))
-        non_finite = non_finite | bad
-
-    timestamp = as_text(obj, "timestamp")
-    event_time = parse_wire_time(timestamp)
+    for n in NUMBER_FIELDS:
+        non_finite = non_finite | _is_marker(n) | (F.col(n).isNotNull() & ~_finite(F.col(n)))
+    timed = valued.withColumn("event_time", parse_wire_time(F.col("timestamp")))
     reason = (
-        F.when(obj.isNull(), F.lit("not_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(wrong, F.lit("wrong_type"))
+        F.when(F.col("_is_obj_null"), F.lit("not_json"))
+        .when(F.col("_missing"), F.lit("missing_field"))
+        .when(F.col("_wrong"), F.lit("wrong_type"))
         .when(non_finite, F.lit("non_finite"))
-        .when(event_time.isNull(), F.lit("bad_time"))
-    )
-    return F.struct(
-        as_long(obj, "card_id").alias("card_id"),
-        as_long(obj, "user_id").alias("user_id"),
-        doubles["latitude"].alias("latitude"),
-        doubles["longitude"].alias("longitude"),
-        doubles["value"].alias("value"),
-        doubles["limit"].alias("limit"),
-        timestamp.alias("timestamp"),
-        event_time.alias("event_time"),
-        reason.alias("reason"),
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
+    helper = [c for c in timed.columns if c.startswith("_t_") or c.startswith("_s_")] + ["_missing", "_wrong", "_is_obj_null"]
+    return _settled(timed.withColumn("reason", reason).drop(*helper))
 
 
-def alert_fields(payload: Column) -> Column:
-    """Decode an alert message leniently: each field by name to its type, else NULL.
+def decode_alerts(feed: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the alert fields decoded leniently by name and ``event_time``; drop non-objects.
 
-    NULL as a whole when the payload is not one JSON object.
+    A field that is absent, JSON null or of another JSON type decodes to NULL.
     """
-    obj = parse_object(payload)
-    timestamp = as_text(obj, "timestamp")
-    return F.when(
-        obj.isNotNull(),
-        F.struct(
-            as_long(obj, "card_id").alias("card_id"),
-            as_long(obj, "user_id").alias("user_id"),
-            as_double(obj, "latitude").alias("latitude"),
-            as_double(obj, "longitude").alias("longitude"),
-            as_double(obj, "value").alias("value"),
-            as_double(obj, "limit").alias("limit"),
-            as_text(obj, "anomaly").alias("anomaly"),
-            timestamp.alias("timestamp"),
-            parse_wire_time(timestamp).alias("event_time"),
-        ),
-    )
+    typed = _typed_fields(_parsed_objects(feed, payload).where(F.col("_obj").isNotNull()), ALERT_FIELDS)
+    valued = _values(typed, ALERT_FIELDS)
+    helper = [c for c in valued.columns if c.startswith("_t_") or c.startswith("_s_")] + ["_is_obj_null"]
+    return _settled(valued.withColumn("event_time", parse_wire_time(F.col("timestamp"))).drop(*helper))
 
 
 def encode_object(fields: tuple[str, ...]) -> Column:

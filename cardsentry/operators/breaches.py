@@ -44,6 +44,28 @@ def _check(settings: RuleSettings) -> None:
         raise ValueError("breach_segment_seconds must be at least lookback_seconds")
 
 
+def _with_segments(df: DataFrame, width: int, halo_from: Column, halo_to: Column) -> DataFrame:
+    """Put each row in its time segment and, where ``halo_from`` holds, also in ``halo_to``.
+
+    The copy carries ``_halo = true``. One ``explode`` per row, no self-union.
+    """
+    seg = _segment(F.col("t"), width)
+    segs = F.when(halo_from, F.array(seg, halo_to)).otherwise(F.array(seg))
+    return df.withColumn("_own_seg", seg).withColumn(SEG, F.explode(segs)).withColumn(
+        HALO, F.col(SEG) != F.col("_own_seg")
+    ).drop("_own_seg")
+
+
+def _per_limit(df: DataFrame, limit_source: Column) -> DataFrame:
+    """Replicate each row once per distinct ``limit_source`` value of its (card, segment) as ``_lim``.
+
+    A (card, segment) window collects the limits; the next window partitions
+    by (card, segment, limit), which the same shuffle already satisfies.
+    """
+    limits = F.collect_set(limit_source).over(Window.partitionBy("card_id", SEG))
+    return df.withColumn("_lims", limits).withColumn(LIM, F.explode("_lims")).drop("_lims")
+
+
 def trailing_breach_counts(
     clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id"
 ) -> DataFrame:
@@ -53,18 +75,11 @@ def trailing_breach_counts(
     """
     _check(settings)
     width, back = settings.breach_segment_seconds, settings.lookback_seconds
-    base = clean.select(id_col, "card_id", "t", "event_time", "value", "limit").withColumn(
-        SEG, _segment(F.col("t"), width)
-    )
-    own = base.withColumn(HALO, F.lit(False))
+    base = clean.select(id_col, "card_id", "t", "event_time", "value", "limit")
     # Rows in the last (lookback - 1) seconds of a segment are also members of the next one.
-    halo = (
-        base.where(F.col("t") - F.col(SEG) * width >= width - back + 1)
-        .withColumn(SEG, F.col(SEG) + 1)
-        .withColumn(HALO, F.lit(True))
-    )
-    limits = base.select("card_id", SEG, F.col("limit").alias(LIM)).distinct()
-    replicated = own.unionByName(halo).join(limits, ["card_id", SEG])
+    in_tail = F.col("t") - _segment(F.col("t"), width) * width >= width - back + 1
+    rows = _with_segments(base, width, in_tail, _segment(F.col("t"), width) + 1)
+    replicated = _per_limit(rows, F.when(~F.col(HALO), F.col("limit")))
 
     over = (F.col("value") > F.col(LIM)).cast("long")
     part = ("card_id", SEG, LIM)
@@ -152,17 +167,18 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
     """
     _check(settings)
     width, back = settings.breach_segment_seconds, settings.lookback_seconds
-    trig = breach_triggers(clean, settings, id_col).select(
-        "card_id", id_col, "t", F.col("limit").alias(LIM)
-    ).withColumn(SEG, _segment(F.col("t"), width))
-    trig_halo = trig.where(F.col("t") - F.col(SEG) * width <= back - 2).withColumn(SEG, F.col(SEG) - 1)
-    trig_all = trig.unionByName(trig_halo)
-    limits = trig_all.select("card_id", SEG, LIM).distinct()
-
-    rows = clean.withColumn(SEG, _segment(F.col("t"), width))
-    member_side = rows.join(limits, ["card_id", SEG]).withColumn("_kind", F.lit(1))
-    trigger_side = trig_all.withColumn("_kind", F.lit(0))
-    both = member_side.unionByName(trigger_side, allowMissingColumns=True)
+    triggers = breach_triggers(clean, settings, id_col).select(
+        id_col, "card_id", "t", "limit", F.lit(0).alias("_kind")
+    )
+    in_head = F.col("t") - _segment(F.col("t"), width) * width <= back - 2
+    trig_rows = _with_segments(triggers, width, in_head, _segment(F.col("t"), width) - 1)
+    member_rows = clean.withColumn(SEG, _segment(F.col("t"), width)).withColumn(HALO, F.lit(False)).withColumn(
+        "_kind", F.lit(1)
+    )
+    both = _per_limit(
+        member_rows.unionByName(trig_rows, allowMissingColumns=True),
+        F.when(F.col("_kind") == 0, F.col("limit")),
+    ).where((F.col("_kind") == 1) | (F.col("limit") == F.col(LIM)))
 
     reverse = (
         Window.partitionBy("card_id", SEG, LIM)
@@ -172,12 +188,8 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
     next_trigger_t = F.last(F.when(F.col("_kind") == 0, F.col("t")), ignorenulls=True).over(reverse)
     flagged = (
         both.withColumn("_next_t", next_trigger_t)
-        .where(
-            (F.col("_kind") == 1)
-            & (F.col("value") > F.col(LIM))
-            & (F.col("_next_t") - F.col("t") < back)
-        )
-        .drop(SEG, LIM, "_kind", "_next_t")
+        .where((F.col("_kind") == 1) & (F.col("value") > F.col(LIM)) & (F.col("_next_t") - F.col("t") < back))
+        .select(*clean.columns)
     )
     return flagged.dropDuplicates([id_col])
 

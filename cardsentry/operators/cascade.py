@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from cardsentry.operators.travel import impossible_travel, leg_speed, with_previ
 from cardsentry.schema import DEFAULT_SETTINGS, LABEL_BREACH, LABEL_BURST, LABEL_TRAVEL, RuleSettings
 
 
+def identity(df: DataFrame) -> DataFrame:
+    return df
+
+
 def travel_rows(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id") -> DataFrame:
     """Rows of ``clean`` flagged by impossible travel, with all their columns."""
     legs = leg_speed(with_previous_position(clean, settings, "event", id_col))
@@ -20,19 +26,37 @@ def travel_rows(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_
 
 
 def travel_then_burst_rows(
-    clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id"
+    clean: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    id_col: str = "txn_id",
+    between_stages: Callable[[DataFrame], DataFrame] = identity,
 ) -> DataFrame:
-    """Stage 2 of the serial detector: travel rows whose user-minute holds over 3 travel rows."""
-    return burst_rows(travel_rows(clean, settings, id_col), settings)
+    """Stage 2 of the serial detector: travel rows whose user-minute holds over 3 travel rows.
+
+    ``between_stages`` is applied to each stage's output before the next stage
+    reads it, for instance :func:`cardsentry.session.cut_lineage`.
+    """
+    stage1 = between_stages(travel_rows(clean, settings, id_col))
+    return between_stages(burst_rows(stage1, settings))
 
 
-def travel_then_burst(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id") -> DataFrame:
+def travel_then_burst(
+    clean: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    id_col: str = "txn_id",
+    between_stages: Callable[[DataFrame], DataFrame] = identity,
+) -> DataFrame:
     """Stage-2 rows as burst alerts (the label of the stage that passed them last)."""
-    return tag_alerts(travel_then_burst_rows(clean, settings, id_col), LABEL_BURST, (id_col,))
+    rows = travel_then_burst_rows(clean, settings, id_col, between_stages)
+    return tag_alerts(rows, LABEL_BURST, (id_col,))
 
 
 def anomaly_cascade(
-    clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, emit: str = "each_trigger", id_col: str = "txn_id"
+    clean: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    emit: str = "each_trigger",
+    id_col: str = "txn_id",
+    between_stages: Callable[[DataFrame], DataFrame] = identity,
 ) -> DataFrame:
     """Travel, then bursts among travel alerts, then limit breaches among those.
 
@@ -41,7 +65,7 @@ def anomaly_cascade(
     (trigger, member) as the live job does; ``emit="once"`` one row per member.
     Every output row reads 'Limit breach detected'.
     """
-    stage2 = travel_then_burst_rows(clean, settings, id_col)
+    stage2 = travel_then_burst_rows(clean, settings, id_col, between_stages)
     if emit == "each_trigger":
         return limit_breaches(stage2, settings, id_col)
     if emit == "once":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.json_codec import alert_fields, encode_object, transaction_fields
+from cardsentry.functions.json_codec import decode_alerts, decode_transactions, encode_object
 from cardsentry.functions.timefmt import epoch_seconds, floor_to_seconds
 from cardsentry.schema import ALERT_WIRE_FIELDS, TXN_WIRE_FIELDS
 
@@ -14,30 +14,18 @@ DECODED_COLUMNS = (
 )
 
 
-def _decoded(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("_txn", transaction_fields(F.col("payload").cast("string")))
-
-
 def ingest_transactions(feed: DataFrame) -> DataFrame:
     """Accepted transaction messages as typed rows, with ``event_time``.
 
     Every message stands alone: a redelivered message is a second row. Works on
     a batch or a streaming DataFrame; a bad message never fails the job.
     """
-    return (
-        _decoded(feed)
-        .where(F.col("_txn.reason").isNull())
-        .select("msg_id", "record_ts", *[F.col(f"_txn.{c}").alias(c) for c in DECODED_COLUMNS[2:]])
-    )
+    return decode_transactions(feed).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def ingest_rejects(feed: DataFrame) -> DataFrame:
     """Messages that decoding rejects, with the raw payload and the reason."""
-    return (
-        _decoded(feed)
-        .where(F.col("_txn.reason").isNotNull())
-        .select("msg_id", "record_ts", "payload", F.col("_txn.reason").alias("reason"))
-    )
+    return decode_transactions(feed).where(F.col("reason").isNotNull()).select("msg_id", "record_ts", "payload", "reason")
 
 
 def with_event_seconds(decoded: DataFrame) -> DataFrame:
@@ -50,10 +38,8 @@ def read_alerts(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
 
     ``keep_payload`` also keeps the raw text, for summaries of repeated messages.
     """
-    decoded = feed.withColumn("_a", alert_fields(F.col("payload").cast("string"))).where(F.col("_a").isNotNull())
-    return decoded.select(
-        "msg_id", "topic_partition", "topic_offset", "record_ts",
-        *[F.col(f"_a.{c}").alias(c) for c in (*ALERT_WIRE_FIELDS, "event_time")],
+    return decode_alerts(feed).select(
+        "msg_id", "topic_partition", "topic_offset", "record_ts", *ALERT_WIRE_FIELDS, "event_time",
         *(["payload"] if keep_payload else []),
     )
 

@@ -37,8 +37,13 @@ def rejection_reason(df: DataFrame) -> Column:
 
 
 def distinct_landings(raw: DataFrame) -> DataFrame:
-    """One row per txn_id. Copies are identical in every column, so any one stands for all."""
-    return raw.dropDuplicates(["txn_id"])
+    """One row per txn_id.
+
+    Copies are identical in every column, so a plain ``distinct`` collapses
+    them: a hash aggregation whose keys are the columns themselves, combined
+    map-side before the shuffle.
+    """
+    return raw.distinct()
 
 
 def clean_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from cardsentry.functions.timefmt import render_wire_time
 from cardsentry.operators import breaches, bursts, cascade, enrich, locations, messages, travel, validate
 from cardsentry.operators.alerts import tag_alerts
 from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_TRAVEL, RuleSettings
+from cardsentry.session import cut_lineage
 from cardsentry.sources.tables import read_table
 
 
@@ -147,15 +148,15 @@ def limit_breaches_once(spark: SparkSession, tables_dir: str, settings: RuleSett
 
 def anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The serial detector: travel, bursts among those, limit breaches among those."""
-    return cascade.anomaly_cascade(clean(spark, tables_dir), settings, "each_trigger")
+    return cascade.anomaly_cascade(clean(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
 
 
 def anomaly_cascade_once(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.anomaly_cascade(clean(spark, tables_dir), settings, "once")
+    return cascade.anomaly_cascade(clean(spark, tables_dir), settings, "once", between_stages=cut_lineage)
 
 
 def travel_then_burst(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.travel_then_burst(clean(spark, tables_dir), settings)
+    return cascade.travel_then_burst(clean(spark, tables_dir), settings, between_stages=cut_lineage)
 
 
 def independent_anomalies(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -168,13 +169,15 @@ def alert_counts_per_card(spark: SparkSession, tables_dir: str, settings: RuleSe
 
 def export_alerts(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cascade alerts of the landed transactions as JSON alert messages."""
-    alerts = cascade.anomaly_cascade(clean(spark, tables_dir), settings, "each_trigger")
+    alerts = cascade.anomaly_cascade(clean(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
     return messages.encode_alerts(alerts, ("trigger_id", "txn_id"))
 
 
 def feed_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The whole detection job replayed over the raw feed, message ids in place of txn ids."""
-    alerts = cascade.anomaly_cascade(feed(spark, tables_dir), settings, "each_trigger", id_col="msg_id")
+    alerts = cascade.anomaly_cascade(
+        feed(spark, tables_dir), settings, "each_trigger", id_col="msg_id", between_stages=cut_lineage
+    )
     return alerts.withColumn("payload", encode_object(ALERT_WIRE_FIELDS))
 
 
