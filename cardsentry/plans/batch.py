@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.json_codec import encode_object
 from cardsentry.functions.timefmt import render_wire_time
 from cardsentry.operators import breaches, bursts, cascade, enrich, locations, messages, travel, validate
-from cardsentry.operators.alerts import tag_alerts
+from cardsentry.operators import alerts as alert_ops
 from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_TRAVEL, RuleSettings
 from cardsentry.session import cut_lineage
 from cardsentry.sources.tables import read_table
@@ -55,9 +55,9 @@ def over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("value") > F.col("limit")).select("txn_id", "card_id", "user_id", "value", "limit", "timestamp")
 
 
-def tag_travel_alerts(spark: SparkSession, tables_dir: str, label: str = LABEL_TRAVEL) -> DataFrame:
+def tag_alerts(spark: SparkSession, tables_dir: str, label: str = LABEL_TRAVEL) -> DataFrame:
     """Every valid transaction projected to the alert layout with ``label``."""
-    return tag_alerts(clean(spark, tables_dir), label)
+    return alert_ops.tag_alerts(clean(spark, tables_dir), label)
 
 
 # Travel -----------------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from cardsentry.plans.reference_sql import REFERENCE_SQL
 from cardsentry.sources.tables import TABLES
 from tests.frames import duck_connection, duck_rows, spark_rows
 
-JOBS = {name: getattr(batch, "tag_travel_alerts" if name == "tag_alerts" else name) for name in REFERENCE_SQL}
+JOBS = {name: getattr(batch, name) for name in REFERENCE_SQL}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
