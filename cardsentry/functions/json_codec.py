@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.timefmt import parse_wire_time
+from cardsentry.functions.timefmt import parse_wire_time, settle
 
 NON_FINITE_MARKER = "~~non-finite-number~~"
 
@@ -86,17 +86,6 @@ def _values(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return df.select("*", *cols)
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    """The same rows behind a one-row generator.
-
-    Catalyst pushes a later filter on ``reason`` through projections by
-    inlining them, which would repeat the whole parse inside the filter. A
-    filter on a generator's output stays above it, so each message is parsed
-    and judged exactly once.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -133,7 +122,7 @@ def decode_transactions(feed: DataFrame, payload: str = "payload") -> DataFrame:
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
     helper = [c for c in timed.columns if c.startswith("_t_") or c.startswith("_s_")] + ["_missing", "_wrong", "_is_obj_null"]
-    return _settled(timed.withColumn("reason", reason).drop(*helper))
+    return settle(timed.withColumn("reason", reason).drop(*helper))
 
 
 def decode_alerts(feed: DataFrame, payload: str = "payload") -> DataFrame:
@@ -144,7 +133,7 @@ def decode_alerts(feed: DataFrame, payload: str = "payload") -> DataFrame:
     typed = _typed_fields(_parsed_objects(feed, payload).where(F.col("_obj").isNotNull()), ALERT_FIELDS)
     valued = _values(typed, ALERT_FIELDS)
     helper = [c for c in valued.columns if c.startswith("_t_") or c.startswith("_s_")] + ["_is_obj_null"]
-    return _settled(valued.withColumn("event_time", parse_wire_time(F.col("timestamp"))).drop(*helper))
+    return settle(valued.withColumn("event_time", parse_wire_time(F.col("timestamp"))).drop(*helper))
 
 
 def encode_object(fields: tuple[str, ...]) -> Column:

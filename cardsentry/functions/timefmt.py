@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS', zero-padded, 24-hour, nothing before or after.
@@ -17,7 +17,7 @@ def parse_wire_time(text: Column) -> Column:
     ``try_make_timestamp`` in UTC, so the session time zone plays no part.
     """
     def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
     ts = F.call_function(
         "try_make_timestamp",
@@ -27,6 +27,17 @@ def parse_wire_time(text: Column) -> Column:
     return F.when(text.rlike(STRICT_WIRE_TIME) & (part(1, 4) >= 1), ts)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator, so later filters cannot inline earlier columns.
+
+    Catalyst pushes a filter through projections by substituting the
+    projected expressions into it; for a parse or a decode that means running
+    it again inside the filter. A filter on a generator's output stays above
+    it, so each row is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 UTC (floor for instants before it)."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")

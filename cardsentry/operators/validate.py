@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.timefmt import epoch_seconds, parse_wire_time
+from cardsentry.functions.timefmt import epoch_seconds, parse_wire_time, settle
 from cardsentry.schema import TXN_COLUMNS
 
 REQUIRED = ("card_id", "user_id", "value", "limit", "timestamp")
@@ -22,7 +22,10 @@ def _finite(c: Column) -> Column:
 
 
 def rejection_reason(df: DataFrame) -> Column:
-    """The first failed check of a landed row, or NULL for a valid one."""
+    """The first failed check of a landed row, or NULL for a valid one.
+
+    ``df`` carries ``event_time``, the parsed wire time.
+    """
     null_field = F.lit(False)
     for name in REQUIRED:
         null_field = null_field | F.col(name).isNull()
@@ -32,10 +35,16 @@ def rejection_reason(df: DataFrame) -> Column:
     return (
         F.when(null_field, F.lit("null_field"))
         .when(non_finite, F.lit("non_finite"))
-        .when(parse_wire_time(F.col("timestamp")).isNull(), F.lit("bad_time"))
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
 
 
+def judged(raw: DataFrame) -> DataFrame:
+    """Landed rows with ``event_time`` and ``reason``, each computed once per row."""
+    rows = raw.select(*TXN_COLUMNS).withColumn("event_time", parse_wire_time(F.col("timestamp")))
+    return settle(rows.withColumn("reason", rejection_reason(rows)))
+
+
 def distinct_landings(raw: DataFrame) -> DataFrame:
     """One row per txn_id.
 
@@ -53,18 +62,15 @@ def clean_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     With ``dedupe=False`` the caller promises to collapse copies itself, for
     instance after a repartition its next step needs anyway.
     """
-    rows = raw.select(*TXN_COLUMNS)
-    valid = rows.where(rejection_reason(rows).isNull())
+    valid = judged(raw).where(F.col("reason").isNull()).drop("reason")
     if dedupe:
         valid = distinct_landings(valid)
-    event_time = parse_wire_time(F.col("timestamp"))
-    return valid.withColumn("event_time", event_time).withColumn("t", epoch_seconds(F.col("event_time")))
+    return valid.withColumn("t", epoch_seconds(F.col("event_time")))
 
 
 def quarantine_transactions(raw: DataFrame) -> DataFrame:
     """Landed transactions that fail validation, one per txn_id, with the reason."""
-    rows = raw.select(*TXN_COLUMNS)
-    flagged = rows.withColumn("reason", rejection_reason(rows)).where(F.col("reason").isNotNull())
+    flagged = judged(raw).where(F.col("reason").isNotNull()).drop("event_time")
     return distinct_landings(flagged)
 
 
