@@ -79,6 +79,7 @@ def trailing_breach_counts(
     # Rows in the last (lookback - 1) seconds of a segment are also members of the next one.
     in_tail = F.col("t") - _segment(F.col("t"), width) * width >= width - back + 1
     rows = _with_segments(base, width, in_tail, _segment(F.col("t"), width) + 1)
+    rows = rows.repartition("card_id", SEG).distinct()
     replicated = _per_limit(rows, F.when(~F.col(HALO), F.col("limit")))
 
     over = (F.col("value") > F.col(LIM)).cast("long")
@@ -104,10 +105,12 @@ def _trailing_pairs(anchors: DataFrame, members: DataFrame, back: int, id_col: s
 
     Buckets are ``back`` seconds wide, so an anchor's window spans its own
     bucket and the one before: each anchor is sent to both and each member to
-    its own, and the range test removes the rest.
+    its own, and the range test removes the rest. Both sides are shuffled by
+    (card, bucket), which also collapses identical copies of a row.
     """
     a = anchors.withColumn("_b", F.explode(F.array(_segment(F.col("a_t"), back), _segment(F.col("a_t"), back) - 1)))
-    m = members.withColumn("_b", _segment(F.col("m_t"), back))
+    a = a.repartition("card_id", "_b").distinct()
+    m = members.withColumn("_b", _segment(F.col("m_t"), back)).repartition("card_id", "_b").distinct()
     in_window = (
         (F.col("m_t") > F.col("a_t") - back)
         & ((F.col("m_t") < F.col("a_t")) | ((F.col("m_t") == F.col("a_t")) & (F.col("m_id") <= F.col("a_id"))))
@@ -175,10 +178,10 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
     member_rows = clean.withColumn(SEG, _segment(F.col("t"), width)).withColumn(HALO, F.lit(False)).withColumn(
         "_kind", F.lit(1)
     )
-    both = _per_limit(
-        member_rows.unionByName(trig_rows, allowMissingColumns=True),
-        F.when(F.col("_kind") == 0, F.col("limit")),
-    ).where((F.col("_kind") == 1) | (F.col("limit") == F.col(LIM)))
+    combined = member_rows.unionByName(trig_rows, allowMissingColumns=True).repartition("card_id", SEG).distinct()
+    both = _per_limit(combined, F.when(F.col("_kind") == 0, F.col("limit"))).where(
+        (F.col("_kind") == 1) | (F.col("limit") == F.col(LIM))
+    )
 
     reverse = (
         Window.partitionBy("card_id", SEG, LIM)
@@ -191,7 +194,8 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
         .where((F.col("_kind") == 1) & (F.col("value") > F.col(LIM)) & (F.col("_next_t") - F.col("t") < back))
         .select(*clean.columns)
     )
-    return flagged.dropDuplicates([id_col])
+    # A row flagged under two limits of its segment appears once per limit.
+    return flagged.distinct()
 
 
 def limit_breaches_once(

@@ -1,15 +1,14 @@
 """Bursts: more than three transactions of one user in one clock minute.
 
-Counting is a map-side-combined aggregation, so a hot user costs one partial
-count per task rather than one task for all its rows. Flagged rows are then
-found with a left-semi join on (user, minute) against the few minutes that
-burst; adaptive execution broadcasts that side when its measured size allows
-and splits skewed partitions otherwise.
+Rows are shuffled once by (user, minute): that collapses identical landed
+copies and brings each user-minute together for its count. A hot user is
+spread over its minutes; one user-minute is bounded by what one user can do
+in a minute, not by the size of the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.alerts import tag_alerts
@@ -20,16 +19,23 @@ def _minute_start(seconds: Column, width: int) -> Column:
     return (F.floor(seconds / F.lit(width)) * width).cast("long")
 
 
+def _by_minute(rows: DataFrame, width: int, time_col: str) -> DataFrame:
+    """Rows keyed by (user, minute), shuffled by that key with identical copies collapsed."""
+    keyed = rows.withColumn("_w", _minute_start(F.col(time_col), width))
+    return keyed.repartition("user_id", "_w").distinct()
+
+
 def user_minute_counts(
-    clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, time_col: str = "t"
+    clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, time_col: str = "t", id_col: str = "txn_id"
 ) -> DataFrame:
-    """Rows per user and fixed, epoch-aligned minute of ``time_col`` (epoch seconds)."""
+    """Rows per user and fixed, epoch-aligned minute of ``time_col`` (epoch seconds).
+
+    Identical copies of a row count once; they are collapsed inside the
+    (user, minute) shuffle that the count needs anyway.
+    """
     width = settings.burst_window_seconds
-    counts = (
-        clean.select("user_id", _minute_start(F.col(time_col), width).alias("_w"))
-        .groupBy("user_id", "_w")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    keyed = _by_minute(clean.select("user_id", id_col, time_col), width, time_col)
+    counts = keyed.groupBy("user_id", "_w").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         "user_id",
         F.timestamp_seconds("_w").alias("window_start"),
@@ -45,13 +51,16 @@ def burst_minutes(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, t
 
 
 def burst_rows(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, time_col: str = "t") -> DataFrame:
-    """The rows of ``clean`` that fall in a bursting user-minute, columns unchanged."""
+    """The rows of ``clean`` that fall in a bursting user-minute, columns unchanged, copies once.
+
+    One shuffle by (user, minute) both collapses identical copies and brings
+    each user-minute together for its count; a user-minute is bounded by the
+    user's rate in one minute, never by the size of the data.
+    """
     width = settings.burst_window_seconds
-    hot = burst_minutes(clean, settings, time_col).select(
-        "user_id", F.unix_seconds("window_start").alias("_w")
-    )
-    keyed = clean.withColumn("_w", _minute_start(F.col(time_col), width))
-    return keyed.join(hot, ["user_id", "_w"], "left_semi").drop("_w")
+    keyed = _by_minute(clean, width, time_col)
+    n = F.count(F.lit(1)).over(Window.partitionBy("user_id", "_w"))
+    return keyed.withColumn("_n", n).where(F.col("_n") >= settings.burst_min_count).drop("_w", "_n")
 
 
 def transaction_bursts(

@@ -60,9 +60,12 @@ def previous_row(
         key, SEGMENT, *fields, *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in rest]
     ).withColumn(HALO, F.lit(True))
 
+    # Identical copies of a row land in the same (key, segment) partition, so
+    # they are collapsed there without a shuffle of their own.
+    combined = members.unionByName(halo_rows).repartition(key, SEGMENT).distinct()
     within = Window.partitionBy(key, SEGMENT).orderBy(*order)
     prev = F.lag(F.struct(*carry)).over(within)
-    out = members.unionByName(halo_rows).withColumn("_prev", prev).where(~F.col(HALO))
+    out = combined.withColumn("_prev", prev).where(~F.col(HALO))
     return out.select(
         *df.columns, *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry]
     )

@@ -24,6 +24,16 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.clean_transactions(read_table(spark, tables_dir, "card_txns"))
 
 
+def landed_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed transactions with ``t``, copies not yet collapsed.
+
+    The detectors shuffle by their own keys (user or card and a time segment)
+    and collapse identical copies inside that shuffle, which saves a
+    data-sized shuffle by txn_id.
+    """
+    return validate.clean_transactions(read_table(spark, tables_dir, "card_txns"), dedupe=False)
+
+
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted feed messages with epoch seconds ``t``."""
     return messages.with_event_seconds(messages.ingest_transactions(read_table(spark, tables_dir, "txn_feed")))
@@ -64,26 +74,26 @@ def tag_alerts(spark: SparkSession, tables_dir: str, label: str = LABEL_TRAVEL)
 
 
 def previous_location(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return travel.previous_location(clean(spark, tables_dir), settings)
+    return travel.previous_location(landed_valid(spark, tables_dir), settings)
 
 
 def travel_distance(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return travel.travel_distance(clean(spark, tables_dir), settings)
+    return travel.travel_distance(landed_valid(spark, tables_dir), settings)
 
 
 def travel_speed(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return travel.travel_speed(clean(spark, tables_dir), settings)
+    return travel.travel_speed(landed_valid(spark, tables_dir), settings)
 
 
 def impossible_travel(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return travel.impossible_travel(clean(spark, tables_dir), settings)
+    return travel.impossible_travel(landed_valid(spark, tables_dir), settings)
 
 
 def impossible_travel_arrival_order(
     spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The travel rule over each user's rows in arrival order, as a live job sees them."""
-    return travel.impossible_travel(clean(spark, tables_dir), settings, order="arrival")
+    return travel.impossible_travel(landed_valid(spark, tables_dir), settings, order="arrival")
 
 
 def seeded_impossible_travel(
@@ -91,29 +101,29 @@ def seeded_impossible_travel(
 ) -> DataFrame:
     """The travel rule continuing from the last-location store of an earlier run."""
     stored = locations.load_location_store(read_table(spark, tables_dir, "location_store"))
-    return travel.seeded_impossible_travel(clean(spark, tables_dir), stored, settings)
+    return travel.seeded_impossible_travel(landed_valid(spark, tables_dir), stored, settings)
 
 
 # Bursts -----------------------------------------------------------------------------------------
 
 
 def user_minute_counts(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return bursts.user_minute_counts(clean(spark, tables_dir), settings)
+    return bursts.user_minute_counts(landed_valid(spark, tables_dir), settings)
 
 
 def burst_minutes(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return bursts.burst_minutes(clean(spark, tables_dir), settings)
+    return bursts.burst_minutes(landed_valid(spark, tables_dir), settings)
 
 
 def transaction_bursts(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return bursts.transaction_bursts(clean(spark, tables_dir), settings)
+    return bursts.transaction_bursts(landed_valid(spark, tables_dir), settings)
 
 
 def bursts_by_arrival_time(
     spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The burst rule on the broker's record clock instead of the payload time."""
-    rows = clean(spark, tables_dir)
+    rows = landed_valid(spark, tables_dir)
     rows = rows.withColumn("_arrival_s", bursts.arrival_seconds(rows))
     return bursts.transaction_bursts(rows, settings, time_col="_arrival_s")
 
@@ -122,25 +132,25 @@ def bursts_by_arrival_time(
 
 
 def recent_card_history(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return breaches.recent_card_history(clean(spark, tables_dir), settings)
+    return breaches.recent_card_history(landed_valid(spark, tables_dir), settings)
 
 
 def trailing_breach_counts(
     spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    return breaches.trailing_breach_counts(clean(spark, tables_dir), settings).drop("t")
+    return breaches.trailing_breach_counts(landed_valid(spark, tables_dir), settings).drop("t")
 
 
 def breach_triggers(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return breaches.breach_triggers(clean(spark, tables_dir), settings).drop("t")
+    return breaches.breach_triggers(landed_valid(spark, tables_dir), settings).drop("t")
 
 
 def limit_breaches(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return breaches.limit_breaches(clean(spark, tables_dir), settings)
+    return breaches.limit_breaches(landed_valid(spark, tables_dir), settings)
 
 
 def limit_breaches_once(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return breaches.limit_breaches_once(clean(spark, tables_dir), settings)
+    return breaches.limit_breaches_once(landed_valid(spark, tables_dir), settings)
 
 
 # Rules combined ---------------------------------------------------------------------------------
@@ -148,28 +158,28 @@ def limit_breaches_once(spark: SparkSession, tables_dir: str, settings: RuleSett
 
 def anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The serial detector: travel, bursts among those, limit breaches among those."""
-    return cascade.anomaly_cascade(clean(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
+    return cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
 
 
 def anomaly_cascade_once(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.anomaly_cascade(clean(spark, tables_dir), settings, "once", between_stages=cut_lineage)
+    return cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "once", between_stages=cut_lineage)
 
 
 def travel_then_burst(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.travel_then_burst(clean(spark, tables_dir), settings, between_stages=cut_lineage)
+    return cascade.travel_then_burst(landed_valid(spark, tables_dir), settings, between_stages=cut_lineage)
 
 
 def independent_anomalies(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.independent_anomalies(clean(spark, tables_dir), settings)
+    return cascade.independent_anomalies(landed_valid(spark, tables_dir), settings)
 
 
 def alert_counts_per_card(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.alert_counts_per_card(cascade.independent_anomalies(clean(spark, tables_dir), settings))
+    return cascade.alert_counts_per_card(cascade.independent_anomalies(landed_valid(spark, tables_dir), settings))
 
 
 def export_alerts(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cascade alerts of the landed transactions as JSON alert messages."""
-    alerts = cascade.anomaly_cascade(clean(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
+    alerts = cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
     return messages.encode_alerts(alerts, ("trigger_id", "txn_id"))
 
 
@@ -199,7 +209,7 @@ def jitter_locations(spark: SparkSession, tables_dir: str, radius_m: float = 100
 
 
 def last_known_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return locations.last_known_location(clean(spark, tables_dir))
+    return locations.last_known_location(landed_valid(spark, tables_dir))
 
 
 def load_location_store(spark: SparkSession, tables_dir: str) -> DataFrame:
