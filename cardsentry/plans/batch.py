@@ -247,3 +247,49 @@ def publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.alert_feed_summary(messages.read_alerts(read_table(spark, tables_dir, "alert_feed"), keep_payload=True))
+
+
+# Writers ----------------------------------------------------------------------------------------
+
+
+def write_clean_table(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str) -> None:
+    """Write the valid rows and the quarantine of ``card_txns`` as two Parquet tables.
+
+    The clean table is partitioned by event day so that later jobs prune by
+    time; both writes replace what was there.
+    """
+    rows = clean(spark, tables_dir).drop("t").withColumn("event_day", F.to_date("event_time"))
+    rows.write.mode("overwrite").partitionBy("event_day").parquet(clean_path)
+    quarantine_transactions(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+
+
+def write_messages(messages_df: DataFrame, folder: str) -> None:
+    """Write messages (a key column, optionally, and ``payload``) as a folder of JSON-lines text.
+
+    Each line is one message's payload; a ``msg_key`` column, when present,
+    partitions nothing and is kept beside the payload in a Parquet copy.
+    """
+    messages_df.select("payload").write.mode("overwrite").text(f"{folder}/payloads")
+    messages_df.write.mode("overwrite").parquet(f"{folder}/messages")
+
+
+def publish_to_folder(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Publish the valid landed transactions as transaction messages into ``folder``."""
+    write_messages(publish_transactions(spark, tables_dir), folder)
+
+
+def export_alerts_to_folder(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the serial detector's alerts of the landed transactions as alert messages."""
+    write_messages(export_alerts(spark, tables_dir), folder)
+
+
+def write_location_store(spark: SparkSession, tables_dir: str, store_path: str) -> None:
+    """Write the last-location store after this batch: one value per user, other keys untouched.
+
+    Keys that are not user ids (other tenants of the store) and entries that do
+    not parse are carried over byte for byte.
+    """
+    raw = read_table(spark, tables_dir, "location_store")
+    merged = locations.store_entries(last_location_upsert(spark, tables_dir))
+    untouched = raw.join(merged.select("user_key"), "user_key", "left_anti")
+    merged.unionByName(untouched.select("user_key", "stored")).write.mode("overwrite").parquet(store_path)

@@ -140,7 +140,8 @@ def upsert_versions(folder: str, key: str, order_col: str):
         target = os.path.join(folder, f"v{batch_id:010d}")
         previous = _latest_version(spark, folder, before=batch_id)
         merged = batch if previous is None else spark.read.parquet(previous).unionByName(batch)
-        ranked = merged.groupBy(key).agg(F.max_by(F.struct(*merged.columns), F.col(order_col)).alias("_row"))
+        order = F.coalesce(F.col(order_col), F.lit(-(2**63)))
+        ranked = merged.groupBy(key).agg(F.max_by(F.struct(*merged.columns), order).alias("_row"))
         ranked.select("_row.*").write.mode("overwrite").parquet(target)
 
     return write
@@ -150,13 +151,20 @@ def _latest_version(spark: SparkSession, folder: str, before: int | None = None)
     if not os.path.isdir(folder):
         return None
     versions = sorted(
-        v for v in os.listdir(folder)
+        (v for v in os.listdir(folder)
         if v.startswith("v") and os.path.exists(os.path.join(folder, v, "_SUCCESS"))
-        and (before is None or int(v[1:]) < before)
+        and (before is None or _version_number(v) < before)),
+        key=_version_number,
     )
     return os.path.join(folder, versions[-1]) if versions else None
 
 
+def _version_number(name: str) -> float:
+    """Batch number of a version folder; a ``_seed`` version comes before batch 0."""
+    digits = name[1:].split("_")[0]
+    return -1 if name.endswith("_seed") else int(digits)
+
+
 def read_upsert_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     latest = _latest_version(spark, folder)
     if latest is None:
@@ -312,14 +320,35 @@ def stream_last_known_location(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_seeded_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live travel detector starting from the stored last positions."""
+    """The live travel detector starting from the stored last positions, writing them back.
+
+    The store is read once when the query starts and seeds each user's state.
+    A second query of the same feed upserts every user's last arrived
+    position into a copy of the store; users absent from the feed keep their
+    stored values.
+    """
     use_rocksdb_state(spark)
-    stored = load_location_store(read_table(spark, tables_dir, "location_store")).withColumn(
-        "t", epoch_seconds(F.col("event_time"))
-    )
+    folder = work_folder(spark, "stream_seeded_travel")
+    stored = load_location_store(read_table(spark, tables_dir, "location_store"))
     decoded = decoded_feed(sources.message_stream(spark, tables_dir))
-    out, _ = _run(spark, "stream_seeded_travel", travel_alerts(decoded, initial=stored))
-    return out
+    alerts = SinkPaths.under(folder, "alerts")
+    store_table = os.path.join(folder, "store")
+    seed = stored.select(F.lit(None).cast("bigint").alias("msg_id"), "user_id", "latitude", "longitude", "timestamp", "event_time")
+    seed.select("user_id", "msg_id", "latitude", "longitude", "timestamp", "event_time").write.parquet(
+        os.path.join(store_table, "v" + "0" * 10 + "_seed")
+    )
+    queries = [
+        start_file_sink(travel_alerts(decoded, initial=stored.withColumn("t", epoch_seconds(F.col("event_time")))), alerts),
+        start_batch_writer(
+            latest_positions(decoded),
+            os.path.join(folder, "store-checkpoint"),
+            upsert_versions(store_table, "user_id", "msg_id"),
+            "update",
+        ),
+    ]
+    for q in queries:
+        run_to_end(q)
+    return read_sink(spark, alerts)
 
 
 def stream_limit_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,3 +152,26 @@ def test_burst_windows_and_lateness(spark, scratch_dir, batches, want):
     decoded = jobs.decoded_feed(sources.parquet_stream(spark, glob, sources.MESSAGE_SCHEMA, max_files_per_trigger=1))
     out = run(spark, jobs.window_bursts(decoded), scratch_dir, "bursts")
     assert sorted(r.msg_id for r in out.collect()) == want
+
+
+def test_seeded_travel_writes_positions_back(spark, tables):
+    import glob
+
+    from cardsentry.operators.locations import load_location_store
+
+    alerts = jobs.stream_seeded_travel(spark, tables)
+    stored_users = {r.user_id for r in load_location_store(spark.read.parquet(os.path.join(tables, "location_store.parquet"))).collect()}
+    unseeded = {(r.user_id, r.msg_id) for r in jobs.stream_impossible_travel(spark, tables).collect()}
+    seeded = {(r.user_id, r.msg_id) for r in alerts.collect()}
+    # Users without a stored position behave as in the unseeded detector.
+    assert {a for a in seeded if a[0] not in stored_users} == {a for a in unseeded if a[0] not in stored_users}
+    # Stored users can only gain alerts on their first message.
+    assert {a for a in unseeded if a[0] in stored_users} <= {a for a in seeded if a[0] in stored_users}
+    root = spark.conf.get("spark.checkpoint.dir")
+    folder = sorted(glob.glob(os.path.join(root, "runs", "stream_seeded_travel-*")))[-1]
+    store = jobs.read_upsert_table(spark, os.path.join(folder, "store"), "user_id BIGINT")
+    stored = load_location_store(spark.read.parquet(os.path.join(tables, "location_store.parquet")))
+    latest = jobs.latest_positions(batch.feed(spark, tables))
+    want = {r.user_id: r.timestamp for r in stored.collect()}
+    want.update({r.user_id: r.timestamp for r in latest.collect()})
+    assert {r.user_id: r.timestamp for r in store.collect()} == want
