@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.alerts import tag_alerts
+from cardsentry.operators.segments import WIDTH, apply_widths, hot_key_widths
 from cardsentry.schema import DEFAULT_SETTINGS, LABEL_BREACH, RuleSettings
 
 SEG = "_seg"
@@ -35,8 +36,19 @@ HALO = "_halo"
 LIM = "_lim"
 
 
-def _segment(t: Column, width: int) -> Column:
-    return F.floor(t / F.lit(width)).cast("long")
+def _segment(t: Column, width: Column | int) -> Column:
+    width = width if isinstance(width, Column) else F.lit(width)
+    return F.floor(t / width).cast("long")
+
+
+def _card_widths(clean: DataFrame, settings: RuleSettings) -> DataFrame | None:
+    """Finer segments for the busiest cards; never below the lookback, which the halo needs."""
+    if not settings.segment_target_rows:
+        return None
+    return hot_key_widths(
+        clean, "card_id", "t", settings.breach_segment_seconds, settings.lookback_seconds,
+        settings.segment_target_rows, settings.max_hot_keys,
+    )
 
 
 def _check(settings: RuleSettings) -> None:
@@ -44,7 +56,7 @@ def _check(settings: RuleSettings) -> None:
         raise ValueError("breach_segment_seconds must be at least lookback_seconds")
 
 
-def _with_segments(df: DataFrame, width: int, halo_from: Column, halo_to: Column) -> DataFrame:
+def _with_segments(df: DataFrame, width: Column, halo_from: Column, halo_to: Column) -> DataFrame:
     """Put each row in its time segment and, where ``halo_from`` holds, also in ``halo_to``.
 
     The copy carries ``_halo = true``. One ``explode`` per row, no self-union.
@@ -76,9 +88,11 @@ def trailing_breach_counts(
     _check(settings)
     width, back = settings.breach_segment_seconds, settings.lookback_seconds
     base = clean.select(id_col, "card_id", "t", "event_time", "value", "limit")
+    base = apply_widths(base, _card_widths(base, settings), "card_id", width)
+    w = F.col(WIDTH)
     # Rows in the last (lookback - 1) seconds of a segment are also members of the next one.
-    in_tail = F.col("t") - _segment(F.col("t"), width) * width >= width - back + 1
-    rows = _with_segments(base, width, in_tail, _segment(F.col("t"), width) + 1)
+    in_tail = F.col("t") - _segment(F.col("t"), w) * w >= w - back + 1
+    rows = _with_segments(base, w, in_tail, _segment(F.col("t"), w) + 1).drop(WIDTH)
     rows = rows.repartition("card_id", SEG).distinct()
     replicated = _per_limit(rows, F.when(~F.col(HALO), F.col("limit")))
 
@@ -173,12 +187,19 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
     triggers = breach_triggers(clean, settings, id_col).select(
         id_col, "card_id", "t", "limit", F.lit(0).alias("_kind")
     )
-    in_head = F.col("t") - _segment(F.col("t"), width) * width <= back - 2
-    trig_rows = _with_segments(triggers, width, in_head, _segment(F.col("t"), width) - 1)
-    member_rows = clean.withColumn(SEG, _segment(F.col("t"), width)).withColumn(HALO, F.lit(False)).withColumn(
-        "_kind", F.lit(1)
+    hot = _card_widths(clean, settings)
+    w = F.col(WIDTH)
+    in_head = F.col("t") - _segment(F.col("t"), w) * w <= back - 2
+    trig_rows = _with_segments(apply_widths(triggers, hot, "card_id", width), w, in_head, _segment(F.col("t"), w) - 1)
+    member_rows = (
+        apply_widths(clean, hot, "card_id", width)
+        .withColumn(SEG, _segment(F.col("t"), w))
+        .withColumn(HALO, F.lit(False))
+        .withColumn("_kind", F.lit(1))
+    )
+    combined = (
+        member_rows.unionByName(trig_rows, allowMissingColumns=True).drop(WIDTH).repartition("card_id", SEG).distinct()
     )
-    combined = member_rows.unionByName(trig_rows, allowMissingColumns=True).repartition("card_id", SEG).distinct()
     both = _per_limit(combined, F.when(F.col("_kind") == 0, F.col("limit"))).where(
         (F.col("_kind") == 1) | (F.col("limit") == F.col(LIM))
     )

@@ -1,0 +1,76 @@
+"""Per-key segment widths: hot keys get finer time segments than the rest.
+
+Per-key history is cut into time segments so that one key is spread over
+many tasks (see :mod:`cardsentry.operators.ordering` and
+:mod:`cardsentry.operators.breaches`). A fixed width is not enough when one
+key holds a large share of all rows: its segments would still be huge. So
+each key's expected rows per default segment is estimated from a map-side
+combined count, and the keys over a row target get a width that brings
+their segments back to the target.
+
+The hot-key table holds at most ``max_hot_keys`` rows (the busiest keys), so
+broadcasting it is bounded by construction; every other key, hot or not,
+keeps the default width, which only changes how work is split, never a
+result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+WIDTH = "_width"
+
+
+def hot_key_widths(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    default_width: int,
+    min_width: int,
+    target_rows: int,
+    max_hot_keys: int,
+) -> DataFrame:
+    """(key, ``_width``) for the busiest keys whose default segments would exceed ``target_rows``.
+
+    At most ``max_hot_keys`` rows, so the table is safe to broadcast.
+    """
+    stats = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
+    )
+    span = F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(default_width)).cast("double")
+    per_segment = F.col("_n") * F.lit(float(default_width)) / span
+    width = F.greatest(
+        F.lit(min_width).cast("long"),
+        F.floor(F.lit(float(default_width)) * F.lit(float(target_rows)) / per_segment).cast("long"),
+    )
+    return (
+        stats.where(per_segment > F.lit(float(target_rows)))
+        .orderBy(F.col("_n").desc())
+        .limit(max_hot_keys)
+        .select(key, width.alias(WIDTH))
+    )
+
+
+def apply_widths(df: DataFrame, hot: DataFrame | None, key: str, default_width: int) -> DataFrame:
+    """Add ``_width`` to every row: its key's width from ``hot``, else the default."""
+    if hot is None:
+        return df.withColumn(WIDTH, F.lit(default_width).cast("long"))
+    joined = df.join(F.broadcast(hot), key, "left")
+    return joined.withColumn(WIDTH, F.coalesce(F.col(WIDTH), F.lit(default_width).cast("long")))
+
+
+def with_segment_widths(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    default_width: int,
+    min_width: int,
+    target_rows: int | None,
+    max_hot_keys: int,
+) -> DataFrame:
+    """Add ``_width``: the segment width of each row's key, in units of ``order_col``."""
+    hot = None
+    if target_rows:
+        hot = hot_key_widths(df, key, order_col, default_width, min_width, target_rows, max_hot_keys)
+    return apply_widths(df, hot, key, default_width)

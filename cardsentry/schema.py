@@ -28,9 +28,10 @@ TXN_COLUMNS = (
 class RuleSettings:
     """Thresholds of the three rules and the partitioning knobs of their jobs.
 
-    The thresholds default to the detection job's constants. ``segment_seconds``
-    cuts each user's or card's history into time segments so that a hot key is
-    spread over many tasks instead of one; it never changes a result.
+    The thresholds default to the detection job's constants. The segment
+    settings cut each user's or card's history into time segments so that a
+    hot key is spread over many tasks instead of one; they never change a
+    result. ``segment_target_rows=None`` keeps every key at the default width.
     """
 
     max_speed_kmh: float = 900.0
@@ -40,6 +41,8 @@ class RuleSettings:
     lookback_seconds: int = 60        # members lie in (t - 60, t]
     travel_segment_seconds: int = 3600
     breach_segment_seconds: int = 600
+    segment_target_rows: int | None = 2_000_000   # hot keys get segments of about this many rows
+    max_hot_keys: int = 10_000                    # keys given their own width; the rest keep the default
 
 
 DEFAULT_SETTINGS = RuleSettings()

@@ -119,7 +119,7 @@ def test_publish_stream_equals_batch(spark, tables):
 
 def test_tumbling_counts_within_bounds(spark, tables):
     got = {(r.user_id, r.window_start): r.n for r in jobs.stream_tumbling_counts(spark, tables).collect()}
-    feed_counts = bursts.user_minute_counts(batch.feed(spark, tables))
+    feed_counts = bursts.user_minute_counts(batch.feed(spark, tables), id_col="msg_id")
     exact = {(r.user_id, r.window_start): r.n for r in feed_counts.collect()}
     assert got
     for key, n in got.items():
