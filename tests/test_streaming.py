@@ -175,3 +175,16 @@ def test_seeded_travel_writes_positions_back(spark, tables):
     want = {r.user_id: r.timestamp for r in stored.collect()}
     want.update({r.user_id: r.timestamp for r in latest.collect()})
     assert {r.user_id: r.timestamp for r in store.collect()} == want
+
+
+def test_stream_bursts_equal_batch_on_closed_windows(spark, tables):
+    from cardsentry.operators.bursts import transaction_bursts
+
+    decoded = batch.feed(spark, tables)
+    horizon = decoded.agg(F.max("t")).first()[0] - 60
+    closed = decoded.where(F.floor(F.col("t") / 60) * 60 + 60 <= horizon)
+    want = {r.msg_id for r in transaction_bursts(closed, id_col="msg_id").collect()}
+    got = {r.msg_id for r in jobs.stream_transaction_bursts(spark, tables).collect()}
+    assert want and want <= got
+    late_minutes = got - want
+    assert all(r.t // 60 * 60 + 60 > horizon for r in decoded.where(F.col("msg_id").isin(list(late_minutes) or [-1])).collect())
