@@ -9,6 +9,7 @@ with a processing-time trigger, the same queries serve the live feed.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from cardsentry.streaming.replay import part_bounds, write_parts
 from cardsentry.streaming.sinks import SinkPaths, dropped_as_late, read_sink, run_to_end, start_batch_writer, start_file_sink
 from cardsentry.streaming.stateful import ALERT_OUTPUT, BREACH_OUTPUT, LastPositionTravel, RecentBreaches
 
+LOG = logging.getLogger(__name__)
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DECODED_SCHEMA = (
     "msg_id BIGINT, record_ts TIMESTAMP, card_id BIGINT, user_id BIGINT, latitude DOUBLE, longitude DOUBLE, "
@@ -244,12 +246,18 @@ def stream_read_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time decoded rows; the number dropped as late is logged by the query's progress."""
+def watermark_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """Run the watermarked feed to its sink; return the committed rows and the rows dropped as late."""
     decoded = decoded_feed(sources.message_stream(spark, tables_dir)).drop("t")
     out, query = _run(spark, "stream_watermark", watermarked(decoded))
-    spark.sparkContext.setJobDescription(f"stream_watermark dropped {dropped_as_late(query)} late rows")
-    return out
+    dropped = dropped_as_late(query)
+    LOG.info("stream_watermark: %d rows dropped behind the watermark", dropped)
+    return out, dropped
+
+
+def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time decoded rows; the number dropped as late is logged (see :func:`watermark_feed`)."""
+    return watermark_feed(spark, tables_dir)[0]
 
 
 def stream_tumbling_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -188,3 +188,15 @@ def test_stream_bursts_equal_batch_on_closed_windows(spark, tables):
     assert want and want <= got
     late_minutes = got - want
     assert all(r.t // 60 * 60 + 60 > horizon for r in decoded.where(F.col("msg_id").isin(list(late_minutes) or [-1])).collect())
+
+
+def test_watermark_drops_and_counts_late_rows(spark, scratch_dir):
+    glob = _message_batches(spark, os.path.join(scratch_dir, "feed"), CLOSED)
+    decoded = jobs.decoded_feed(sources.parquet_stream(spark, glob, sources.MESSAGE_SCHEMA, max_files_per_trigger=1))
+    paths = SinkPaths.under(scratch_dir, "wm")
+    query = run_to_end(start_file_sink(jobs.watermarked(decoded.drop("t")), paths))
+    kept = sorted(r.msg_id for r in read_sink(spark, paths).collect())
+    assert kept == [1, 2, 3, 4, 5, 7]
+    from cardsentry.streaming.sinks import dropped_as_late
+
+    assert dropped_as_late(query) == 1
