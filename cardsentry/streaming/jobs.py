@@ -21,6 +21,7 @@ from cardsentry.operators import enrich, messages, validate
 from cardsentry.operators.locations import load_location_store
 from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_BURST, TXN_WIRE_FIELDS, RuleSettings
 from cardsentry.session import work_folder
+from cardsentry.sources import paths as fs_paths
 from cardsentry.sources.tables import read_table
 from cardsentry.streaming import sources
 from cardsentry.streaming.replay import part_bounds, write_parts
@@ -150,11 +151,9 @@ def upsert_versions(folder: str, key: str, order_col: str):
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    if not os.path.isdir(folder):
-        return None
     versions = sorted(
-        (v for v in os.listdir(folder)
-        if v.startswith("v") and os.path.exists(os.path.join(folder, v, "_SUCCESS"))
+        (v for v in fs_paths.list_names(spark, folder)
+        if v.startswith("v") and fs_paths.exists(spark, os.path.join(folder, v, "_SUCCESS"))
         and (before is None or _version_number(v) < before)),
         key=_version_number,
     )

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.sources import paths as fs_paths
 from cardsentry.sources.tables import table_path
 
 MESSAGE_SCHEMA = "msg_id BIGINT, topic_partition INT, topic_offset BIGINT, record_ts TIMESTAMP, payload STRING"
@@ -27,7 +28,7 @@ def parquet_stream(spark: SparkSession, location: str, schema: str, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(location):
+    if fs_paths.is_file(spark, location):
         folder, name = os.path.split(location)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
