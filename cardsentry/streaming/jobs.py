@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.json_codec import encode_object
-from cardsentry.functions.timefmt import epoch_seconds, parse_wire_time
+from cardsentry.functions.timefmt import epoch_seconds
 from cardsentry.operators import enrich, messages, validate
 from cardsentry.operators.locations import load_location_store
 from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_BURST, TXN_WIRE_FIELDS, RuleSettings
@@ -74,34 +74,59 @@ def tumbling_counts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTING
     return counts.select("user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n")
 
 
-def window_bursts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+def window_bursts(
+    decoded: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    set_watermark: bool = True,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Every row of a closed user-minute holding more than three rows, as burst alerts.
 
     The rows of one user-minute are held until the window closes; a user's
-    rate per minute bounds that group, not the size of the feed.
+    rate per minute bounds that group, not the size of the feed. Pass
+    ``set_watermark=False`` when the input already carries a watermark from an
+    earlier stage; ``carry`` keeps extra columns after the alert columns.
     """
     width = f"{settings.burst_window_seconds} seconds"
-    alert = F.struct("msg_id", *[F.col(c) for c in ALERT_WIRE_FIELDS if c != "anomaly"])
+    alert = F.struct("msg_id", *[F.col(c) for c in ALERT_WIRE_FIELDS if c != "anomaly"], *carry)
+    timed = decoded.withWatermark("event_time", f"{settings.lookback_seconds} seconds") if set_watermark else decoded
     grouped = (
-        decoded.withWatermark("event_time", f"{settings.lookback_seconds} seconds")
+        timed
         .groupBy("user_id", F.window("event_time", width))
         .agg(F.count(F.lit(1)).alias("n"), F.collect_list(alert).alias("rows"))
     )
     rows = grouped.where(F.col("n") >= settings.burst_min_count).select(F.inline("rows"))
-    return rows.select("msg_id", *[F.lit(LABEL_BURST).alias(c) if c == "anomaly" else F.col(c) for c in ALERT_WIRE_FIELDS])
+    labelled = [F.lit(LABEL_BURST).alias(c) if c == "anomaly" else F.col(c) for c in ALERT_WIRE_FIELDS]
+    return rows.select("msg_id", *labelled, *carry)
+
 
+def travel_alerts(
+    decoded: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    initial: DataFrame | None = None,
+    event_time_output: bool = False,
+) -> DataFrame:
+    """Impossible travel per user in arrival order, one stored position per user in state.
 
-def travel_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, initial: DataFrame | None = None) -> DataFrame:
-    """Impossible travel per user in arrival order, one stored position per user in state."""
+    With ``event_time_output`` the alerts also carry ``event_time`` and ``t``,
+    and ``event_time`` carries the input's watermark to later stages.
+    """
     cols = ["msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp", "t"]
     kwargs = {}
     if initial is not None:
         kwargs["initialState"] = initial.select("user_id", "latitude", "longitude", "t").groupBy("user_id")
+    extra: tuple[str, ...] = ()
+    schema = ALERT_OUTPUT
+    if event_time_output:
+        cols.append("event_time")
+        extra = ("event_time", "t")
+        schema = ALERT_OUTPUT + ", event_time TIMESTAMP, t BIGINT"
+        kwargs["eventTimeColumnName"] = "event_time"
     return decoded.select(*cols).groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=LastPositionTravel(settings.max_speed_kmh),
-        outputStructType=ALERT_OUTPUT,
+        statefulProcessor=LastPositionTravel(settings.max_speed_kmh, extra),
+        outputStructType=schema,
         outputMode="Append",
-        timeMode="None",
+        timeMode="EventTime" if event_time_output else "None",
         **kwargs,
     )
 
@@ -386,20 +411,27 @@ def stream_publish_transactions(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
-def stream_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The live job in series: travel in arrival order, bursts per closed minute, breaches per card.
+def cascade_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The live rules in series: travel in arrival order, bursts per closed minute, breaches per card.
 
-    Each stage reads the previous stage's output stream. Rows keep their own
-    event time; the burst windows need the watermark, so rows arriving after
-    their minute closed are dropped there.
+    Each stage reads the previous stage's output stream and every row keeps
+    its own event time. The watermark is set once on the decoded feed, so it
+    advances with every message, flagged or not, and travels through the
+    travel state to the burst windows; rows behind it are dropped before the
+    travel stage and rows arriving after their minute has closed are dropped
+    at the windows.
     """
+    timed = decoded.withWatermark("event_time", f"{settings.lookback_seconds} seconds")
+    travel = travel_alerts(timed, settings, event_time_output=True)
+    bursts = window_bursts(travel, settings, set_watermark=False, carry=("t",))
+    return breach_alerts(bursts, settings)
+
+
+def stream_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The whole live job: feed, decoding, the three stages in series, JSON alerts to the alert sink."""
     use_rocksdb_state(spark)
     decoded = decoded_feed(sources.message_stream(spark, tables_dir))
-    travel = travel_alerts(decoded, settings)
-    timed = travel.withColumn("event_time", parse_wire_time(F.col("timestamp"))).withColumn("t", epoch_seconds(F.col("event_time")))
-    bursts = window_bursts(timed, settings)
-    staged = bursts.withColumn("event_time", parse_wire_time(F.col("timestamp"))).withColumn("t", epoch_seconds(F.col("event_time")))
-    alerts = breach_alerts(staged, settings)
+    alerts = cascade_alerts(decoded, settings)
     encoded = alerts.select("trigger_id", "msg_id", encode_object(ALERT_WIRE_FIELDS).alias("payload"))
     out, _ = _run(spark, "stream_anomaly_cascade", encoded)
     return out

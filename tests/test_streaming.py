@@ -200,3 +200,26 @@ def test_watermark_drops_and_counts_late_rows(spark, scratch_dir):
     from cardsentry.streaming.sinks import dropped_as_late
 
     assert dropped_as_late(query) == 1
+
+
+def test_live_cascade_chains_three_stateful_stages(spark, scratch_dir):
+    # Made-up payments: five of 150 on one card, alternating between two points a degree apart,
+    # then a far-future payment of another user that closes the minute.
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i, t in enumerate([0, 10, 20, 30, 40, 100_000], start=1):
+        user = 2 if t == 100_000 else 1
+        payload = json.dumps({"card_id": user, "user_id": user, "latitude": 0.0, "longitude": float(i % 2 == 0),
+                              "value": 150.0, "limit": 100.0,
+                              "timestamp": (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%d %H:%M:%S")})
+        rows.append((i, 0, i, base, payload))
+    folder = os.path.join(scratch_dir, "feed")
+    for i in range(0, len(rows), 2):
+        spark.createDataFrame(rows[i:i + 2], sources.MESSAGE_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(folder, f"part-{i:05d}"))
+    jobs.use_rocksdb_state(spark)
+    stream = sources.parquet_stream(spark, os.path.join(folder, "part-*", "*.parquet"), sources.MESSAGE_SCHEMA, 1)
+    out = run(spark, jobs.cascade_alerts(jobs.decoded_feed(stream)), scratch_dir, "cascade")
+    got = sorted((r.trigger_id, r.msg_id) for r in out.collect())
+    assert got == [(4, 2), (4, 3), (4, 4), (5, 2), (5, 3), (5, 4), (5, 5)]
+    assert {r.anomaly for r in out.collect()} == {"Limit breach detected"}
