@@ -113,3 +113,14 @@ def test_accepted_and_rejected_partition_the_feed(spark, data_root, name):
     bad = messages.ingest_rejects(raw).select("msg_id")
     assert ok.count() + bad.count() == raw.count()
     assert ok.intersect(bad).count() == 0
+
+
+def test_alert_feed_round_trips(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/odd/alert_feed.parquet")
+    decoded = messages.read_alerts(raw)
+    encoded = messages.encode_alerts(decoded).withColumnRenamed("payload", "encoded")
+    replay = raw.drop("payload").join(encoded, "msg_id").withColumnRenamed("encoded", "payload")
+    again = messages.read_alerts(replay)
+    cols = ["msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "anomaly", "timestamp", "event_time"]
+    assert again.count() == decoded.count()
+    assert again.select(cols).exceptAll(decoded.select(cols)).count() == 0

@@ -90,3 +90,14 @@ def test_hot_key_widths_do_not_change_results(spark, data_root):
     got = breaches.trailing_breach_counts(rows, fine).select("txn_id", "n_over")
     want = breaches.trailing_breach_counts(rows, off).select("txn_id", "n_over")
     assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_jitter_is_uniform_on_the_disc(spark, data_root):
+    rows = batch.landed_valid(spark, os.path.join(data_root, "sf0.01")).where("abs(latitude) < 60")
+    moved = jitter_locations(rows.dropDuplicates(["txn_id"]), 100.0, seed=11).withColumnRenamed("latitude", "jlat")
+    moved = moved.withColumnRenamed("longitude", "jlon").join(rows.dropDuplicates(["txn_id"]), "txn_id")
+    km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("jlat"), F.col("jlon"))
+    stats = moved.select((km <= 0.05).cast("double").alias("inner"), (F.col("jlat") > F.col("latitude")).cast("double").alias("north"))
+    inner, north = stats.agg(F.avg("inner"), F.avg("north")).first()
+    assert abs(inner - 0.25) < 0.03  # a quarter of a uniform disc lies within half its radius
+    assert abs(north - 0.5) < 0.03
