@@ -32,10 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="cardsentry-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # spark.checkpoint.dir cannot change once the context runs; the context's
+    # own checkpoint folder can, and it is read back above on later calls.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardsentry-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

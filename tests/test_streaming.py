@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import bursts, travel
 from cardsentry.plans import batch
+from cardsentry.session import checkpoint_root
 from cardsentry.streaming import jobs, sources
 from cardsentry.streaming.replay import part_bounds, write_parts
 from cardsentry.streaming.sinks import SinkPaths, read_sink, run_to_end, start_file_sink
@@ -167,7 +168,7 @@ def test_seeded_travel_writes_positions_back(spark, tables):
     assert {a for a in seeded if a[0] not in stored_users} == {a for a in unseeded if a[0] not in stored_users}
     # Stored users can only gain alerts on their first message.
     assert {a for a in unseeded if a[0] in stored_users} <= {a for a in seeded if a[0] in stored_users}
-    root = spark.conf.get("spark.checkpoint.dir")
+    root = checkpoint_root(spark).removeprefix("file:")
     folder = sorted(glob.glob(os.path.join(root, "runs", "stream_seeded_travel-*")))[-1]
     store = jobs.read_upsert_table(spark, os.path.join(folder, "store"), "user_id BIGINT")
     stored = load_location_store(spark.read.parquet(os.path.join(tables, "location_store.parquet")))
