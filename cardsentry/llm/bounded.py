@@ -1,0 +1,11 @@
+"""Small helpers that several operators share."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def hash_below(key: Column, share: Column) -> Column:
+    """True for about ``share`` of all keys, always the same ones."""
+    return F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 32)) < share * float(1 << 32)
