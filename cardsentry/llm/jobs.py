@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import language, mixing, secret_scan
+from cardsentry.llm import language, mixing, nearest, ngram_join, secret_scan, vector_links
 from cardsentry.session import cut_lineage
 from cardsentry.sources.tables import read_table
 
@@ -48,3 +48,19 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secret_scan.render(base), 256).alias("base_sha256"),
         secret_scan.render(F.col("spans")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of links of every document, by five-word shingles at a similarity of 0.8."""
+    return ngram_join.similar_texts(read_table(spark, tables_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of the embeddings: same label and a cosine of 0.93 or more."""
+    return vector_links.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of each whose id is divisible by 20."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_vectors(embeddings.where("vec_id % 20 = 0"), embeddings)
