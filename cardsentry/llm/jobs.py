@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import language, mixing, nearest, ngram_join, secret_scan, vector_links
-from cardsentry.session import cut_lineage
+from cardsentry.llm import bpe, language, mixing, nearest, ngram_join, secret_scan, token_archive, vector_links
+from cardsentry.llm.tokenizer_text import tokenizer_definition
+from cardsentry.session import cut_lineage, work_folder
 from cardsentry.sources.tables import read_table
 
 
@@ -64,3 +65,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of each whose id is divisible by 20."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return nearest.nearest_vectors(embeddings.where("vec_id % 20 = 0"), embeddings)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to byte-pair tokens and back; digests of the ids and of the decoded text."""
+    documents = read_table(spark, tables_dir, "documents")
+    digests = bpe.round_trip_digests(F.col("text"), tokenizer_definition())
+    return documents.select("doc_id", digests.alias("found")).select("doc_id", "found.*")
+
+
+def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and list, from those, where each document lies."""
+    path = f"{work_folder(spark, 'token-archive')}/tokens"
+    token_archive.write_archive(read_table(spark, tables_dir, "documents"), path, tokenizer_definition())
+    return token_archive.read_archive(spark.read.parquet(path))
