@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import bpe, language, mixing, nearest, ngram_join, secret_scan, token_archive, vector_links
+from cardsentry.llm import (
+    bpe,
+    html_text,
+    language,
+    mixing,
+    nearest,
+    ngram_join,
+    secret_scan,
+    token_archive,
+    vector_links,
+)
 from cardsentry.llm.tokenizer_text import tokenizer_definition
 from cardsentry.session import cut_lineage, work_folder
 from cardsentry.sources.tables import read_table
@@ -79,3 +89,10 @@ def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_folder(spark, 'token-archive')}/tokens"
     token_archive.write_archive(read_table(spark, tables_dir, "documents"), path, tokenizer_definition())
     return token_archive.read_archive(spark.read.parquet(path))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = html_text.extract_main_text(pages)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
