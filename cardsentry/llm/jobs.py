@@ -15,6 +15,7 @@ from cardsentry.llm import (
     mixing,
     nearest,
     ngram_join,
+    repeats,
     secret_scan,
     token_archive,
     vector_links,
@@ -96,3 +97,9 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = html_text.extract_main_text(pages)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that remain without the passages of 35 words or more that occur again."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
