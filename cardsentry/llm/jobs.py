@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a training mix takes, in training order."""
     documents = read_table(spark, tables_dir, "documents")
     sized = cut_lineage(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
-    mixed = mixing.mix_sources(sized)
+    mixed = mixing.mix_sources(sized).withColumn("position", F.try_element_at("positions", F.lit(1)))
     return mixing.in_training_order(mixed).select(
         "doc_id", "size", "source_size", "target", "taken", "position", "source"
     )

@@ -95,7 +95,8 @@ def mix_sources(sized: DataFrame, curriculum: Curriculum = Curriculum()) -> Data
     ``sized`` has ``doc_id``, ``source`` and ``size``, and any other columns,
     which are kept. Added: ``source_size``, ``target`` (of the source), ``taken``
     (words taken, repeats counted; the document at which the target is reached
-    is taken in part) and ``position`` (from 0 to 1; null if nothing is taken).
+    is taken in part) and ``positions`` (from 0 to 1, one for each time that the
+    document is taken, in order).
     """
     shuffled = F.xxhash64("doc_id", F.lit(curriculum.seed))
     placed = sized.withColumn("_order", shuffled).withColumn("_bucket", F.pmod(shuffled, F.lit(BUCKETS)))
@@ -119,11 +120,17 @@ def mix_sources(sized: DataFrame, curriculum: Curriculum = Curriculum()) -> Data
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
     begin = F.col("_before") + F.col("_offset")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(rest - begin, F.col("size")))
-    moment = training_moment(F.least(F.lit(1.0), begin / F.col("target")), F.col("demand_start"), F.col("demand_end"))
+    times = F.when(taken > 0, F.ceil(taken / F.col("size"))).otherwise(0).cast("int")
+
+    def moment(number: Column) -> Column:
+        share = F.least(F.lit(1.0), (begin + number * F.col("source_size")) / F.col("target"))
+        return training_moment(share, F.col("demand_start"), F.col("demand_end"))
+
+    positions = F.when(times > 0, F.transform(F.sequence(F.lit(0), F.greatest(times, F.lit(1)) - 1), moment))
     return joined.select(
         *[running[name] for name in sized.columns],
         "source_size", "target", taken.cast("long").alias("taken"),
-        F.when(taken > 0, moment).alias("position"),
+        F.coalesce(positions, F.array().cast("array<double>")).alias("positions"),
     )
 
 
