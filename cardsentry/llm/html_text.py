@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.llm.rows import unpack_row, with_row
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -215,21 +217,22 @@ def extract_main_text(pages: DataFrame, sample: int = 12) -> DataFrame:
     a hash of the page.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    hosted = pages.withColumn("_host", host)
-    first = Window.partitionBy("_host").orderBy(F.xxhash64("url", "html"))
+    hosted = with_row(pages, host.alias("host"))
+    first = Window.partitionBy("host").orderBy(F.xxhash64("row.url", "row.html"))
     chosen = (
-        hosted.where(F.col("html").isNotNull()).select("_host", "url", "html")
+        hosted.where(F.col("row.html").isNotNull())
         .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample)
+        .select("host", "row.html")
     )
 
     def infer(table: pa.Table) -> pa.Table:
-        return pa.table({"_of": table["_host"][:1], "_wrapper": [infer_wrapper(table["html"].to_pylist())]})
+        return pa.table({"of_host": table["host"][:1], "wrapper": [infer_wrapper(table["html"].to_pylist())]})
 
-    wrappers = chosen.groupBy("_host").applyInArrow(infer, "_of string, _wrapper string")
+    wrappers = chosen.groupBy("host").applyInArrow(infer, "of_host string, wrapper string")
 
     @F.pandas_udf("string")
     def extract(texts: pd.Series, wrapper: pd.Series) -> pd.Series:
         return pd.Series([main_text(t, read_wrapper(w)) if t else "" for t, w in zip(texts, wrapper, strict=True)])
 
-    joined = hosted.join(wrappers, F.col("_host") == F.col("_of"), "left")
-    return joined.select(*[hosted[name] for name in pages.columns], extract("html", "_wrapper").alias("text"))
+    joined = hosted.join(wrappers, F.col("host") == F.col("of_host"), "left")
+    return unpack_row(joined.select("row", extract("row.html", "wrapper").alias("text")), pages.columns, "text")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.bounded import hash_below
+from cardsentry.llm.rows import hash_below
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4

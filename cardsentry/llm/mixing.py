@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.llm.rows import unpack_row, with_row
+
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
 
@@ -99,26 +101,28 @@ def mix_sources(sized: DataFrame, curriculum: Curriculum = Curriculum()) -> Data
     document is taken, in order).
     """
     shuffled = F.xxhash64("doc_id", F.lit(curriculum.seed))
-    placed = sized.withColumn("_order", shuffled).withColumn("_bucket", F.pmod(shuffled, F.lit(BUCKETS)))
+    placed = with_row(
+        sized, "doc_id", "source", "size", shuffled.alias("order"), F.pmod(shuffled, F.lit(BUCKETS)).alias("bucket")
+    )
     within = (
-        Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id", "size")
+        Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "size")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
-        placed.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
-        .withColumn("_offset", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-        .select(F.col("source").alias("_source"), F.col("_bucket").alias("_of"), "_offset")
+        placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+        .withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        .select(F.col("source").alias("of_source"), F.col("bucket").alias("of_bucket"), "offset")
     )
-    targets = source_targets(sized, curriculum).withColumnRenamed("source", "_source")
-    plan = buckets.join(targets, buckets["_source"].eqNullSafe(targets["_source"])).select(
-        buckets["_source"], "_of", "_offset", "source_size", "target", "demand_start", "demand_end"
+    targets = source_targets(sized, curriculum).withColumnRenamed("source", "of_source")
+    plan = buckets.join(targets, buckets["of_source"].eqNullSafe(targets["of_source"])).select(
+        buckets["of_source"], "of_bucket", "offset", "source_size", "target", "demand_start", "demand_end"
     )
-    running = placed.withColumn("_before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    joined = running.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_of")))
+    running = placed.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    joined = running.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
-    begin = F.col("_before") + F.col("_offset")
+    begin = F.col("before") + F.col("offset")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(rest - begin, F.col("size")))
     times = F.when(taken > 0, F.ceil(taken / F.col("size"))).otherwise(0).cast("int")
 
@@ -127,15 +131,14 @@ def mix_sources(sized: DataFrame, curriculum: Curriculum = Curriculum()) -> Data
         return training_moment(share, F.col("demand_start"), F.col("demand_end"))
 
     positions = F.when(times > 0, F.transform(F.sequence(F.lit(0), F.greatest(times, F.lit(1)) - 1), moment))
-    return joined.select(
-        *[running[name] for name in sized.columns],
-        "source_size", "target", taken.cast("long").alias("taken"),
+    decided = joined.select(
+        "row", "source_size", "target", taken.cast("long").alias("taken"),
         F.coalesce(positions, F.array().cast("array<double>")).alias("positions"),
     )
+    return unpack_row(decided, sized.columns, "source_size", "target", "taken", "positions")
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """Range-sort by position, so that part files read in order follow the curriculum."""
-    return mixed.repartitionByRange(F.col("position").asc_nulls_last(), F.col("doc_id")).sortWithinPartitions(
-        F.col("position").asc_nulls_last(), "doc_id"
-    )
+def in_training_order(mixed: DataFrame, tie: str = "doc_id") -> DataFrame:
+    """Range-sort by ``position`` and ``tie``, so that part files read in order follow the curriculum."""
+    order = (F.col("position").asc_nulls_last(), F.col(tie))
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)

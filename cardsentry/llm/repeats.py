@@ -23,10 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm import words as w
+from cardsentry.llm.rows import unpack_row, with_row
 from cardsentry.llm.word_index import WordIndex
 
 WINDOW = 35
@@ -90,7 +92,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the wanted stretches."""
     for batch in batches:
         rows = []
-        for text, wanted in zip(batch["text"], batch["wanted"].to_pylist(), strict=True):
+        for text, wanted in zip(pc.struct_field(batch["row"], "text"), batch["wanted"].to_pylist(), strict=True):
             own = text.as_py().encode().split()
             rows += [
                 (s["anchor"], s["content"], s["copies"], b" ".join(own[s["start"] : s["start"] + s["windows"] + WINDOW - 1]))
@@ -165,8 +167,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ``text`` has the words kept, joined by single spaces; ``n_words`` and
     ``n_removed`` are added.
     """
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("ref"), "text")
-    found = texts.where(F.col("text").isNotNull()).mapInArrow(
+    # Both joins with texts shuffle the same columns by the same key, and so do
+    # both uses of the candidates: Spark then writes each of these shuffles once.
+    addressed = with_row(documents, F.xxhash64("doc_id", "text").alias("own"))
+    found = addressed.where(F.col("row.text").isNotNull()).select(F.col("own").alias("ref"), "row.text").mapInArrow(
         _find_stretches, "anchor long, content long, ref long, start int, windows int"
     )
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -177,7 +181,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         .groupBy(F.col("one.ref").alias("ref"))
         .agg(F.collect_list(F.struct("anchor", "content", "copies", "one.start", "one.windows")).alias("wanted"))
     )
-    passages = texts.join(wanted, "ref").select("text", "wanted").mapInArrow(
+    passages = addressed.join(wanted, F.col("own") == F.col("ref")).drop("ref").mapInArrow(
         _cut_out, "anchor long, content long, copies long, passage string"
     )
     searched = passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
@@ -185,12 +189,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
     findings = (
         candidates.join(searched.where("repeats <> 0"), ["anchor", "content"])
-        .groupBy("ref").agg(F.collect_set(F.struct("start", "repeats")).alias("found"))
+        .groupBy("ref").agg(F.collect_set(F.struct("start", "windows", "repeats")).alias("found"))
     )
     remove = F.pandas_udf(_remove, "text string, n_words long, n_removed long")
-    addressed = documents.withColumn("_ref", F.xxhash64("doc_id", "text"))
-    joined = addressed.join(findings, F.col("_ref") == F.col("ref"), "left").withColumn("_kept", remove("text", "found"))
-    return joined.select(
-        *[F.col("_kept.text").alias("text") if name == "text" else addressed[name] for name in documents.columns],
-        "_kept.n_words", "_kept.n_removed",
-    )
+    joined = addressed.join(findings, F.col("own") == F.col("ref"), "left").withColumn("kept", remove("row.text", "found"))
+    return unpack_row(joined.select("row", "kept.*"), documents.columns, "text", "n_words", "n_removed")

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.rows import unpack_row, with_row
+
 SPAN = "struct<start:int,rank:int,end:int,rule:string,version:int>"
 MASK = "[secret]"
 
@@ -121,12 +123,9 @@ def spans_of_paths(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ..
         .groupBy("blob")
         .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
     )
-    addressed = versions.withColumn("blob", blob_id(F.col("text")))
-    joined = addressed.join(found, "blob", "left")
-    return joined.select(
-        *[addressed[name] for name in versions.columns],
-        F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"),
-    )
+    joined = with_row(versions, blob_id(F.col("text")).alias("blob")).join(found, "blob", "left")
+    filled = joined.withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")))
+    return unpack_row(filled, versions.columns, "spans")
 
 
 def render(spans: Column) -> Column:
