@@ -10,7 +10,8 @@ agree are stable and leave at once.
 Decoding is a state machine too: ids give bytes, and characters leave when their
 last byte has come.
 
-Defined results: a null or empty text has no tokens.
+Defined results: a null or empty text has no tokens. Letters that a Unicode
+version newer than the tokenizers library's has added count as letters.
 """
 
 from __future__ import annotations

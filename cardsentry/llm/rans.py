@@ -114,6 +114,7 @@ def decode_block(data: bytes, table: FrequencyTable, start: int = 0, end: int |
         state[:width] = x
         out[at - begin : at - begin + width] = symbol[: end - at]
     ids = table.symbols[out]
-    if start == 0 and end == count and zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
+    # Decoding undoes encoding, so all lanes end as they began.
+    if start == 0 and end == count and ((state != LOWEST).any() or zlib.crc32(ids.astype("<u4").tobytes()) != checksum):
         raise ValueError("a block does not match its checksum")
     return ids[start - begin :]

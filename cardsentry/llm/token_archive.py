@@ -40,8 +40,8 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, word: str) -> bytes:
-        # A sign after letters is a piece of its own.
-        if word[-1] in ".,!?;:" and word[:-1].isalpha():
+        # A sign after letters is a piece of its own, if they are letters in lower case too.
+        if word[-1] in ".,!?;:" and word[:-1].lower().isalpha():
             return self._word(word[:-1]) + self._word(word[-1])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
