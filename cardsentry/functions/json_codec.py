@@ -3,10 +3,12 @@
 Decoding uses ``try_parse_json`` (a VARIANT) so that the JSON type of every
 field is known exactly: a quoted "17" is a string, ``17.0`` is not an integer,
 ``true`` is not a number. Numbers are read from the variant's exact decimal
-text and cast to DOUBLE, which gives the nearest double. Bare ``NaN`` and
-``Infinity`` tokens are not JSON; a message that fails to parse is parsed
-again with those tokens replaced by a marker, so that it can be rejected as
-non-finite rather than as broken JSON.
+text and cast to DOUBLE, which gives the nearest double. The parser stops at the
+end of the first value; a payload is therefore parsed as the first element of
+an array with a mark behind it, which only one whole object leaves in place.
+Bare ``NaN`` and ``Infinity`` tokens are not JSON; a message that fails to parse
+is parsed again with those tokens replaced by a marker, so that it can be
+rejected as non-finite rather than as broken JSON.
 
 Decoding runs as a few stacked projections (parse, pick fields, type them,
 judge them) so that each parsed value is computed once per message.
@@ -18,17 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.timefmt import parse_wire_time, settle
+from cardsentry.schema import ALERT_WIRE_FIELDS, TXN_WIRE_FIELDS
 
 NON_FINITE_MARKER = "~~non-finite-number~~"
 
-# A bare non-finite token in value position: after ':' or '[' or ',' and before ',' '}' ']' or space.
-_BARE_TOKEN = r"(?<pre>[:\[,][ \t\r\n]*)(?:[-+]?Infinity|NaN)(?=[ \t\r\n]*[,}\]])"
+END_MARK = "~~end-of-payload~~"
 
-# One JSON object and nothing else around it but JSON white space.
-_OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# The next bare non-finite token. Whole strings before it are passed over, so that their content stays;
+# outside strings, JSON has no capital N or I.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE_TOKEN = rf'\G((?:[^"NI+\-]++|{_STRING}|[+\-](?!Infinity))*+)[+\-]?(?:NaN|Infinity)(?=[ \t\r\n]*[,}}\]])'
 
-TXN_FIELDS = ("card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp")
-ALERT_FIELDS = ("card_id", "user_id", "latitude", "longitude", "value", "limit", "anomaly", "timestamp")
 INTEGER_FIELDS = ("card_id", "user_id")
 NUMBER_FIELDS = ("latitude", "longitude", "value", "limit")
 TEXT_FIELDS = ("anomaly", "timestamp")
@@ -36,15 +38,18 @@ TEXT_FIELDS = ("anomaly", "timestamp")
 
 def _parsed_objects(df: DataFrame, payload: str) -> DataFrame:
     """Add ``_obj``: the payload as a VARIANT object, NULL when it is not one JSON object."""
-    text = F.col(payload).cast("string")
+    text = F.concat(F.lit("["), F.col(payload).cast("string"), F.lit(f',"{END_MARK}"]'))
     first = df.withColumn("_p1", F.try_parse_json(text))
     retry = F.when(
         F.col("_p1").isNull(),
-        F.try_parse_json(F.regexp_replace(text, _BARE_TOKEN, '${pre}"' + NON_FINITE_MARKER + '"')),
+        F.try_parse_json(F.regexp_replace(text, _BARE_TOKEN, f'$1"{NON_FINITE_MARKER}"')),
     )
     parsed = first.withColumn("_p2", F.coalesce(F.col("_p1"), retry)).drop("_p1")
-    is_object = F.schema_of_variant(F.col("_p2")).startswith("OBJECT") & text.rlike(_OBJECT_TEXT)
-    return parsed.withColumn("_obj", F.when(is_object, F.col("_p2"))).drop("_p2")
+    marked = parsed.withColumn("_one", F.variant_get("_p2", "$[0]", "variant")).withColumn(
+        "_end", F.try_variant_get("_p2", "$[1]", "string")
+    )
+    is_object = F.schema_of_variant("_one").startswith("OBJECT") & (F.col("_end") == END_MARK)
+    return marked.withColumn("_obj", F.when(is_object, F.col("_one"))).drop("_p2", "_one", "_end")
 
 
 def _typed_fields(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -97,7 +102,7 @@ def decode_transactions(feed: DataFrame, payload: str = "payload") -> DataFrame:
     not_json, missing_field, wrong_type, non_finite and bad_time. Field values
     are NULL where their JSON type is wrong.
     """
-    typed = _typed_fields(_parsed_objects(feed, payload), TXN_FIELDS)
+    typed = _typed_fields(_parsed_objects(feed, payload), TXN_WIRE_FIELDS)
     missing = F.lit(False)
     for n in ("card_id", "user_id", "value", "limit", "timestamp"):
         missing = missing | _is_missing(n)
@@ -109,7 +114,7 @@ def decode_transactions(feed: DataFrame, payload: str = "payload") -> DataFrame:
     for n in ("latitude", "longitude"):
         wrong = wrong | ~(_is_missing(n) | _is_number(n) | _is_marker(n))
 
-    valued = _values(typed.withColumn("_missing", missing).withColumn("_wrong", wrong), TXN_FIELDS)
+    valued = _values(typed.withColumn("_missing", missing).withColumn("_wrong", wrong), TXN_WIRE_FIELDS)
     non_finite = F.lit(False)
     for n in NUMBER_FIELDS:
         non_finite = non_finite | _is_marker(n) | (F.col(n).isNotNull() & ~_finite(F.col(n)))
@@ -130,8 +135,8 @@ def decode_alerts(feed: DataFrame, payload: str = "payload") -> DataFrame:
 
     A field that is absent, JSON null or of another JSON type decodes to NULL.
     """
-    typed = _typed_fields(_parsed_objects(feed, payload).where(F.col("_obj").isNotNull()), ALERT_FIELDS)
-    valued = _values(typed, ALERT_FIELDS)
+    typed = _typed_fields(_parsed_objects(feed, payload).where(F.col("_obj").isNotNull()), ALERT_WIRE_FIELDS)
+    valued = _values(typed, ALERT_WIRE_FIELDS)
     helper = [c for c in valued.columns if c.startswith("_t_") or c.startswith("_s_")] + ["_is_obj_null"]
     return settle(valued.withColumn("event_time", parse_wire_time(F.col("timestamp"))).drop(*helper))
 

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS', zero-padded, 24-hour, nothing before or after.
-STRICT_WIRE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STRICT_WIRE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def parse_wire_time(text: Column) -> Column:
     """Timestamp of a strict wire-time string read as UTC, else NULL.
 
     The text must match the strict form exactly and name a real calendar time
-    (no 24:00:00, no 30 February, year 1 or later). Fields are assembled with
+    (no 24:00:00, no second 60, no 30 February, year 1 or later). Fields are assembled with
     ``try_make_timestamp`` in UTC, so the session time zone plays no part.
     """
     def part(start: int, length: int) -> Column:

@@ -6,12 +6,13 @@ with ``r.t - 60 < m.t <= r.t``, ``(m.t, m.id) <= (r.t, r.id)`` and
 it has three or more members.
 
 Counting members never pairs rows. Each card's history is cut into time
-segments (``breach_segment_seconds``), and every segment also receives a halo:
-the last 59 seconds of the previous segment, as members only. Within a
-(card, segment, limit) window partition the members of ``r`` are then a
-difference of two running sums: rows up to ``r`` in (t, id) order, minus rows
-at or before ``r.t - 60``. Running sums grow incrementally, so each partition
-is one sort and one scan, and a hot card is spread over many segments.
+segments (``breach_segment_seconds``), and a segment also receives the rows
+around it that its own rows need: 59 seconds before it to count members, and
+59 seconds after it to find the triggers of its last rows. Within a
+(card, segment, limit) window partition the members of ``r`` are a difference
+of two running sums: rows up to ``r`` in (t, id) order, minus rows at or before
+``r.t - 60``. All of it happens behind one shuffle by (card, segment), and a
+hot card is spread over many segments.
 
 A card whose limit changes inside a segment has its segment rows replicated
 once per distinct limit, which is what lets the threshold be a constant
@@ -28,54 +29,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.alerts import tag_alerts
-from cardsentry.operators.segments import WIDTH, apply_widths, hot_key_widths
 from cardsentry.schema import DEFAULT_SETTINGS, LABEL_BREACH, RuleSettings
 
 SEG = "_seg"
-HALO = "_halo"
+OFFSET = "_offset"
 LIM = "_lim"
 
 
-def _segment(t: Column, width: Column | int) -> Column:
-    width = width if isinstance(width, Column) else F.lit(width)
-    return F.floor(t / width).cast("long")
+def _segment(t: Column, width: int) -> Column:
+    return F.floor(t / F.lit(width)).cast("long")
 
 
-def _card_widths(clean: DataFrame, settings: RuleSettings) -> DataFrame | None:
-    """Finer segments for the busiest cards; never below the lookback, which the halo needs."""
-    if not settings.segment_target_rows:
-        return None
-    return hot_key_widths(
-        clean, "card_id", "t", settings.breach_segment_seconds, settings.lookback_seconds,
-        settings.segment_target_rows, settings.max_hot_keys,
-    )
-
-
-def _check(settings: RuleSettings) -> None:
-    if settings.breach_segment_seconds < settings.lookback_seconds:
-        raise ValueError("breach_segment_seconds must be at least lookback_seconds")
-
-
-def _with_segments(df: DataFrame, width: Column, halo_from: Column, halo_to: Column) -> DataFrame:
-    """Put each row in its time segment and, where ``halo_from`` holds, also in ``halo_to``.
+def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool) -> DataFrame:
+    """Rows of every (card, segment, limit) with ``n_over``: trailing rows over ``_lim``.
 
-    The copy carries ``_halo = true``. One ``explode`` per row, no self-union.
+    Each segment holds its own rows, those of the lookback before it and, with
+    ``ahead``, those of the lookback after it. ``_offset`` is a row's distance in
+    seconds from the segment's start, so a segment's own rows have
+    ``0 <= _offset < breach_segment_seconds``. Limits are those of rows that can
+    be triggers there, which earlier rows cannot.
     """
-    seg = _segment(F.col("t"), width)
-    segs = F.when(halo_from, F.array(seg, halo_to)).otherwise(F.array(seg))
-    return df.withColumn("_own_seg", seg).withColumn(SEG, F.explode(segs)).withColumn(
-        HALO, F.col(SEG) != F.col("_own_seg")
-    ).drop("_own_seg")
-
-
-def _per_limit(df: DataFrame, limit_source: Column) -> DataFrame:
-    """Replicate each row once per distinct ``limit_source`` value of its (card, segment) as ``_lim``.
+    width, back = settings.breach_segment_seconds, settings.lookback_seconds
+    if width < back:
+        raise ValueError("breach_segment_seconds must be at least lookback_seconds")
+    own = _segment(F.col("t"), width)
+    inside = F.col("t") - own * width
+    segments = [own, F.when(inside > width - back, own + 1)]
+    if ahead:
+        segments.append(F.when(inside < back - 1, own - 1))
+    placed = rows.withColumn(SEG, F.explode(F.array_compact(F.array(*segments))))
+    placed = placed.repartition("card_id", SEG).distinct().withColumn(OFFSET, F.col("t") - F.col(SEG) * width)
+    limits = F.collect_set(F.when(F.col(OFFSET) >= 0, F.col("limit"))).over(Window.partitionBy("card_id", SEG))
+    replicated = placed.withColumn("_lims", limits).withColumn(LIM, F.explode("_lims")).drop("_lims")
 
-    A (card, segment) window collects the limits; the next window partitions
-    by (card, segment, limit), which the same shuffle already satisfies.
-    """
-    limits = F.collect_set(limit_source).over(Window.partitionBy("card_id", SEG))
-    return df.withColumn("_lims", limits).withColumn(LIM, F.explode("_lims")).drop("_lims")
+    over = (F.col("value") > F.col(LIM)).cast("long")
+    part = Window.partitionBy("card_id", SEG, LIM)
+    upto_row = part.orderBy("t", id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    too_old = part.orderBy("t").rangeBetween(Window.unboundedPreceding, -back)
+    return replicated.withColumn("n_over", F.sum(over).over(upto_row) - F.coalesce(F.sum(over).over(too_old), F.lit(0)))
 
 
 def trailing_breach_counts(
@@ -85,25 +76,10 @@ def trailing_breach_counts(
 
     Output columns: ``id_col``, card_id, t, event_time, limit, n_over.
     """
-    _check(settings)
-    width, back = settings.breach_segment_seconds, settings.lookback_seconds
-    base = clean.select(id_col, "card_id", "t", "event_time", "value", "limit")
-    base = apply_widths(base, _card_widths(base, settings), "card_id", width)
-    w = F.col(WIDTH)
-    # Rows in the last (lookback - 1) seconds of a segment are also members of the next one.
-    in_tail = F.col("t") - _segment(F.col("t"), w) * w >= w - back + 1
-    rows = _with_segments(base, w, in_tail, _segment(F.col("t"), w) + 1).drop(WIDTH)
-    rows = rows.repartition("card_id", SEG).distinct()
-    replicated = _per_limit(rows, F.when(~F.col(HALO), F.col("limit")))
-
-    over = (F.col("value") > F.col(LIM)).cast("long")
-    part = ("card_id", SEG, LIM)
-    upto_row = Window.partitionBy(*part).orderBy("t", id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    too_old = Window.partitionBy(*part).orderBy("t").rangeBetween(Window.unboundedPreceding, -back)
-    n_over = F.sum(over).over(upto_row) - F.coalesce(F.sum(over).over(too_old), F.lit(0))
+    rows = clean.select(id_col, "card_id", "t", "event_time", "value", "limit")
     return (
-        replicated.withColumn("n_over", n_over)
-        .where(~F.col(HALO) & (F.col("limit") == F.col(LIM)))
+        _counted(rows, settings, id_col, ahead=False)
+        .where((F.col(OFFSET) >= 0) & (F.col("limit") == F.col(LIM)))
         .select(id_col, "card_id", "t", "event_time", "limit", "n_over")
     )
 
@@ -177,46 +153,27 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
 
     A row ``m`` is a member of some trigger exactly when the first trigger at or
     after it, among triggers whose limit is below ``m.value``, is less than the
-    lookback ahead. Per (card, segment, trigger limit) that first trigger is a
-    running ``last(..., ignorenulls)`` in reverse time order, so no pair of rows
-    is ever formed. Triggers in the first seconds of a segment are also copied
-    into the previous segment as a forward halo.
+    lookback ahead. Per (card, segment, limit) that first trigger is a running
+    ``last(..., ignorenulls)`` in reverse time order, so no pair of rows is ever
+    formed.
     """
-    _check(settings)
-    width, back = settings.breach_segment_seconds, settings.lookback_seconds
-    triggers = breach_triggers(clean, settings, id_col).select(
-        id_col, "card_id", "t", "limit", F.lit(0).alias("_kind")
-    )
-    hot = _card_widths(clean, settings)
-    w = F.col(WIDTH)
-    in_head = F.col("t") - _segment(F.col("t"), w) * w <= back - 2
-    trig_rows = _with_segments(apply_widths(triggers, hot, "card_id", width), w, in_head, _segment(F.col("t"), w) - 1)
-    member_rows = (
-        apply_widths(clean, hot, "card_id", width)
-        .withColumn(SEG, _segment(F.col("t"), w))
-        .withColumn(HALO, F.lit(False))
-        .withColumn("_kind", F.lit(1))
-    )
-    combined = (
-        member_rows.unionByName(trig_rows, allowMissingColumns=True).drop(WIDTH).repartition("card_id", SEG).distinct()
+    counted = _counted(clean, settings, id_col, ahead=True)
+    is_trigger = (
+        (F.col(OFFSET) >= 0) & (F.col("limit") == F.col(LIM)) & (F.col("n_over") >= F.lit(settings.breach_min_count))
     )
-    both = _per_limit(combined, F.when(F.col("_kind") == 0, F.col("limit"))).where(
-        (F.col("_kind") == 1) | (F.col("limit") == F.col(LIM))
-    )
-
     reverse = (
         Window.partitionBy("card_id", SEG, LIM)
-        .orderBy(F.col("t").desc(), F.col(id_col).desc(), F.col("_kind").asc())
+        .orderBy(F.col("t").desc(), F.col(id_col).desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    next_trigger_t = F.last(F.when(F.col("_kind") == 0, F.col("t")), ignorenulls=True).over(reverse)
-    flagged = (
-        both.withColumn("_next_t", next_trigger_t)
-        .where((F.col("_kind") == 1) & (F.col("value") > F.col(LIM)) & (F.col("_next_t") - F.col("t") < back))
-        .select(*clean.columns)
+    next_trigger = F.last(F.when(is_trigger, F.col("t")), ignorenulls=True).over(reverse)
+    flagged = counted.withColumn("_next_t", next_trigger).where(
+        F.col(OFFSET).between(0, settings.breach_segment_seconds - 1)
+        & (F.col("value") > F.col(LIM))
+        & (F.col("_next_t") - F.col("t") < settings.lookback_seconds)
     )
-    # A row flagged under two limits of its segment appears once per limit.
-    return flagged.distinct()
+    # A row flagged under two limits of its segment appears once per limit, in one partition.
+    return flagged.select(*clean.columns, SEG).distinct().drop(SEG)
 
 
 def limit_breaches_once(

@@ -11,7 +11,7 @@ from cardsentry.operators.alerts import tag_alerts
 from cardsentry.operators.breaches import breach_members, limit_breaches
 from cardsentry.operators.bursts import burst_rows, transaction_bursts
 from cardsentry.operators.travel import impossible_travel, leg_speed, with_previous_position
-from cardsentry.schema import DEFAULT_SETTINGS, LABEL_BREACH, LABEL_BURST, LABEL_TRAVEL, RuleSettings
+from cardsentry.schema import DEFAULT_SETTINGS, LABEL_BREACH, LABEL_BURST, RuleSettings
 
 
 def identity(df: DataFrame) -> DataFrame:
@@ -97,6 +97,3 @@ def alert_counts_per_card(alerts: DataFrame, id_col: str = "txn_id") -> DataFram
     return alerts.groupBy("card_id", "anomaly").agg(
         F.count(F.col(id_col)).alias("n_flagged"), F.countDistinct("user_id").alias("n_users")
     )
-
-
-LABELS = (LABEL_TRAVEL, LABEL_BURST, LABEL_BREACH)

@@ -50,11 +50,11 @@ def load_location_store(store: DataFrame) -> DataFrame:
         return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
     ok = (
-        F.col("user_key").rlike(r"^[0-9]+$")
+        F.col("user_key").rlike(r"\A[0-9]+\z")
         & user_id.isNotNull()
         & (F.size(parts) == 3)
-        & lat_text.rlike(f"^{_DECIMAL}$")
-        & lon_text.rlike(f"^{_DECIMAL}$")
+        & lat_text.rlike(rf"\A{_DECIMAL}\z")
+        & lon_text.rlike(rf"\A{_DECIMAL}\z")
         & finite(lat)
         & finite(lon)
         & event_time.isNotNull()

@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.operators.segments import WIDTH, with_segment_widths
-
 SEGMENT = "_segment"
 HALO = "_halo"
 
@@ -30,21 +28,17 @@ def previous_row(
     carry: Sequence[str],
     segment_width: int,
     prefix: str = "prev_",
-    target_rows: int | None = None,
-    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: that column of the row just
     before this one among rows of the same ``key`` in ``order``.
 
     ``order`` lists the ordering columns, unique within a key. Its first
     column is a whole number (a time in seconds or microseconds) and segments
-    are ``segment_width`` of its units wide, or narrower for keys whose rows
-    per segment would exceed ``target_rows``. The previous columns are NULL on a
+    are ``segment_width`` of its units wide. The previous columns are NULL on a
     key's first row.
     """
     fields = list(dict.fromkeys([*order, *carry]))
-    sized = with_segment_widths(df, key, order[0], segment_width, 1, target_rows, max_hot_keys)
-    rows = sized.withColumn(SEGMENT, F.floor(F.col(order[0]) / F.col(WIDTH)).cast("long")).drop(WIDTH)
+    rows = df.withColumn(SEGMENT, F.floor(F.col(order[0]) / F.lit(segment_width)).cast("long"))
 
     # Last row of every (key, segment): a map-side-combined aggregation.
     tails = rows.groupBy(key, SEGMENT).agg(

@@ -33,16 +33,11 @@ def with_previous_position(
     rows = _positioned(clean)
     carry = tuple(id_col if c == "txn_id" else c for c in PREV_CARRY)
     if order == "event":
-        return previous_row(
-            rows, "user_id", ("t", id_col), carry, settings.travel_segment_seconds,
-            target_rows=settings.segment_target_rows, max_hot_keys=settings.max_hot_keys,
-        )
+        return previous_row(rows, "user_id", ("t", id_col), carry, settings.travel_segment_seconds)
     if order == "arrival":
         rows = rows.withColumn("_arrival_us", F.unix_micros("ingest_ts"))
-        out = previous_row(
-            rows, "user_id", ("_arrival_us", id_col), carry, settings.travel_segment_seconds * 1_000_000,
-            target_rows=settings.segment_target_rows, max_hot_keys=settings.max_hot_keys,
-        )
+        width = settings.travel_segment_seconds * 1_000_000
+        out = previous_row(rows, "user_id", ("_arrival_us", id_col), carry, width)
         return out.drop("_arrival_us")
     raise ValueError(f"unknown order {order!r}")
 

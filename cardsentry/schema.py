@@ -15,9 +15,6 @@ TXN_WIRE_FIELDS = ("card_id", "user_id", "latitude", "longitude", "value", "limi
 # Field order of an alert message on the wire: the label comes before the time.
 ALERT_WIRE_FIELDS = ("card_id", "user_id", "latitude", "longitude", "value", "limit", "anomaly", "timestamp")
 
-# Wire text form of an event time: whole seconds, no zone, read as UTC.
-WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # Columns of a landed transaction row.
 TXN_COLUMNS = (
     "txn_id", "ingest_ts", "card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp",
@@ -29,9 +26,9 @@ class RuleSettings:
     """Thresholds of the three rules and the partitioning knobs of their jobs.
 
     The thresholds default to the detection job's constants. The segment
-    settings cut each user's or card's history into time segments so that a
-    hot key is spread over many tasks instead of one; they never change a
-    result. ``segment_target_rows=None`` keeps every key at the default width.
+    settings cut every user's and card's history into time segments of one
+    width, so that a hot key is spread over many tasks instead of one; they
+    never change a result.
     """
 
     max_speed_kmh: float = 900.0
@@ -39,10 +36,8 @@ class RuleSettings:
     burst_window_seconds: int = 60
     breach_min_count: int = 3         # a trigger alerts with 3 or more members
     lookback_seconds: int = 60        # members lie in (t - 60, t]
-    travel_segment_seconds: int = 3600
-    breach_segment_seconds: int = 600
-    segment_target_rows: int | None = 2_000_000   # hot keys get segments of about this many rows
-    max_hot_keys: int = 10_000                    # keys given their own width; the rest keep the default
+    travel_segment_seconds: int = 600
+    breach_segment_seconds: int = 300
 
 
 DEFAULT_SETTINGS = RuleSettings()

@@ -36,6 +36,13 @@ CASES = [
     (None, "not_json"),
     ("[1, 2]", "not_json"),
     (json.dumps(GOOD) + " trailing", "not_json"),
+    (json.dumps(GOOD) * 2, "not_json"),
+    (json.dumps(GOOD) + "}", "not_json"),
+    (json.dumps(GOOD) + " junk }", "not_json"),
+    (json.dumps(GOOD) + ", " + json.dumps(GOOD), "not_json"),
+    ("", "not_json"),
+    (with_field(note='ratio: NaN, "Infinity": -Infinity}').replace("52.1", "NaN"), "non_finite"),
+    (with_field(note="x" * 20_000 + ': NaN, \\"').replace("150.0", "-Infinity"), "non_finite"),
     (with_field(user_id=...), "missing_field"),
     (with_field(user_id=None), "missing_field"),
     (with_field(card_id="1"), "wrong_type"),
@@ -50,6 +57,8 @@ CASES = [
     (with_field(timestamp="2024-01-01 00:00:05.5"), "bad_time"),
     (with_field(timestamp="2024-1-1 0:0:5"), "bad_time"),
     (with_field(timestamp="2024-02-30 00:00:05"), "bad_time"),
+    (with_field(timestamp="2024-01-01 00:00:60"), "bad_time"),
+    (with_field(timestamp="2024-01-01 00:00:05\n"), "bad_time"),
     (with_field(timestamp="2024-01-01T00:00:05"), "bad_time"),
     (with_field(z=3), None),
     (with_field(latitude=..., longitude=...), None),

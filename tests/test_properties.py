@@ -78,13 +78,13 @@ def test_scans_are_pruned(spark, data_root):
     assert "ReadSchema" in plan and "home_latitude" not in plan
 
 
-def test_hot_key_widths_do_not_change_results(spark, data_root):
+def test_segment_widths_do_not_change_results(spark, data_root):
     from cardsentry.operators import breaches, travel
     from cardsentry.schema import RuleSettings
 
     rows = batch.landed_valid(spark, os.path.join(data_root, "sf0.01"))
-    fine = RuleSettings(segment_target_rows=20, max_hot_keys=50)
-    off = RuleSettings(segment_target_rows=None)
+    fine = RuleSettings(travel_segment_seconds=60, breach_segment_seconds=60)
+    off = RuleSettings(travel_segment_seconds=10**9, breach_segment_seconds=10**9)
     for op in (travel.impossible_travel, breaches.limit_breaches_once):
         assert {r.txn_id for r in op(rows, fine).collect()} == {r.txn_id for r in op(rows, off).collect()}
     got = breaches.trailing_breach_counts(rows, fine).select("txn_id", "n_over")

@@ -121,19 +121,19 @@ def test_independent_rules_keep_their_labels(spark):
     }
 
 
-HOT_KEYS = RuleSettings(segment_target_rows=1, max_hot_keys=5, travel_segment_seconds=120, breach_segment_seconds=120)
+WIDER_SEGMENTS = RuleSettings(travel_segment_seconds=120, breach_segment_seconds=120)
 
 
 @pytest.mark.parametrize("case", sorted(LIMIT_CASES))
-def test_limit_breaches_with_hot_key_widths(spark, case):
+def test_limit_breaches_with_wider_segments(spark, case):
     spec, limits, want = LIMIT_CASES[case]
     rows = [dict(value=v, at=t, limit=(limits[i] if limits else 100)) for i, (v, t) in enumerate(spec)]
     df = clean(spark, rows)
-    assert pairs(breaches.limit_breaches(df, HOT_KEYS)) == want
-    assert ids(breaches.limit_breaches_once(df, HOT_KEYS)) == sorted({m for _, m in want})
+    assert pairs(breaches.limit_breaches(df, WIDER_SEGMENTS)) == want
+    assert ids(breaches.limit_breaches_once(df, WIDER_SEGMENTS)) == sorted({m for _, m in want})
 
 
 @pytest.mark.parametrize("case", sorted(TRAVEL_CASES))
-def test_travel_with_hot_key_widths(spark, case):
+def test_travel_with_wider_segments(spark, case):
     rows, order, want = TRAVEL_CASES[case]
-    assert ids(travel.impossible_travel(clean(spark, rows), HOT_KEYS, order=order)) == want
+    assert ids(travel.impossible_travel(clean(spark, rows), WIDER_SEGMENTS, order=order)) == want
