@@ -65,7 +65,8 @@ def stretches(hashes: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     first[1:] &= ~inside[:-1] | (anchor[1:] != anchor[:-1]) | (text[1:total] != text[: total - 1])
     start = np.flatnonzero(first)
     windows = np.diff(np.append(np.cumsum(inside)[start] - 1, inside.sum()))
-    running = np.concatenate([[0], np.cumsum(hashes * w.powers(w._BASE, len(hashes)))]).astype(np.uint64)
+    running = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * w.powers(w._BASE, len(hashes)), out=running[1:])
     content = (running[start + windows + WINDOW - 1] - running[start]) * w.powers(w._INVERSE, len(hashes))[start]
     return {
         "text": text[start], "start": start - bounds[text[start]], "windows": windows,
