@@ -26,29 +26,17 @@ def travel_rows(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_
 
 
 def travel_then_burst_rows(
-    clean: DataFrame,
-    settings: RuleSettings = DEFAULT_SETTINGS,
-    id_col: str = "txn_id",
-    between_stages: Callable[[DataFrame], DataFrame] = identity,
+    clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id"
 ) -> DataFrame:
-    """Stage 2 of the serial detector: travel rows whose user-minute holds over 3 travel rows.
-
-    ``between_stages`` is applied to each stage's output before the next stage
-    reads it, for instance :func:`cardsentry.session.cut_lineage`.
-    """
-    stage1 = between_stages(travel_rows(clean, settings, id_col))
-    return between_stages(burst_rows(stage1, settings))
+    """Stage 2 of the serial detector: travel rows whose user-minute holds over 3 travel rows."""
+    return burst_rows(travel_rows(clean, settings, id_col), settings)
 
 
 def travel_then_burst(
-    clean: DataFrame,
-    settings: RuleSettings = DEFAULT_SETTINGS,
-    id_col: str = "txn_id",
-    between_stages: Callable[[DataFrame], DataFrame] = identity,
+    clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id"
 ) -> DataFrame:
     """Stage-2 rows as burst alerts (the label of the stage that passed them last)."""
-    rows = travel_then_burst_rows(clean, settings, id_col, between_stages)
-    return tag_alerts(rows, LABEL_BURST, (id_col,))
+    return tag_alerts(travel_then_burst_rows(clean, settings, id_col), LABEL_BURST, (id_col,))
 
 
 def anomaly_cascade(
@@ -56,18 +44,20 @@ def anomaly_cascade(
     settings: RuleSettings = DEFAULT_SETTINGS,
     emit: str = "each_trigger",
     id_col: str = "txn_id",
-    between_stages: Callable[[DataFrame], DataFrame] = identity,
+    keep: Callable[[DataFrame], DataFrame] = identity,
 ) -> DataFrame:
     """Travel, then bursts among travel alerts, then limit breaches among those.
 
     Each stage sees only the rows the previous one passed, and every row keeps
     its own time, value and limit. ``emit="each_trigger"`` gives one row per
     (trigger, member) as the live job does; ``emit="once"`` one row per member.
-    Every output row reads 'Limit breach detected'.
+    Every output row reads 'Limit breach detected'. ``keep`` is applied to rows
+    that are read more than once, for instance
+    :func:`cardsentry.session.cut_lineage`.
     """
-    stage2 = travel_then_burst_rows(clean, settings, id_col, between_stages)
+    stage2 = travel_then_burst_rows(clean, settings, id_col)
     if emit == "each_trigger":
-        return limit_breaches(stage2, settings, id_col)
+        return limit_breaches(keep(stage2), settings, id_col)
     if emit == "once":
         return tag_alerts(breach_members(stage2, settings, id_col), LABEL_BREACH, (id_col,))
     raise ValueError(f"unknown emit mode {emit!r}")

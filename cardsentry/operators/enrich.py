@@ -13,11 +13,10 @@ def enrich_transactions(txns: DataFrame, cards: DataFrame, homes: DataFrame, id_
     """Add the card's owner and account limit and the owner's home position.
 
     Both lookups are left joins on unique keys, so no row is dropped or
-    repeated; a missing card or holder gives NULLs. The dimension tables are
-    joined by key and never collected; adaptive execution broadcasts them only
-    when their measured size allows it, and the card join happens first so the
-    holder join uses the account's owner. Works on a stream as a stream-static
-    join.
+    repeated; a missing card or holder gives NULLs. Cards meet their owners'
+    homes first, so the transactions are joined once. Adaptive execution
+    broadcasts a side only when its measured size allows it. Works on a stream
+    as a stream-static join.
     """
     accounts = cards.select(
         "card_id", F.col("user_id").alias("account_user_id"), F.col("limit").alias("account_limit")
@@ -25,8 +24,7 @@ def enrich_transactions(txns: DataFrame, cards: DataFrame, homes: DataFrame, id_
     home = homes.select(F.col("user_id").alias("account_user_id"), "home_latitude", "home_longitude")
     return (
         txns.select(id_col, "card_id", "user_id", "limit")
-        .join(accounts, "card_id", "left")
-        .join(home, "account_user_id", "left")
+        .join(accounts.join(home, "account_user_id", "left"), "card_id", "left")
         .select(
             id_col, "card_id", "user_id", "limit", "account_user_id", "account_limit",
             "home_latitude", "home_longitude",

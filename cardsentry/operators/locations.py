@@ -50,7 +50,7 @@ def load_location_store(store: DataFrame) -> DataFrame:
         return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
     ok = (
-        F.col("user_key").rlike(r"\A[0-9]+\z")
+        F.col("user_key").rlike(r"\A(0|[1-9][0-9]*)\z")
         & user_id.isNotNull()
         & (F.size(parts) == 3)
         & lat_text.rlike(rf"\A{_DECIMAL}\z")

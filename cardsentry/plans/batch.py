@@ -18,6 +18,8 @@ from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_TRAVEL,
 from cardsentry.session import cut_lineage
 from cardsentry.sources.tables import read_table
 
+FILES_PER_DAY = 16
+
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid landed transactions, one per txn_id, with event_time and epoch seconds ``t``."""
@@ -158,15 +160,15 @@ def limit_breaches_once(spark: SparkSession, tables_dir: str, settings: RuleSett
 
 def anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The serial detector: travel, bursts among those, limit breaches among those."""
-    return cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
+    return cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", keep=cut_lineage)
 
 
 def anomaly_cascade_once(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "once", between_stages=cut_lineage)
+    return cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "once")
 
 
 def travel_then_burst(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return cascade.travel_then_burst(landed_valid(spark, tables_dir), settings, between_stages=cut_lineage)
+    return cascade.travel_then_burst(landed_valid(spark, tables_dir), settings)
 
 
 def independent_anomalies(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -179,14 +181,14 @@ def alert_counts_per_card(spark: SparkSession, tables_dir: str, settings: RuleSe
 
 def export_alerts(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cascade alerts of the landed transactions as JSON alert messages."""
-    alerts = cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", between_stages=cut_lineage)
+    alerts = cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", keep=cut_lineage)
     return messages.encode_alerts(alerts, ("trigger_id", "txn_id"))
 
 
 def feed_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The whole detection job replayed over the raw feed, message ids in place of txn ids."""
     alerts = cascade.anomaly_cascade(
-        feed(spark, tables_dir), settings, "each_trigger", id_col="msg_id", between_stages=cut_lineage
+        feed(spark, tables_dir), settings, "each_trigger", id_col="msg_id", keep=cut_lineage
     )
     return alerts.withColumn("payload", encode_object(ALERT_WIRE_FIELDS))
 
@@ -219,7 +221,7 @@ def load_location_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_location_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The location store after merging this batch's last positions."""
     stored = locations.load_location_store(read_table(spark, tables_dir, "location_store"))
-    return locations.last_location_upsert(stored, locations.last_known_location(clean(spark, tables_dir)))
+    return locations.last_location_upsert(stored, locations.last_known_location(landed_valid(spark, tables_dir)))
 
 
 # Messages ---------------------------------------------------------------------------------------
@@ -256,10 +258,12 @@ def write_clean_table(spark: SparkSession, tables_dir: str, clean_path: str, qua
     """Write the valid rows and the quarantine of ``card_txns`` as two Parquet tables.
 
     The clean table is partitioned by event day so that later jobs prune by
-    time; both writes replace what was there.
+    UTC day, in up to ``FILES_PER_DAY`` files a day; both writes replace what was
+    there.
     """
-    rows = clean(spark, tables_dir).drop("t").withColumn("event_day", F.to_date("event_time"))
-    rows.write.mode("overwrite").partitionBy("event_day").parquet(clean_path)
+    rows = clean(spark, tables_dir).drop("t").withColumn("event_day", F.date_from_unix_date(F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int")))
+    spread = rows.repartition("event_day", F.pmod(F.xxhash64("txn_id"), F.lit(FILES_PER_DAY)))
+    spread.write.mode("overwrite").partitionBy("event_day").parquet(clean_path)
     quarantine_transactions(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -283,6 +287,12 @@ def export_alerts_to_folder(spark: SparkSession, tables_dir: str, folder: str) -
     write_messages(export_alerts(spark, tables_dir), folder)
 
 
+def export_feed_alerts_to_folder(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the serial detector's alerts of the raw feed as alert messages, and the messages that were rejected."""
+    write_messages(feed_anomaly_cascade(spark, tables_dir), folder)
+    ingest_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{folder}/rejects")
+
+
 def write_location_store(spark: SparkSession, tables_dir: str, store_path: str) -> None:
     """Write the last-location store after this batch: one value per user, other keys untouched.
 

@@ -118,7 +118,7 @@ store AS (
          split_part(stored, ',', 3) AS "timestamp",
          try_strptime(split_part(stored, ',', 3), '%Y-%m-%d %H:%M:%S') AS event_time
   FROM location_store
-  WHERE regexp_full_match(user_key, '[0-9]+') AND TRY_CAST(user_key AS BIGINT) IS NOT NULL
+  WHERE regexp_full_match(user_key, '0|[1-9][0-9]*') AND TRY_CAST(user_key AS BIGINT) IS NOT NULL
     AND len(string_split(stored, ',')) = 3
     AND regexp_full_match(split_part(stored, ',', 1), '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?')
     AND regexp_full_match(split_part(stored, ',', 2), '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?')

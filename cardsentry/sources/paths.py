@@ -31,3 +31,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or leave the one that is there."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the caller wrote itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

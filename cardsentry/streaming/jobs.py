@@ -1,10 +1,9 @@
 """Streaming jobs over the transaction and alert feeds.
 
-Each ``start_*`` function builds and starts one query; each job of the form
-``name(spark, tables_dir)`` replays a stored feed through that query with an
-``availableNow`` trigger in a fresh folder under the shared work folder and
-returns the committed sink content as a DataFrame. Pointed at Kafka and run
-with a processing-time trigger, the same queries serve the live feed.
+The query builders take any message stream; :func:`alert_messages` turns one
+into alert messages for a sink. Each job of the form ``name(spark, tables_dir)``
+replays a stored feed through a query with an ``availableNow`` trigger in a fresh
+folder under the shared work folder and returns the committed sink content.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from cardsentry.functions.json_codec import encode_object
 from cardsentry.functions.timefmt import epoch_seconds
 from cardsentry.operators import enrich, messages, validate
 from cardsentry.operators.locations import load_location_store
-from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_BURST, TXN_WIRE_FIELDS, RuleSettings
+from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_BURST, RuleSettings
 from cardsentry.session import work_folder
-from cardsentry.sources import paths as fs_paths
 from cardsentry.sources.tables import read_table
 from cardsentry.streaming import sources
-from cardsentry.streaming.replay import part_bounds, write_parts
+from cardsentry.streaming.replay import part_bounds, write_part
 from cardsentry.streaming.sinks import SinkPaths, dropped_as_late, read_sink, run_to_end, start_batch_writer, start_file_sink
 from cardsentry.streaming.stateful import ALERT_OUTPUT, BREACH_OUTPUT, LastPositionTravel, RecentBreaches
+from cardsentry.streaming.upsert import read_upserted, upsert_writer
 
 LOG = logging.getLogger(__name__)
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,11 +36,8 @@ DECODED_SCHEMA = (
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed-state queries need the RocksDB state store; set it unless the session chose one."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFSBacked" in spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass"
-    ):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    """Keyed-state queries run only on the RocksDB state store; this sets it for queries started later."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
 
 
 # Query builders ---------------------------------------------------------------------------------
@@ -57,9 +53,10 @@ def watermarked(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -
 
     ``withWatermark`` alone drops nothing in a stateless query, so a
     watermark-bounded deduplication on the unique msg_id does the dropping; its
-    state holds only the last minute of ids.
+    state holds only the last minute of ids. A row at the watermark counts as
+    passed, so the watermark trails by a millisecond more than is tolerated.
     """
-    delay = f"{settings.lookback_seconds} seconds"
+    delay = f"{settings.lookback_seconds * 1000 + 1} milliseconds"
     return decoded.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["msg_id"])
 
 
@@ -79,20 +76,22 @@ def window_bursts(
     settings: RuleSettings = DEFAULT_SETTINGS,
     set_watermark: bool = True,
     carry: tuple[str, ...] = (),
+    clock: str = "event_time",
 ) -> DataFrame:
     """Every row of a closed user-minute holding more than three rows, as burst alerts.
 
     The rows of one user-minute are held until the window closes; a user's
     rate per minute bounds that group, not the size of the feed. Pass
     ``set_watermark=False`` when the input already carries a watermark from an
-    earlier stage; ``carry`` keeps extra columns after the alert columns.
+    earlier stage; ``carry`` keeps extra columns after the alert columns;
+    ``clock`` names the time column that minutes and lateness go by.
     """
     width = f"{settings.burst_window_seconds} seconds"
     alert = F.struct("msg_id", *[F.col(c) for c in ALERT_WIRE_FIELDS if c != "anomaly"], *carry)
-    timed = decoded.withWatermark("event_time", f"{settings.lookback_seconds} seconds") if set_watermark else decoded
+    timed = decoded.withWatermark(clock, f"{settings.lookback_seconds} seconds") if set_watermark else decoded
     grouped = (
         timed
-        .groupBy("user_id", F.window("event_time", width))
+        .groupBy("user_id", F.window(clock, width))
         .agg(F.count(F.lit(1)).alias("n"), F.collect_list(alert).alias("rows"))
     )
     rows = grouped.where(F.col("n") >= settings.burst_min_count).select(F.inline("rows"))
@@ -131,71 +130,42 @@ def travel_alerts(
     )
 
 
-def breach_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Repeated limit breaches per card, the card's recent rows in state."""
+def breach_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, idle_ms: int | None = None) -> DataFrame:
+    """Repeated limit breaches per card, the card's recent rows in state.
+
+    ``idle_ms`` drops the rows of cards that have been idle for so long. Only a
+    query that runs on forever can use it: its clock keeps a replay from ending.
+    """
     cols = ["msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp", "t"]
     return decoded.select(*cols).groupBy("card_id").transformWithStateInPandas(
-        statefulProcessor=RecentBreaches(settings.lookback_seconds, settings.breach_min_count),
+        statefulProcessor=RecentBreaches(settings.lookback_seconds, settings.breach_min_count, idle_ms),
         outputStructType=BREACH_OUTPUT,
         outputMode="Append",
-        timeMode="None",
+        timeMode="ProcessingTime" if idle_ms else "None",
     )
 
 
-def latest_positions(decoded: DataFrame) -> DataFrame:
-    """Per user, the positioned message with the greatest msg_id (the last arrival)."""
-    positioned = decoded.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    last = positioned.groupBy("user_id").agg(
-        F.max_by(F.struct("msg_id", "latitude", "longitude", "timestamp", "event_time"), F.col("msg_id")).alias("_last")
-    )
-    return last.select("user_id", "_last.*")
+POSITION_SCHEMA = (
+    "user_id BIGINT, msg_id BIGINT, latitude DOUBLE, longitude DOUBLE, `timestamp` STRING, event_time TIMESTAMP"
+)
 
 
-# Upsert table -----------------------------------------------------------------------------------
+def positions(decoded: DataFrame) -> DataFrame:
+    """The positioned messages, as candidates for their user's row in the location store."""
+    positioned = decoded.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return positioned.select("user_id", "msg_id", "latitude", "longitude", "timestamp", "event_time")
 
 
-def upsert_versions(folder: str, key: str, order_col: str):
-    """A ``foreachBatch`` writer that merges each batch into a table of one row per ``key``.
+def alert_messages(
+    raw_messages: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, idle_ms: int | None = 3_600_000
+) -> DataFrame:
+    """Alert messages (``user_id``, ``payload``) of the rules in series, for any message stream.
 
-    Version ``n`` of the table is written under ``folder/v<n>`` from version
-    ``n-1`` and batch ``n``, keeping per key the row with the greatest
-    ``order_col``. A re-run of a batch after a failure rewrites the same
-    version, so the merge is idempotent.
+    Meant for live queries, which drop the state of idle cards.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = os.path.join(folder, f"v{batch_id:010d}")
-        previous = _latest_version(spark, folder, before=batch_id)
-        merged = batch if previous is None else spark.read.parquet(previous).unionByName(batch)
-        order = F.coalesce(F.col(order_col), F.lit(-(2**63)))
-        ranked = merged.groupBy(key).agg(F.max_by(F.struct(*merged.columns), order).alias("_row"))
-        ranked.select("_row.*").write.mode("overwrite").parquet(target)
-
-    return write
-
-
-def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    versions = sorted(
-        (v for v in fs_paths.list_names(spark, folder)
-        if v.startswith("v") and fs_paths.exists(spark, os.path.join(folder, v, "_SUCCESS"))
-        and (before is None or _version_number(v) < before)),
-        key=_version_number,
-    )
-    return os.path.join(folder, versions[-1]) if versions else None
-
-
-def _version_number(name: str) -> float:
-    """Batch number of a version folder; a ``_seed`` version comes before batch 0."""
-    digits = name[1:].split("_")[0]
-    return -1 if name.endswith("_seed") else int(digits)
-
-
-def read_upsert_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    latest = _latest_version(spark, folder)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(latest)
+    use_rocksdb_state(raw_messages.sparkSession)
+    alerts = cascade_alerts(decoded_feed(raw_messages), settings, idle_ms)
+    return alerts.select("user_id", encode_object(ALERT_WIRE_FIELDS).alias("payload"))
 
 
 # Jobs over stored feeds -------------------------------------------------------------------------
@@ -296,6 +266,13 @@ def stream_transaction_bursts(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
+def stream_bursts_by_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live burst rule on the broker's record clock: payload times, however old, make no row late."""
+    decoded = decoded_feed(sources.message_stream(spark, tables_dir))
+    out, _ = _run(spark, "stream_bursts_by_record_time", window_bursts(decoded, clock="record_ts"))
+    return out
+
+
 def stream_impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_rocksdb_state(spark)
     decoded = decoded_feed(sources.message_stream(spark, tables_dir))
@@ -312,29 +289,21 @@ def stream_alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def stream_restart_recovery(spark: SparkSession, tables_dir: str, parts: int = 4, stop_after: int = 2) -> DataFrame:
-    """The travel detector stopped after part of the feed and resumed from its checkpoint.
+def stream_restart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The travel detector stopped halfway through the feed and resumed from its checkpoint.
 
-    The stored feed is laid out as ``parts`` ordered files; the first run sees
-    ``stop_after`` of them, the rest arrive while the query is down, and the
-    second run continues from the checkpoint with the stored positions.
+    The first half of the messages is there when the first run starts; the rest
+    arrives while the query is down, and the second run continues from the
+    checkpoint with the stored positions.
     """
     use_rocksdb_state(spark)
     folder = work_folder(spark, "stream_restart_recovery")
-    feed_dir = os.path.join(folder, "feed")
     raw = read_table(spark, tables_dir, "txn_feed")
-    bounds = part_bounds(raw, "msg_id", parts)
     paths = SinkPaths.under(folder, "alerts")
-
-    def run() -> None:
-        parts_glob = os.path.join(feed_dir, "part-*", "*.parquet")
-        stream = sources.parquet_stream(spark, parts_glob, sources.MESSAGE_SCHEMA, max_files_per_trigger=1)
-        run_to_end(start_file_sink(travel_alerts(decoded_feed(stream)), paths))
-
-    write_parts(raw, "msg_id", feed_dir, bounds[:stop_after])
-    run()
-    write_parts(raw, "msg_id", feed_dir, bounds[stop_after:], first_index=stop_after)
-    run()
+    for number, (low, high) in enumerate(part_bounds(raw, "msg_id", 2)):
+        write_part(raw, "msg_id", os.path.join(folder, "feed"), number, low, high)
+        arrived = sources.parquet_stream(spark, os.path.join(folder, "feed", "part-*"), sources.MESSAGE_SCHEMA)
+        run_to_end(start_file_sink(travel_alerts(decoded_feed(arrived)), paths))
     return read_sink(spark, paths)
 
 
@@ -343,12 +312,8 @@ def stream_last_known_location(spark: SparkSession, tables_dir: str) -> DataFram
     folder = work_folder(spark, "stream_last_known_location")
     decoded = decoded_feed(sources.message_stream(spark, tables_dir))
     table = os.path.join(folder, "table")
-    run_to_end(
-        start_batch_writer(latest_positions(decoded), os.path.join(folder, "checkpoint"), upsert_versions(table, "user_id", "msg_id"), "update")
-    )
-    return read_upsert_table(
-        spark, table, "user_id BIGINT, msg_id BIGINT, latitude DOUBLE, longitude DOUBLE, `timestamp` STRING, event_time TIMESTAMP"
-    )
+    run_to_end(start_batch_writer(positions(decoded), os.path.join(folder, "checkpoint"), upsert_writer(table, "user_id", "msg_id")))
+    return read_upserted(spark, table, POSITION_SCHEMA)
 
 
 def stream_seeded_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,18 +330,11 @@ def stream_seeded_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_feed(sources.message_stream(spark, tables_dir))
     alerts = SinkPaths.under(folder, "alerts")
     store_table = os.path.join(folder, "store")
-    seed = stored.select(F.lit(None).cast("bigint").alias("msg_id"), "user_id", "latitude", "longitude", "timestamp", "event_time")
-    seed.select("user_id", "msg_id", "latitude", "longitude", "timestamp", "event_time").write.parquet(
-        os.path.join(store_table, "v" + "0" * 10 + "_seed")
-    )
+    upsert = upsert_writer(store_table, "user_id", "msg_id")
+    upsert(positions(stored.withColumn("msg_id", F.lit(None).cast("bigint"))), -1)
     queries = [
         start_file_sink(travel_alerts(decoded, initial=stored.withColumn("t", epoch_seconds(F.col("event_time")))), alerts),
-        start_batch_writer(
-            latest_positions(decoded),
-            os.path.join(folder, "store-checkpoint"),
-            upsert_versions(store_table, "user_id", "msg_id"),
-            "update",
-        ),
+        start_batch_writer(positions(decoded), os.path.join(folder, "store-checkpoint"), upsert),
     ]
     for q in queries:
         run_to_end(q)
@@ -393,38 +351,42 @@ def stream_limit_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed transactions replayed into the transaction topic, each valid txn_id published once.
 
-    Copies of a txn_id are identical, arrival time included, so a
-    watermark-bounded deduplication on (txn_id, ingest_ts) catches copies that
-    arrive in different micro-batches while keeping only recent ids in state.
+    Invalid rows go to a second sink with their reason. Files of a table may be
+    read in any order, so all published ids stay in the (on-disk) state store: a
+    limit by time would lose rows or publish copies.
     """
+    use_rocksdb_state(spark)
+    folder = work_folder(spark, "stream_publish_transactions")
+    published, quarantine = os.path.join(folder, "published"), os.path.join(folder, "quarantine")
     landed = sources.table_stream(spark, tables_dir, "card_txns", sources.LANDED_SCHEMA)
-    judged = validate.judged(landed)
-    valid = (
-        judged.where(F.col("reason").isNull())
-        .withWatermark("ingest_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(["txn_id"])
-    )
-    published = valid.select(
-        "txn_id", F.col("user_id").cast("string").alias("msg_key"), encode_object(TXN_WIRE_FIELDS).alias("payload")
-    )
-    out, _ = _run(spark, "stream_publish_transactions", published)
-    return out
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        valid = messages.publish_messages(batch.where(F.col("reason").isNull()))
+        valid.write.mode("overwrite").parquet(os.path.join(published, f"batch={batch_id}"))
+        invalid = batch.where(F.col("reason").isNotNull()).drop("event_time")
+        invalid.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        batch.unpersist()
+
+    once = validate.judged(landed).dropDuplicates(["txn_id"])
+    run_to_end(start_batch_writer(once, os.path.join(folder, "checkpoint"), write))
+    return spark.read.schema("txn_id BIGINT, msg_key STRING, payload STRING").parquet(os.path.join(published, "batch=*"))
 
 
-def cascade_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+def cascade_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, idle_ms: int | None = None) -> DataFrame:
     """The live rules in series: travel in arrival order, bursts per closed minute, breaches per card.
 
     Each stage reads the previous stage's output stream and every row keeps
     its own event time. The watermark is set once on the decoded feed, so it
     advances with every message, flagged or not, and travels through the
-    travel state to the burst windows; rows behind it are dropped before the
-    travel stage and rows arriving after their minute has closed are dropped
-    at the windows.
+    travel state to the burst windows. Rows behind it are dropped before the
+    travel stage and do not move their user's position; rows arriving after
+    their minute has closed are dropped at the windows.
     """
     timed = decoded.withWatermark("event_time", f"{settings.lookback_seconds} seconds")
-    travel = travel_alerts(timed, settings, event_time_output=True)
-    bursts = window_bursts(travel, settings, set_watermark=False, carry=("t",))
-    return breach_alerts(bursts, settings)
+    travelled = travel_alerts(timed, settings, event_time_output=True)
+    bursts = window_bursts(travelled, settings, set_watermark=False, carry=("t",))
+    return breach_alerts(bursts, settings, idle_ms)
 
 
 def stream_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:

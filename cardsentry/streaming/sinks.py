@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -43,6 +44,27 @@ def start_file_sink(
     return writer.start()
 
 
+def to_kafka(messages: DataFrame, key: str = "user_id") -> DataFrame:
+    """Messages with a ``payload`` as Kafka records keyed by ``key``, so that a key's messages stay in order."""
+    return messages.select(F.col(key).cast("string").alias("key"), F.col("payload").alias("value"))
+
+
+def start_kafka_sink(
+    messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, key: str = "user_id"
+) -> StreamingQuery:
+    """Publish messages to a Kafka topic until the query is stopped; a restart may repeat the last batch.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    return (
+        to_kafka(messages, key).writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def start_batch_writer(df: DataFrame, checkpoint: str, write_batch, output_mode: str = "append", available_now: bool = True):
     """Run ``write_batch(batch_df, batch_id)`` for every micro-batch, with a checkpoint."""
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode(output_mode)

@@ -23,11 +23,16 @@ LANDED_SCHEMA = (
 )
 
 
-def parquet_stream(spark: SparkSession, location: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files and messages that a micro-batch takes at most, so that one key's share of it fits a worker.
+FILES_PER_BATCH = 64
+MESSAGES_PER_BATCH = 5_000_000
+
+
+def parquet_stream(
+    spark: SparkSession, location: str, schema: str, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet data at ``location``: a folder of files, or a single file."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fs_paths.is_file(spark, location):
         folder, name = os.path.split(location)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -35,14 +40,14 @@ def parquet_stream(spark: SparkSession, location: str, schema: str, max_files_pe
 
 
 def table_stream(
-    spark: SparkSession, tables_dir: str, name: str, schema: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, schema: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Replay the landed table ``name`` as a stream, from its first row."""
     return parquet_stream(spark, table_path(tables_dir, name), schema, max_files_per_trigger)
 
 
 def message_stream(
-    spark: SparkSession, tables_dir: str, topic: str = "txn_feed", max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, topic: str = "txn_feed", max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Raw messages of a topic stored as a table, undecoded, from the earliest one."""
     return table_stream(spark, tables_dir, topic, MESSAGE_SCHEMA, max_files_per_trigger)
@@ -51,8 +56,6 @@ def message_stream(
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
     """Raw messages of a Kafka topic from the earliest offset, in the message layout.
 
-    ``msg_id`` is the offset, which orders a single-partition topic; with
-    several partitions, order by (topic_partition, topic_offset) instead.
     Needs the Spark Kafka connector on the classpath.
     """
     raw = (
@@ -61,10 +64,21 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "true")
+        .option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH)
         .load()
     )
-    return raw.select(
-        F.col("offset").alias("msg_id"),
+    return from_kafka(raw)
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records in the message layout.
+
+    Offsets repeat across partitions. ``msg_id`` has the partition above the
+    offset, so it is unique and keeps the order inside a partition, which is
+    where a keyed topic has all messages of one user.
+    """
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("long"), 44) + F.col("offset")).alias("msg_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("record_ts"),

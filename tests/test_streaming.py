@@ -3,17 +3,21 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import bursts, travel
+from cardsentry.operators.enrich import enrich_transactions
 from cardsentry.plans import batch
 from cardsentry.session import checkpoint_root
 from cardsentry.streaming import jobs, sources
-from cardsentry.streaming.replay import part_bounds, write_parts
-from cardsentry.streaming.sinks import SinkPaths, read_sink, run_to_end, start_file_sink
+from cardsentry.streaming.replay import part_bounds, write_part
+from cardsentry.streaming.sinks import SinkPaths, dropped_as_late, read_sink, run_to_end, start_file_sink, to_kafka
+from cardsentry.streaming.stateful import RecentBreaches
+from cardsentry.streaming.upsert import read_upserted, upsert_writer
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +30,8 @@ def split_feed(spark, tables, tmp_path_factory):
     """The sf0.01 feed laid out as five ordered files, one micro-batch each."""
     folder = str(tmp_path_factory.mktemp("feed"))
     raw = spark.read.parquet(os.path.join(tables, "txn_feed.parquet"))
-    write_parts(raw, "msg_id", folder, part_bounds(raw, "msg_id", 5))
+    for number, (low, high) in enumerate(part_bounds(raw, "msg_id", 5)):
+        write_part(raw.coalesce(1), "msg_id", folder, number, low, high)
     return os.path.join(folder, "part-*", "*.parquet")
 
 
@@ -57,7 +62,7 @@ def test_stream_travel_equals_arrival_order_batch(spark, tables, split_feed, scr
 
 def test_restart_gives_the_uninterrupted_result(spark, tables):
     jobs.use_rocksdb_state(spark)
-    resumed = {r.msg_id for r in jobs.stream_restart_recovery(spark, tables, parts=4, stop_after=1).collect()}
+    resumed = {r.msg_id for r in jobs.stream_restart_recovery(spark, tables).collect()}
     whole = {r.msg_id for r in jobs.stream_impossible_travel(spark, tables).collect()}
     assert resumed == whole and resumed
 
@@ -118,13 +123,14 @@ def test_publish_stream_equals_batch(spark, tables):
     assert got == want
 
 
-def test_tumbling_counts_within_bounds(spark, tables):
+def test_tumbling_counts_equal_batch_on_closed_windows(spark, tables):
     got = {(r.user_id, r.window_start): r.n for r in jobs.stream_tumbling_counts(spark, tables).collect()}
-    feed_counts = bursts.user_minute_counts(batch.feed(spark, tables), id_col="msg_id")
-    exact = {(r.user_id, r.window_start): r.n for r in feed_counts.collect()}
-    assert got
-    for key, n in got.items():
-        assert n <= exact[key]
+    decoded = batch.feed(spark, tables)
+    exact = {(r.user_id, r.window_start): r.n for r in bursts.user_minute_counts(decoded, id_col="msg_id").collect()}
+    horizon = decoded.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=60)
+    closed = {key for key in exact if key[1] + dt.timedelta(seconds=60) < horizon}
+    assert closed and closed <= set(got)
+    assert all(exact[key] == n for key, n in got.items())
 
 
 # Hand-made transactions, one micro-batch per list, times in seconds after 2024-01-01 00:00:00.
@@ -170,11 +176,10 @@ def test_seeded_travel_writes_positions_back(spark, tables):
     assert {a for a in unseeded if a[0] in stored_users} <= {a for a in seeded if a[0] in stored_users}
     root = checkpoint_root(spark).removeprefix("file:")
     folder = sorted(glob.glob(os.path.join(root, "runs", "stream_seeded_travel-*")))[-1]
-    store = jobs.read_upsert_table(spark, os.path.join(folder, "store"), "user_id BIGINT")
+    store = read_upserted(spark, os.path.join(folder, "store"), jobs.POSITION_SCHEMA)
     stored = load_location_store(spark.read.parquet(os.path.join(tables, "location_store.parquet")))
-    latest = jobs.latest_positions(batch.feed(spark, tables))
     want = {r.user_id: r.timestamp for r in stored.collect()}
-    want.update({r.user_id: r.timestamp for r in latest.collect()})
+    want.update({r.user_id: r.timestamp for r in jobs.positions(batch.feed(spark, tables)).orderBy("msg_id").collect()})
     assert {r.user_id: r.timestamp for r in store.collect()} == want
 
 
@@ -198,8 +203,6 @@ def test_watermark_drops_and_counts_late_rows(spark, scratch_dir):
     query = run_to_end(start_file_sink(jobs.watermarked(decoded.drop("t")), paths))
     kept = sorted(r.msg_id for r in read_sink(spark, paths).collect())
     assert kept == [1, 2, 3, 4, 5, 7]
-    from cardsentry.streaming.sinks import dropped_as_late
-
     assert dropped_as_late(query) == 1
 
 
@@ -224,3 +227,82 @@ def test_live_cascade_chains_three_stateful_stages(spark, scratch_dir):
     got = sorted((r.trigger_id, r.msg_id) for r in out.collect())
     assert got == [(4, 2), (4, 3), (4, 4), (5, 2), (5, 3), (5, 4), (5, 5)]
     assert {r.anomaly for r in out.collect()} == {"Limit breach detected"}
+
+
+def test_rows_at_the_edge_of_tolerated_disorder_stay(spark, scratch_dir):
+    glob = _message_batches(spark, os.path.join(scratch_dir, "feed"), [[0, 100], [40], [101], [101], [40], [41], [300]])
+    decoded = jobs.decoded_feed(sources.parquet_stream(spark, glob, sources.MESSAGE_SCHEMA, max_files_per_trigger=1))
+    kept = run(spark, jobs.watermarked(decoded.drop("t")), scratch_dir, "edge")
+    assert sorted(r.msg_id for r in kept.collect()) == [1, 2, 3, 4, 5, 7, 8]
+
+
+def test_breach_rule_reads_only_rows_over_the_limit():
+    rows = pd.DataFrame({
+        "msg_id": range(40_000), "t": [i // 2000 for i in range(40_000)], "value": 1.0, "user_id": 1,
+        "latitude": None, "longitude": None, "limit": 100.0, "timestamp": "",
+    })
+    rows.loc[[5, 39_000, 39_001, 39_002], "value"] = 200.0
+    started = time.perf_counter()
+    found, kept, last = RecentBreaches().breaches([], None, rows)
+    assert time.perf_counter() - started < 10
+    assert (found[0][0], len(kept), last) == (39_001, 40_000, 19)
+    later = rows[:1].assign(msg_id=50_000, t=500)
+    assert [row[0] for _, row in RecentBreaches().breaches(kept, last, later)[1]] == [50_000]
+
+
+def test_stateless_jobs_equal_their_batch_forms(spark, tables):
+    feed = batch.feed(spark, tables)
+    same = lambda a, b: a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
+    assert same(jobs.stream_tap(spark, tables), feed)
+    assert same(jobs.stream_over_limit(spark, tables), feed.where("value > limit"))
+    cards, homes = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("card_accounts", "user_homes"))
+    assert same(jobs.stream_enrich_transactions(spark, tables), enrich_transactions(feed, cards, homes, "msg_id"))
+    assert same(jobs.stream_read_alerts(spark, tables), batch.read_alerts(spark, tables))
+
+
+def test_alert_sink_has_the_travel_alerts_as_messages(spark, tables):
+    sent = {r.msg_id: json.loads(r.payload) for r in jobs.stream_alert_sink(spark, tables).collect()}
+    alerts = {r.msg_id: r.asDict() for r in jobs.stream_impossible_travel(spark, tables).collect()}
+    assert {k: {"msg_id": k} | v for k, v in sent.items()} == alerts
+    assert list(next(iter(sent.values())))[-2:] == ["anomaly", "timestamp"]
+
+
+def test_independent_live_rules_are_merged(spark, tables):
+    merged = jobs.stream_independent_anomalies(spark, tables).groupBy("anomaly").count().collect()
+    single = {
+        "High speed detected": jobs.stream_impossible_travel, "High frequency of transactions": jobs.stream_transaction_bursts,
+        "Limit breach detected": jobs.stream_limit_breaches,
+    }
+    assert {r.anomaly: r["count"] for r in merged} == {label: job(spark, tables).count() for label, job in single.items()}
+
+
+def test_record_clock_makes_old_payloads_no_later(spark, tables):
+    feed = spark.read.parquet(f"{tables}/txn_feed.parquet")
+    on_record = batch.feed(spark, tables).withColumn("minute", F.date_trunc("minute", "record_ts"))
+    busy = on_record.groupBy("user_id", "minute").count().where("count > 3").drop("count")
+    last = feed.agg(F.max("record_ts")).first()[0] - dt.timedelta(minutes=2)
+    want = {r.msg_id for r in on_record.join(busy, ["user_id", "minute"]).where(F.col("minute") < F.lit(last)).collect()}
+    got = {r.msg_id for r in jobs.stream_bursts_by_record_time(spark, tables).collect()}
+    assert want and want <= got
+
+
+def test_kafka_records_of_two_partitions_keep_apart(spark):
+    now = dt.datetime(2024, 1, 1)
+    records = spark.createDataFrame(
+        [(0, 5, now, bytearray(b"a")), (1, 5, now, bytearray(b"b")), (1, 6, now, bytearray(b"c"))],
+        "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY",
+    )
+    found = sources.from_kafka(records).orderBy("msg_id").collect()
+    assert [r.payload for r in found] == ["a", "b", "c"] and len({r.msg_id for r in found}) == 3
+    assert [tuple(r) for r in to_kafka(sources.from_kafka(records), "topic_offset").collect()] == [("5", "a"), ("5", "b"), ("6", "c")]
+
+
+def test_upserts_keep_the_last_row_of_each_key(spark, scratch_dir):
+    write = upsert_writer(scratch_dir, "k", "n", buckets=4)
+    table = lambda rows: spark.createDataFrame(rows, "k BIGINT, n BIGINT, v STRING")
+    write(table([(1, None, "seed"), (2, None, "seed"), (3, None, "seed")]), -1)
+    write(table([(1, 5, "a"), (1, 7, "b"), (4, 1, "c")]), 0)
+    for _ in range(2):  # a batch that is run again gives the same table
+        write(table([(1, 6, "late"), (2, 9, "d")]), 1)
+        found = {tuple(r) for r in read_upserted(spark, scratch_dir, "k BIGINT, n BIGINT, v STRING").collect()}
+        assert found == {(1, 7, "b"), (2, 9, "d"), (3, None, "seed"), (4, 1, "c")}
