@@ -25,14 +25,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.tokenizer_text import REMEMBERED, lowered, parts, split_words
+from cardsentry.llm.tokenizer_text import Memory, lowered, parts, split_words
+from cardsentry.llm.words import portions, strings
 
 END = "</w>"
 LONG = 64
+REMEMBERED = 1 << 18
 NEVER = 1 << 62
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -76,8 +79,7 @@ class Merges:
         for tokens, after in ((self.inner_tokens, b""), (self.last_tokens, b" ")):
             for data, number in tokens.items():
                 self.text_bytes[number] = data + after
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.words, self.pieces = Memory(REMEMBERED), Memory(REMEMBERED)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply merges in order of rank, each from left to right."""
@@ -149,15 +151,13 @@ class Merges:
 
     def piece_ids(self, piece: str) -> tuple[int, ...]:
         """Ids of one piece; pieces of usual length are remembered."""
-        if (known := self.pieces.get(piece)) is not None:
+        if (known := self.pieces.recent.get(piece) or self.pieces.find(piece)) is not None:
             return known
         data = piece.encode()
         if len(data) > LONG:
             return tuple(self.stream(data))
         found = tuple(self.same[i] for i in self.merge([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]))
-        if len(self.pieces) >= REMEMBERED // 2:
-            self.pieces.clear()
-        self.pieces[piece] = found
+        self.pieces.keep(piece, found)
         return found
 
     def word_ids(self, word: str) -> tuple[int, ...]:
@@ -172,17 +172,18 @@ class Merges:
 
     def encode(self, text: str) -> Iterator[list[int]]:
         """Ids of a text, part by part."""
-        words = self.words
         for part in parts(text):
             ids: list[int] = []
+            recent = self.words.recent
             for word in split_words(lowered(part)):
-                found = words.get(word)
+                found = recent.get(word)
                 if found is None:
-                    found = self.word_ids(word)
-                    if len(word) <= LONG:
-                        if len(words) >= REMEMBERED // 2:
-                            words.clear()
-                        words[word] = found
+                    found = self.words.find(word)
+                    if found is None:
+                        found = self.word_ids(word)
+                        if len(word) <= LONG:
+                            self.words.keep(word, found)
+                    recent = self.words.recent
                 ids += found
             yield ids
 
@@ -234,13 +235,20 @@ def round_trip_digests(text: Column, definition: str) -> Column:
     return digest(text)
 
 
-def token_ids(text: Column, definition: str) -> Column:
-    """The ids of each text as an array; a null text has none."""
+def with_token_ids(documents: DataFrame, definition: str) -> DataFrame:
+    """``documents`` with ``token_ids`` (array of int) instead of ``text``; a null text has no ids."""
+    kept = [name for name in documents.columns if name != "text"]
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = merges_of(definition)
-        for texts in batches:
-            yield pd.Series([np.concatenate([np.array(ids, np.int32) for ids in merges.encode(text or "")]) for text in texts])
-
-    return encode(text)
+        for batch in batches:
+            texts, others = batch["text"], batch.select(kept)
+            for start, end in portions(strings(texts)):
+                rows = texts[start:end].to_pylist()
+                ids = [np.concatenate([np.array(part, np.int32) for part in merges.encode(text or "")]) for text in rows]
+                bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                column = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*others.slice(start, end - start).columns, column], [*kept, "token_ids"])
+
+    schema = documents.select(*kept, F.array().cast("array<int>").alias("token_ids")).schema
+    return documents.mapInArrow(encode, schema)

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500) -> Language
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").count()
     sample = (
-        usable.join(counts, "lang")
+        usable.join(F.broadcast(counts), "lang")  # one row per language
         .where(hash_below(F.col("doc_id"), F.lit(float(per_language)) / F.col("count")))
         .select("doc_id", "text", "lang")
         .toPandas()
@@ -111,6 +112,8 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             best, score = model.predict(texts.tolist())
+            del texts
+            pa.default_memory_pool().release_unused()
             yield pd.DataFrame({"lang_pred": best, "score": score})
 
     return predict(text)

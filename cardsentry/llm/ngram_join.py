@@ -80,30 +80,34 @@ def signatures(documents: DataFrame, size: int, bands: Bands) -> DataFrame:
     """``doc_id``, ``text_id`` and ``bands`` (a key per band) of each text that has words."""
     factors = np.random.default_rng(5).integers(0, 1 << 63, (bands.count, bands.rows), np.uint64) * np.uint64(2) + np.uint64(1)
 
+    def sign_texts(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        found = words.cut(texts)
+        hashes = found.hashes()
+        filled = np.flatnonzero(np.diff(found.bounds))
+        if not len(filled):
+            return
+        grams, bounds = words.shingles(hashes, found.bounds, size)
+        keys = np.zeros((len(filled), bands.count), np.uint64)
+        for band in range(bands.count):
+            for factor in factors[band]:
+                least = np.minimum.reduceat(grams * factor, bounds[filled])
+                keys[:, band] = words.mix(keys[:, band] + least + np.uint64(band))
+        ends = np.arange(len(filled) + 1, dtype=np.int32) * bands.count
+        yield pa.RecordBatch.from_arrays(
+            [
+                doc_ids.take(pa.array(filled)),
+                binary(text_ids(hashes, found.bounds)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel())),
+            ],
+            ["doc_id", "text_id", "bands"],
+        )
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.utf8_lower(words.strings(batch["text"]))
-            for start, end in words.portions(texts):
-                found = words.cut(texts[start:end])
-                hashes = found.hashes()
-                filled = np.flatnonzero(np.diff(found.bounds))
-                if not len(filled):
-                    continue
-                grams, bounds = words.shingles(hashes, found.bounds, size)
-                keys = np.zeros((len(filled), bands.count), np.uint64)
-                for band in range(bands.count):
-                    for factor in factors[band]:
-                        least = np.minimum.reduceat(grams * factor, bounds[filled])
-                        keys[:, band] = words.mix(keys[:, band] + least + np.uint64(band))
-                ends = np.arange(len(filled) + 1, dtype=np.int32) * bands.count
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].take(pa.array(filled + start)),
-                        binary(text_ids(hashes, found.bounds)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel())),
-                    ],
-                    ["doc_id", "text_id", "bands"],
-                )
+            for first, texts in words.pieces(batch["text"]):
+                texts = pc.utf8_lower(texts)
+                for start, end in words.portions(texts):
+                    yield from sign_texts(batch["doc_id"].slice(first + start, end - start), texts[start:end])
 
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, text_id binary, bands array<long>")
 

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardsentry.llm.rans import FrequencyTable, decode_block, encode_block
-from cardsentry.llm.tokenizer_text import REMEMBERED, lowered, parts, split_words
+from cardsentry.llm.tokenizer_text import Memory, lowered, parts, split_words
 
 SEGMENT = 1 << 22
 BLOCK = 1 << 20
+REMEMBERED = 1 << 20
 ARCHIVE = "part int, segment int, n_ids long, doc_ids binary, no_id long, lengths binary, frequencies binary, blocks array<binary>"
 
 
@@ -37,7 +38,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known = Memory(REMEMBERED)
 
     def _encode(self, word: str) -> bytes:
         # A sign after letters is a piece of its own, if they are letters in lower case too.
@@ -46,13 +47,13 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
+        found = self.known.recent.get(word)
+        if found is None:
+            found = self.known.find(word)
         if found is None:
             found = self._encode(word)
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
             if len(word) <= 64:
-                self.known[word] = found
+                self.known.keep(word, found)
         return found
 
     def encode(self, text: str) -> bytes:

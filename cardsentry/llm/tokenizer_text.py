@@ -2,7 +2,7 @@
 
 The tokenizers here drop white space and never join characters across it, so a
 text's ids are those of its words one after the other. Most words are frequent,
-and each worker remembers the ids of up to ``REMEMBERED`` words.
+so each worker remembers the ids of the words it met last.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import re
 import unicodedata
 from collections.abc import Iterator
 
-REMEMBERED = 1 << 20
 PART = 1 << 18
 #: Python's split() also cuts at these, which are not Unicode white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -20,6 +19,27 @@ _WHITE = re.compile(r"[^\S\x1c-\x1f]+")
 _PART_END = re.compile(r"[^\S\x1c-\x1f]")
 
 
+class Memory:
+    """Values of the keys used last: at most ``most``, in two halves, of which the older one is dropped at once."""
+
+    def __init__(self, most: int):
+        self.half = most // 2
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def find(self, key):
+        """The value of a key that is not in ``recent``, or None; a found key becomes recent."""
+        found = self.older.get(key)
+        if found is not None:
+            self.keep(key, found)
+        return found
+
+    def keep(self, key, value) -> None:
+        if len(self.recent) >= self.half:
+            self.older, self.recent = self.recent, {}
+        self.recent[key] = value
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """The JSON text of a tokenizer; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

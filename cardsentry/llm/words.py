@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 512
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -73,6 +74,13 @@ def cut(column: pa.Array) -> Words:
     return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets))
 
 
+def pieces(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """A batch's texts in pieces of some hundred rows with the number of their first row; bounds what is copied at once."""
+    for start in range(0, len(column), ROWS_AT_ONCE):
+        yield start, strings(column.slice(start, ROWS_AT_ONCE))
+    pa.default_memory_pool().release_unused()
+
+
 def portions(column: pa.Array, most_bytes: int = BYTES_AT_ONCE) -> Iterator[tuple[int, int]]:
     """Row ranges that hold about ``most_bytes`` of text each; a longer text stands alone."""
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
