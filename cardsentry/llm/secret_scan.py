@@ -48,7 +48,17 @@ ASSIGN = Rule(
 ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]{12,}", 0, 16)
 HEX = Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32)
 BASE_RULES = (ASSIGN, ACCESS, HEX)
-PRIVATE_KEY = Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1)
+# A key goes to its END line. Without one, it has the header fields and the long
+# base64 runs that follow, and a shorter last run if it is padded or fills a line.
+# Line breaks may be written as \n. Possessive repeats keep the matcher's stack flat.
+PRIVATE_KEY = Rule(
+    "private_key", 2,
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{24,}+)++"
+    r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++=++|(?:\R|\\n)[ \t]*+[A-Za-z0-9+/]++(?=[ \t]*+(?:[\r\n]|\z)|\\[nr]))?+)?+)",
+    0, 1,
+)
 WEB_TOKEN = Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1)
 ALL_RULES = (*BASE_RULES, PRIVATE_KEY, WEB_TOKEN)
 
