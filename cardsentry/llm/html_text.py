@@ -42,11 +42,15 @@ STRUCTURE = frozenset("head body div section article main nav header footer asid
 #: Markup that does not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 FURNITURE_ELEMENTS = frozenset("head nav header footer aside form menu dialog".split())
-#: Words in the class, id or role of an element that mark it as page furniture.
+#: Elements that hold the article; neither their class nor a fixed text makes them furniture.
+HOLDERS = frozenset("page body main article".split())
+#: Names in the class, id or role of an element that mark it as page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header login "
     "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
+#: What may follow such a name, as in share-bar. What comes before may deny it, as in has-comments.
+FURNITURE_NAME = re.compile(rf"(?:{'|'.join(sorted(FURNITURE_WORDS))})(?:[-_](?:area|bar|box|container|links|list|menu|section|slot|widget|wrapper|[0-9x]+))*")
 ARTICLE, FURNITURE, OTHER = "article", "furniture", "other"
 
 
@@ -153,7 +157,7 @@ def align(wrapper: Part, page: Part) -> Part:
 def own_role(name: str) -> str | None:
     """The role that an element's name gives it; None if it has that of its parent."""
     tag, _, words = name.partition(" ")
-    if tag in FURNITURE_ELEMENTS or FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", words)):
+    if tag in FURNITURE_ELEMENTS or tag not in HOLDERS and any(map(FURNITURE_NAME.fullmatch, words.split())):
         return FURNITURE
     return ARTICLE if tag in ("article", "main") else None
 

@@ -52,3 +52,10 @@ def test_long_and_broken_pages():
     assert html_text.main_text(page("T", *["w"] * 50_000), wrapper) == "T" + " w" * 50_000
     assert html_text.main_text('<article>a < b <a href="x>c', wrapper) == 'a < b <a href="x>c'
     assert html_text.main_text("<article>" + "<div>" * 300 + "deep", wrapper) == "deep"
+
+
+def test_class_names_count_whole_and_never_for_the_article():
+    text = '<body class="right-sidebar"><article class="post comments"><div class="has-comments">a</div><div class="comments">no</div></article>'
+    assert html_text.main_text(text, html_text.read_wrapper(html_text.infer_wrapper([text]))) == "a"
+    text = '<body class="sidebar"><div>b</div><div id="share-bar">no</div>'
+    assert html_text.main_text(text, html_text.read_wrapper(html_text.infer_wrapper([text]))) == "b"
