@@ -5,9 +5,11 @@ regular expression over elements: a sequence of elements, each of which may be
 optional or repeated, with slots for text. It starts as the first sample page;
 every further page is aligned with it, and mismatches make elements optional or
 repeated and fixed texts slots. Roles are then given to the wrapper's elements
-once: the article, or page furniture such as menus and adverts. Every page is
-aligned with its host's wrapper, and the text in article elements is its result.
-Elements that the sample did not have get their role from their own names.
+once: the article, or page furniture such as menus and adverts. Furniture is what
+its name says so of, and what has the same text on all sample pages that have it:
+at least three and half of them, as fewer may be versions of one article. Every
+page is aligned with its host's wrapper, and the text in article elements is its
+result. Elements that the sample did not have get their role from their own names.
 
 Defined results: null html gives an empty text; pages without a host share one
 wrapper; unclosed elements end with their parent; repeated rows are kept.
@@ -16,6 +18,7 @@ wrapper; unclosed elements end with their parent; repeated rows are kept.
 from __future__ import annotations
 
 import functools
+import hashlib
 import html
 import json
 import re
@@ -60,6 +63,7 @@ class Element:
 
     name: str
     items: list[str | None | Element] = field(default_factory=list)
+    digest: str = ""  # of all text inside; empty if there is none
 
     def children(self) -> list[Element]:
         return [item for item in self.items if isinstance(item, Element)]
@@ -68,7 +72,7 @@ class Element:
 def parse(page: str) -> Element:
     """The structure elements of a page. The name of an element has its class, id and role."""
     root = Element("page")
-    open_elements, at = [root], 0
+    open_elements, elements, at = [root], [root], 0
     for tag in TAG.finditer(page):
         if tag.start() > at:
             open_elements[-1].items.append(page[at : tag.start()])
@@ -90,7 +94,12 @@ def parse(page: str) -> Element:
         element = Element(f"{name} {words.lower()}".strip())
         open_elements[-1].items.append(element)
         open_elements.append(element)
+        elements.append(element)
     open_elements[-1].items.append(page[at:])
+    for element in reversed(elements):  # inner ones first
+        texts = [item.digest if isinstance(item, Element) else " ".join(item.split()) for item in element.items if item]
+        if any(texts):
+            element.digest = hashlib.blake2b("\0".join(filter(None, texts)).encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
     return root
 
 
@@ -104,6 +113,8 @@ class Part:
     text: str | None
     parts: list[Part]
     role: str = OTHER
+    same: list[str] | None = None  # digests of the element, or of all its repeats, if every page has the same
+    pages: int = 1
 
 
 def as_wrapper(element: Element) -> Part:
@@ -111,12 +122,13 @@ def as_wrapper(element: Element) -> Part:
     parts: list[Part] = []
     for child in map(as_wrapper, element.children()):
         if parts and parts[-1].name == child.name:
+            run = parts[-1].same + child.same
             parts[-1] = align(parts[-1], child)
-            parts[-1].repeated = True
+            parts[-1].repeated, parts[-1].same, parts[-1].pages = True, run, 1
         else:
             parts.append(child)
     text = " ".join(" ".join(item for item in element.items if isinstance(item, str)).split())
-    return Part(element.name, False, False, text, parts)
+    return Part(element.name, False, False, text, parts, same=[element.digest])
 
 
 def matches(left: list[str], right: list[str]) -> list[tuple[int, int]]:
@@ -151,7 +163,11 @@ def align(wrapper: Part, page: Part) -> Part:
             parts.append(align(wrapper.parts[a], page.parts[b]))
         i, j = a + 1, b + 1
     text = wrapper.text if wrapper.text == page.text else None
-    return Part(wrapper.name, wrapper.optional or page.optional, wrapper.repeated or page.repeated, text, parts)
+    same = wrapper.same if wrapper.same == page.same else None
+    return Part(
+        wrapper.name, wrapper.optional or page.optional, wrapper.repeated or page.repeated, text, parts,
+        same=same, pages=wrapper.pages + page.pages,
+    )
 
 
 def own_role(name: str) -> str | None:
@@ -168,20 +184,32 @@ def give_roles(part: Part, role: str = OTHER) -> bool:
     return any([give_roles(inner, part.role) for inner in part.parts]) or part.role == ARTICLE
 
 
+def keep_fixed(part: Part, least: int, judged: bool = True) -> None:
+    """Leave ``same`` only where it makes furniture: at least ``least`` pages have it alike, but not the article as a whole."""
+    fixed = judged and part.pages >= least and part.same is not None and any(part.same)
+    holder = part.name.split(" ")[0] in HOLDERS
+    if not fixed or holder:
+        part.same = None
+    for inner in part.parts:
+        keep_fixed(inner, least, judged and not (fixed and holder))
+
+
 def infer_wrapper(pages: list[str]) -> str:
     """The wrapper of some pages of one host, as JSON."""
-    wrapper = functools.reduce(align, [as_wrapper(parse(page)) for page in pages])
+    different = list(dict.fromkeys(pages))
+    wrapper = functools.reduce(align, [as_wrapper(parse(page)) for page in different])
+    keep_fixed(wrapper, max(3, -(-len(different) // 2)))
     wrapper.optional = not give_roles(wrapper)  # of the page as a whole: it may have no article
-    return json.dumps(wrapper, default=lambda part: [part.name, part.optional, part.repeated, part.text, part.parts, part.role])
+    return json.dumps(wrapper, default=lambda part: [part.name, part.optional, part.repeated, part.text, part.parts, part.role, part.same])
 
 
 @functools.lru_cache(4096)
 def read_wrapper(text: str) -> Part:
-    build = lambda name, optional, repeated, fixed, parts, role: Part(name, optional, repeated, fixed, [build(*p) for p in parts], role)
+    build = lambda name, optional, repeated, fixed, parts, role, same: Part(name, optional, repeated, fixed, [build(*p) for p in parts], role, same)
     return build(*json.loads(text))
 
 
-def blocks(element: Element, part: Part | None, role: str, wanted: str) -> Iterator[str | None]:
+def blocks(element: Element, part: Part | None, role: str, wanted: str, fixed: bool) -> Iterator[str | None]:
     """Texts of the elements with the wanted role, None between blocks."""
     place = 0
     for item in element.items:
@@ -196,17 +224,26 @@ def blocks(element: Element, part: Part | None, role: str, wanted: str) -> Itera
             if found is not None:
                 inner, place = part.parts[found], found if part.parts[found].repeated else found + 1
         inner_role = inner.role if inner else role if role == FURNITURE else own_role(item.name) or role
+        if fixed and inner and inner.same and item.digest in inner.same:
+            inner, inner_role = None, FURNITURE
         yield None
-        yield from blocks(item, inner, inner_role, wanted)
+        yield from blocks(item, inner, inner_role, wanted, fixed)
         yield None
 
 
 def main_text(page: str, wrapper: Part) -> str:
-    """The article's blocks, joined by spaces; without an article, all text that is not furniture."""
+    """The article's blocks, joined by spaces; without an article, all text that is not furniture.
+
+    A page that has nothing but its host's fixed texts keeps them.
+    """
     root = parse(page)
+    return text_of(root, wrapper, True) or text_of(root, wrapper, False)
+
+
+def text_of(root: Element, wrapper: Part, fixed: bool) -> str:
     for wanted in (ARTICLE, OTHER):
         text, found = [], False
-        for item in blocks(root, wrapper, wrapper.role, wanted):
+        for item in blocks(root, wrapper, wrapper.role, wanted, fixed):
             found |= item is not None
             text.append(" " if item is None else html.unescape(item))
         if found:

@@ -59,3 +59,14 @@ def test_class_names_count_whole_and_never_for_the_article():
     assert html_text.main_text(text, html_text.read_wrapper(html_text.infer_wrapper([text]))) == "a"
     text = '<body class="sidebar"><div>b</div><div id="share-bar">no</div>'
     assert html_text.main_text(text, html_text.read_wrapper(html_text.infer_wrapper([text]))) == "b"
+
+
+def test_text_that_all_pages_of_a_host_share_is_furniture():
+    top = '<div class="masthead">Daily<ul><li>Home</li><li>About</li></ul></div>'
+    pages = [f'<body>{top}<div class="story">{text}<table><td>Price</td><td>{text}</td></table></div></body>' for text in "abcd"]
+    wrapper = html_text.read_wrapper(html_text.infer_wrapper(pages))
+    assert [html_text.main_text(page, wrapper) for page in pages] == [f"{text} Price {text}" for text in "abcd"]
+    assert html_text.main_text(pages[0].replace("Daily", "News"), wrapper) == "News a Price a"
+    assert html_text.main_text(f"<body>{top}</body>", wrapper) == "Daily Home About"
+    versions = html_text.read_wrapper(html_text.infer_wrapper(pages[:1] * 5))
+    assert html_text.main_text(pages[0], versions) == "Daily Home About a Price a"
