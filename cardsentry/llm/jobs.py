@@ -5,6 +5,8 @@ Each takes a session and the folder of the tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cardsentry.llm import (
     ngram_join,
     repeats,
     secret_scan,
+    token_alignment,
     token_archive,
     vector_links,
 )
@@ -103,3 +106,13 @@ def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that remain without the passages of 35 words or more that occur again."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = read_table(spark, tables_dir, "documents")
+    definition = tokenizer_definition(os.path.join(folder, "byte_bpe_50k.json"))
+    return token_alignment.aligned_documents(documents, definition, model)
