@@ -22,6 +22,7 @@ from cardsentry.llm import (
     token_alignment,
     token_archive,
     vector_links,
+    whitening,
 )
 from cardsentry.llm.tokenizer_text import tokenizer_definition
 from cardsentry.session import cut_lineage, work_folder
@@ -116,3 +117,10 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str | N
     documents = read_table(spark, tables_dir, "documents")
     definition = tokenizer_definition(os.path.join(folder, "byte_bpe_50k.json"))
     return token_alignment.aligned_documents(documents, definition, model)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted on each different one in steps of 1/64."""
+    steps = whitening.on_steps(F.col("embedding"), steps=64, shift=1_000_000)
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return whitening.whiten(embeddings.select(F.col("vec_id").alias("id"), steps.alias("x"))).withColumnRenamed("id", "vec_id")
