@@ -17,6 +17,7 @@ from cardsentry.llm import (
     mixing,
     nearest,
     ngram_join,
+    phrase_index,
     repeats,
     secret_scan,
     token_alignment,
@@ -124,3 +125,17 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = whitening.on_steps(F.col("embedding"), steps=64, shift=1_000_000)
     embeddings = read_table(spark, tables_dir, "embeddings")
     return whitening.whiten(embeddings.select(F.col("vec_id").alias("id"), steps.alias("x"))).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten consecutive words of a benchmark item, and the items concerned."""
+    found = phrase_index.find_phrases(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
