@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -34,67 +36,124 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pairs that hold over a share of 1 in this many of all pairs are frequent; there can't be more of them than this.
 FREQUENT = 100_000
 SHIFT = 20
+REMEMBERED = 1 << 18
+#: The second tokenizer's sign for a space, which it does not restore where a text holds it.
+MARK = "▁"
+#: A word begins with a space that follows a character other than white space; the last one has all white space after it.
+WORDS = regex.compile(r"\s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?+|\s++")
 LISTS = ("same", "same_links", "other", "other_links")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, " + ", ".join(f"{name} array<long>" for name in LISTS)
 
 
 @dataclass
+class Stretches:
+    """Aligned stretches of text: ids, groups and links of each, in flat arrays."""
+
+    counts: np.ndarray
+    printed: list[str]
+    bounds: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
+
+
+def joined(parts: list[Stretches]) -> Stretches:
+    """One after the other."""
+    shifts = np.cumsum([0, *(len(part.pairs) for part in parts)])
+    bounds = [part.bounds[1:] + shift for part, shift in zip(parts, shifts)]
+    flat = (np.concatenate([getattr(part, name) for part in parts]) for name in ("pairs", "links"))
+    printed = [text for part in parts for text in part.printed]
+    return Stretches(np.concatenate([part.counts for part in parts]), printed, np.concatenate([[0], *bounds]), *flat)
+
+
+NO_STRETCHES = Stretches(np.zeros((0, 4), np.int64), [], np.zeros(1, np.int64), *np.zeros((2, 0), np.int64))
+
+
 class Aligner:
-    """Two tokenizers, the length of their tokens in bytes, and the id map between equal tokens."""
-
-    first: tiktoken.Encoding
-    second: sentencepiece.SentencePieceProcessor
-    first_bytes: list[bytes]
-    second_bytes: list[bytes]
-
-    def __post_init__(self):
-        self.first_lengths = np.array([*map(len, self.first_bytes)])
-        self.second_lengths = np.array([*map(len, self.second_bytes)])
-        ids = {data: number for number, data in reversed([*enumerate(self.second_bytes)]) if not self.second.is_byte(number)}
-        self.same = np.array([ids.get(data, -1) for data in self.first_bytes])
-        ends = [*(f"{i}{end}" for end in ",|" for i in range(len(self.first_bytes)))]
-        self.printed = [*ends, *(f"{i}{end}" for end in ",;" for i in range(len(self.second_bytes)))]
-
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both tokenizers, none if one of them does not restore the text."""
-        first, second = self.first.encode_ordinary(" " + text), self.second.encode(text)
-        data = b" " + text.encode()
-        if not text or b"".join(map(self.first_bytes.__getitem__, first)) != data or b"".join(map(self.second_bytes.__getitem__, second)) != data:
-            first, second = [], []
-        return np.array(first, np.int64), np.array(second, np.int64)
-
-    def align(self, text: str) -> tuple:
-        """The values of ``ALIGNED`` for one text."""
-        a, b = self.tokens(text)
-        if not len(a):
-            return 0, 0, 0, 0, "", *[np.zeros(0, np.int64)] * 4
+    """Two tokenizers, the bytes of their tokens, and the id map between equal tokens.
+
+    Neither joins characters across the start of a space that follows a word, so
+    texts are cut there. Words that a worker has met are remembered.
+    """
+
+    def __init__(self, first: tiktoken.Encoding, second: sentencepiece.SentencePieceProcessor, first_bytes: list[bytes], second_bytes: list[bytes]):
+        if any(b" " in data.lstrip(b" ") for data in second_bytes):
+            raise ValueError("tokens of the second tokenizer must not go on after a space")
+        self.first, self.second, self.first_bytes, self.second_bytes = first, second, first_bytes, second_bytes
+        self.first_lengths = np.array([*map(len, first_bytes)])
+        self.second_lengths = np.array([*map(len, second_bytes)])
+        ids = {data: number for number, data in reversed([*enumerate(second_bytes)]) if not second.is_byte(number)}
+        self.same = np.array([ids.get(data, -1) for data in first_bytes])
+        ends = [*(f"{i}{end}" for end in ",|" for i in range(len(first_bytes)))]
+        self.printed = [*ends, *(f"{i}{end}" for end in ",;" for i in range(len(second_bytes)))]
+        self.numbers: dict[str, int] = {}
+        self.known = NO_STRETCHES
+
+    def restored(self, text: str) -> bool:
+        """Whether the second tokenizer restores a text with a space before it; the first one always does."""
+        return b"".join(map(self.second_bytes.__getitem__, self.second.encode(text))) == b" " + text.encode()
+
+    def align(self, words: list[str]) -> Stretches:
+        """Align words, each with the space before it."""
+        text = "".join(words)
+        a, b = np.array(self.first.encode_ordinary(text), np.int64), np.array(self.second.encode(text[1:]), np.int64)
         a_ends, b_ends = np.cumsum(self.first_lengths[a]), np.cumsum(self.second_lengths[b])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         a_sizes, b_sizes = np.bincount(a_group), np.bincount(b_group)
+        word = np.searchsorted(np.cumsum([len(word.encode()) for word in words]), cuts)
+        counts = np.array([np.bincount(word, sizes, len(words)) for sizes in (a_sizes, b_sizes, np.ones(len(cuts)), a_sizes * b_sizes)])
+
         plain = (a_sizes == 1) & (b_sizes == 1)
         regular = a[plain[a_group]] << SHIFT | b[plain[b_group]]
-        pairs, links = grouped_pairs(a, b, a_group, b_group, ~plain)
-        pairs, place = np.unique(np.concatenate([regular, pairs]), return_inverse=True)
-        links = np.bincount(place, np.concatenate([np.ones(len(regular)), links])).astype(np.int64)
-        same = self.same[pairs >> SHIFT] == pairs & ((1 << SHIFT) - 1)
-        counts = len(a), len(b), len(cuts), int(a_sizes @ b_sizes)
-        return *counts, self.digest(a, b, a_group, b_group), pairs[same] >> SHIFT, links[same], pairs[~same], links[~same]
-
-    def digest(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray) -> str:
-        """Hash of all groups as text: ids of the first side, a bar, ids of the second side, a semicolon between groups."""
+        group, pairs, links = grouped_pairs(a, b, a_group, b_group, ~plain)
+        owner = np.concatenate([word[plain], word[group]])
+        order = np.argsort(owner, kind="stable")
+        pairs, links = np.concatenate([regular, pairs])[order], np.concatenate([np.ones(len(regular), np.int64), links])[order]
+        bounds = np.searchsorted(owner[order], np.arange(len(words) + 1))
+        return Stretches(counts.T.astype(np.int64), self.print_groups(a, b, a_group, b_group, word), bounds, pairs, links)
+
+    def print_groups(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, word: np.ndarray) -> list[str]:
+        """All groups of each word: ids of the first side, a bar, ids of the second side, a semicolon."""
         codes = np.empty(len(a) + len(b), np.int64)
         a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
         codes[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + a_last * len(self.first_bytes)
-        codes[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = (
-            b + 2 * len(self.first_bytes) + b_last * len(self.second_bytes)
-        )
-        text = "".join(map(self.printed.__getitem__, codes.tolist()))
-        return hashlib.sha256(text[:-1].encode()).hexdigest()
-
-
-def grouped_pairs(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of different ids within the chosen groups, and how many links it stands for."""
+        b_places = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+        codes[b_places] = b + 2 * len(self.first_bytes) + b_last * len(self.second_bytes)
+        parts = [*map(self.printed.__getitem__, codes.tolist())]
+        ends = (b_places[b_last][np.diff(word, append=-1) != 0] + 1).tolist()
+        return ["".join(parts[start:end]) for start, end in zip([0, *ends], ends)]
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Align and remember the words that are not known yet."""
+        if len(self.numbers) > REMEMBERED or len(self.known.pairs) > 8 * REMEMBERED:
+            self.numbers, self.known = {}, NO_STRETCHES
+        new = {word for words in texts for word in words}.difference(self.numbers)
+        last = {word for word in new if word[-1].isspace()}  # would join the space of a word after it
+        groups = [words for words in ([*(new - last)], *([word] for word in last)) if words]
+        self.known = joined([self.known, *map(self.align, groups)])
+        self.numbers |= {word: number for number, word in enumerate(itertools.chain(*groups), len(self.numbers))}
+
+    def rows(self, texts: list[str | None]) -> Iterator[tuple]:
+        """The values of ``ALIGNED`` for each text."""
+        cut = [WORDS.findall(" " + text) if text and (MARK not in text or self.restored(text)) else [] for text in texts]
+        self.learn(cut)
+        for words in cut:
+            if not words:
+                yield 0, 0, 0, 0, "", *[np.zeros(0, np.int64)] * 4
+                continue
+            numbers = [*map(self.numbers.__getitem__, words)]
+            digest = hashlib.sha256("".join(map(self.known.printed.__getitem__, numbers))[:-1].encode()).hexdigest()
+            used, times = np.unique(numbers, return_counts=True)
+            starts, sizes = self.known.bounds[used], np.diff(self.known.bounds)[used]
+            place = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            pairs, which = np.unique(self.known.pairs[place], return_inverse=True)
+            links = np.bincount(which, self.known.links[place] * np.repeat(times, sizes)).astype(np.int64)
+            same = self.same[pairs >> SHIFT] == pairs & ((1 << SHIFT) - 1)
+            yield *(times @ self.known.counts[used]).tolist(), digest, pairs[same] >> SHIFT, links[same], pairs[~same], links[~same]
+
+
+def grouped_pairs(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every pair of different ids within the chosen groups: the group, the pair, and how many links it stands for."""
     sides = []
     for ids, group in ((a, a_group), (b, b_group)):
         inside = chosen[group]
@@ -105,7 +164,7 @@ def grouped_pairs(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np
     counts = np.searchsorted(right, left, "right") - starts
     row = np.repeat(np.arange(len(left)), counts)
     partner = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[row]
-    return a_ids[row] << SHIFT | b_ids[partner], a_times[row] * b_times[partner]
+    return left[row], a_ids[row] << SHIFT | b_ids[partner], a_times[row] * b_times[partner]
 
 
 @functools.lru_cache(1)
@@ -120,7 +179,7 @@ def aligner_of(definition: str, model: bytes) -> Aligner:
         first_bytes[number] = data
     second = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = [(i, second.id_to_piece(i)) for i in range(second.get_piece_size())]
-    second_bytes = [bytes([int(name[3:5], 16)]) if second.is_byte(i) else name.replace("▁", " ").encode() for i, name in pieces]
+    second_bytes = [bytes([int(name[3:5], 16)]) if second.is_byte(i) else name.replace(MARK, " ").encode() for i, name in pieces]
     return Aligner(tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), second, first_bytes, second_bytes)
 
 
@@ -139,7 +198,7 @@ def align_texts(documents: DataFrame, definition: str, model: bytes) -> DataFram
         for batch in batches:
             texts, others = batch["text"], batch.select(kept)
             for start, end in portions(strings(texts)):
-                found = [*zip(*(aligner.align(text or "") for text in texts[start:end].to_pylist()))]
+                found = [*zip(*aligner.rows(texts[start:end].to_pylist()))]
                 lists = [
                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows), pa.int64()))
                     for rows in found[-len(LISTS) :]

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -66,6 +67,8 @@ def test_alignment_equals_plain_version(spark, monkeypatch, frequent):
     monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
     mixed = ["naïve café", "日本語テキスト 🎉🎉", "a▁b", "<|endoftext|> <s>", "x  y\t\n", "\x00\x7f", "İstanbul’da"]
     rows = odd_rows() + [(100 + i, text) for i, text in enumerate(mixed)]
+    pick = random.Random(3)
+    rows += [(300 + i, "".join(pick.choices(["a", "to", " ", "\n", "\t", "\u00a0", "\x1c", "'s", "7"], k=12))) for i in range(300)]
     rows += [(200 + i, prose(i % 7, 80, ("en", "de", "fr")[i % 3])) for i in range(40)]
     table = documents(spark, rows).withColumn("pair", F.lit(1)).withColumn("n", F.lit("clash")).withColumn("row", F.lit(0))
     found = token_alignment.aligned_documents(table, DEFINITION, MODEL)
