@@ -12,6 +12,7 @@ Defined results: a null text is empty and has only the end id; rows with a null
 from __future__ import annotations
 
 import functools
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -22,12 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardsentry.llm.bpe import byte_letters
 from cardsentry.llm.rans import FrequencyTable, decode_block, encode_block
 from cardsentry.llm.tokenizer_text import Memory, lowered, parts, split_words
 
 SEGMENT = 1 << 22
 BLOCK = 1 << 20
 REMEMBERED = 1 << 20
+LETTERS = byte_letters()
+#: Below this, letters are composed and their lower case does not depend on others.
+FIRST_COMBINING = "\u0300"
 ARCHIVE = "part int, segment int, n_ids long, doc_ids binary, no_id long, lengths binary, frequencies binary, blocks array<binary>"
 
 
@@ -38,13 +43,20 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
         self.known = Memory(REMEMBERED)
 
     def _encode(self, word: str) -> bytes:
         # A sign after letters is a piece of its own, if they are letters in lower case too.
         if word[-1] in ".,!?;:" and word[:-1].lower().isalpha():
             return self._word(word[:-1]) + self._word(word[-1])
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        lower = word.lower()
+        if lower.isalpha() and max(lower) < FIRST_COMBINING:
+            # One piece that needs no normalising: only the merges are left to do.
+            ids = [token.id for token in self.merge(lower if lower.isascii() else "".join(map(LETTERS.__getitem__, lower.encode())))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         found = self.known.recent.get(word)
