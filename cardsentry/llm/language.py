@@ -9,7 +9,8 @@ product of presence vectors, the landmarks fold into one weight per n-gram and
 language, and a batch of texts is scored by one matrix product.
 
 Whole texts are read. Defined results: a text that is null or has no letter is
-``und`` with score 0; so is every text if there was nothing to learn from.
+``und`` with score 0; so is every text if there was nothing to learn from. Equal
+texts have equal results, and of languages with equal outputs the first by name wins.
 """
 
 from __future__ import annotations
@@ -20,11 +21,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.rows import hash_below
-
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 SLOTS = 1 << 16
@@ -88,19 +87,23 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language, chosen by a hash of ``doc_id``.
+    """Fit on about ``per_language`` random texts of each language, at most twice as many.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without text or
-    language are left out. The sample is all that reaches the driver.
+    language are left out. The sample is all that reaches the driver. Rows are
+    drawn one by one, so repeated rows and ids do not matter; the same files give
+    the same sample.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count()
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    drawn = usable.withColumn("draw", F.rand(7)).join(F.broadcast(counts), "lang")  # one row per language
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = (
-        usable.join(F.broadcast(counts), "lang")  # one row per language
-        .where(hash_below(F.col("doc_id"), F.lit(float(per_language)) / F.col("count")))
+        drawn.where(F.col("draw") * F.col("texts") < per_language)
+        .withColumn("place", place).where(F.col("place") <= 2 * per_language)
         .select("doc_id", "text", "lang")
         .toPandas()
-        .sort_values(["doc_id", "text"], kind="stable")
+        .sort_values(["doc_id", "text", "lang"], kind="stable")
     )
     return LanguageModel.fit(sample["text"].tolist(), sample["lang"].tolist())
 

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_below(key: Column, share: Column) -> Column:
-    """True for about ``share`` of all keys, always the same ones."""
-    return F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 32)) < share * float(1 << 32)
-
-
 def with_row(table: DataFrame, *columns: str | Column) -> DataFrame:
     """The whole row as one column ``row``, and ``columns``: no name of the table can clash with others then."""
     return table.select(F.struct("*").alias("row"), *columns)

@@ -116,3 +116,15 @@ def test_texts_without_letters_have_no_language(spark):
     assert model.predict([None, "", "12 %", "\U0001f600", "wher"])[0] == ["und"] * 4 + ["en"]
     nothing = language.fit_language_model(documents(spark, odd_rows()))
     assert nothing.predict(["the"]) == (["und"], np.zeros(1))
+
+
+def test_language_sample_is_bounded_whatever_the_ids_and_columns(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda texts, labels: fitted.append((texts, labels)))
+    rows = [(None, prose("same", 20), "en") for _ in range(900)] + [(1, prose(i, 20, "de"), "de") for i in range(900)]
+    table = documents(spark, rows).withColumn("count", F.lit(1)).withColumn("texts", F.lit("x")).withColumn("lang_pred", F.lit(0))
+    language.fit_language_model(table, per_language=50)
+    language.fit_language_model(documents(spark, []))
+    counts = Counter(fitted[0][1])
+    assert counts.keys() == {"en", "de"} and all(20 < n <= 100 for n in counts.values())
+    assert fitted[1] == ([], [])
