@@ -34,20 +34,23 @@ from cardsentry.schema import DEFAULT_SETTINGS, LABEL_BREACH, RuleSettings
 SEG = "_seg"
 OFFSET = "_offset"
 LIM = "_lim"
+AS_OF = "_as_of"
 
 
 def _segment(t: Column, width: int) -> Column:
     return F.floor(t / F.lit(width)).cast("long")
 
 
-def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool) -> DataFrame:
+def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool, arrival: str | None = None) -> DataFrame:
     """Rows of every (card, segment, limit) with ``n_over``: trailing rows over ``_lim``.
 
     Each segment holds its own rows, those of the lookback before it and, with
     ``ahead``, those of the lookback after it. ``_offset`` is a row's distance in
     seconds from the segment's start, so a segment's own rows have
     ``0 <= _offset < breach_segment_seconds``. Limits are those of rows that can
-    be triggers there, which earlier rows cannot.
+    be triggers there, which earlier rows cannot. With ``arrival``, the counts
+    are repeated for each different value of that column in a segment, over the
+    rows that had arrived by then (``_as_of``).
     """
     width, back = settings.breach_segment_seconds, settings.lookback_seconds
     if width < back:
@@ -59,11 +62,17 @@ def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool)
         segments.append(F.when(inside < back - 1, own - 1))
     placed = rows.withColumn(SEG, F.explode(F.array_compact(F.array(*segments))))
     placed = placed.repartition("card_id", SEG).distinct().withColumn(OFFSET, F.col("t") - F.col(SEG) * width)
-    limits = F.collect_set(F.when(F.col(OFFSET) >= 0, F.col("limit"))).over(Window.partitionBy("card_id", SEG))
+    keys = ["card_id", SEG]
+    if arrival:
+        arrivals = F.collect_set(arrival).over(Window.partitionBy(*keys))
+        placed = placed.withColumn("_arrivals", arrivals).withColumn(AS_OF, F.explode("_arrivals")).drop("_arrivals")
+        placed = placed.where(F.col(arrival) <= F.col(AS_OF))
+        keys.append(AS_OF)
+    limits = F.collect_set(F.when(F.col(OFFSET) >= 0, F.col("limit"))).over(Window.partitionBy(*keys))
     replicated = placed.withColumn("_lims", limits).withColumn(LIM, F.explode("_lims")).drop("_lims")
 
     over = (F.col("value") > F.col(LIM)).cast("long")
-    part = Window.partitionBy("card_id", SEG, LIM)
+    part = Window.partitionBy(*keys, LIM)
     upto_row = part.orderBy("t", id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     too_old = part.orderBy("t").rangeBetween(Window.unboundedPreceding, -back)
     return replicated.withColumn("n_over", F.sum(over).over(upto_row) - F.coalesce(F.sum(over).over(too_old), F.lit(0)))
@@ -157,23 +166,62 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
     ``last(..., ignorenulls)`` in reverse time order, so no pair of rows is ever
     formed.
     """
-    counted = _counted(clean, settings, id_col, ahead=True)
-    is_trigger = (
-        (F.col(OFFSET) >= 0) & (F.col("limit") == F.col(LIM)) & (F.col("n_over") >= F.lit(settings.breach_min_count))
-    )
+    flagged = _members(_counted(clean, settings, id_col, ahead=True), settings, id_col, [SEG])
+    # A row flagged under two limits of its segment appears once per limit, in one partition.
+    return flagged.select(*clean.columns, SEG).distinct().drop(SEG)
+
+
+def _is_trigger(settings: RuleSettings) -> Column:
+    return (F.col(OFFSET) >= 0) & (F.col("limit") == F.col(LIM)) & (F.col("n_over") >= F.lit(settings.breach_min_count))
+
+
+def _may_be_member(settings: RuleSettings) -> Column:
+    return F.col(OFFSET).between(0, settings.breach_segment_seconds - 1) & (F.col("value") > F.col(LIM))
+
+
+def _members(counted: DataFrame, settings: RuleSettings, id_col: str, keys: list[str]) -> DataFrame:
+    """The segments' own rows that are members of a trigger, once for each limit."""
     reverse = (
-        Window.partitionBy("card_id", SEG, LIM)
+        Window.partitionBy("card_id", *keys, LIM)
         .orderBy(F.col("t").desc(), F.col(id_col).desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    next_trigger = F.last(F.when(is_trigger, F.col("t")), ignorenulls=True).over(reverse)
-    flagged = counted.withColumn("_next_t", next_trigger).where(
-        F.col(OFFSET).between(0, settings.breach_segment_seconds - 1)
-        & (F.col("value") > F.col(LIM))
-        & (F.col("_next_t") - F.col("t") < settings.lookback_seconds)
+    next_trigger = F.last(F.when(_is_trigger(settings), F.col("t")), ignorenulls=True).over(reverse)
+    return counted.withColumn("_next_t", next_trigger).where(
+        _may_be_member(settings) & (F.col("_next_t") - F.col("t") < settings.lookback_seconds)
     )
-    # A row flagged under two limits of its segment appears once per limit, in one partition.
-    return flagged.select(*clean.columns, SEG).distinct().drop(SEG)
+
+
+def first_breach_days(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, arrival: str = "day", id_col: str = "txn_id") -> DataFrame:
+    """``id_col``, card_id, user_id and ``arrival``: from when on a row is a member of a trigger, seen by what had arrived.
+
+    A row stays a member, since later arrivals only add members and triggers.
+    """
+    rows = clean.select(id_col, "card_id", "user_id", "t", "value", "limit", arrival)
+    flagged = _members(_counted(rows, settings, id_col, ahead=True, arrival=arrival), settings, id_col, [SEG, AS_OF])
+    return flagged.groupBy("card_id", SEG, id_col, "user_id").agg(F.min(AS_OF).alias(arrival)).drop(SEG)
+
+
+def strongest_triggers(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, id_col: str = "txn_id") -> DataFrame:
+    """Members of triggers with ``n_members``, the members of the strongest trigger that holds the row.
+
+    Triggers of the row's own second count from the row on. Those of later seconds
+    come from a sliding maximum over one value for each second, so a busy card
+    costs no more than its seconds.
+    """
+    rows = clean.select(id_col, "card_id", "user_id", "t", "value", "limit")
+    counted = _counted(rows, settings, id_col, ahead=True)
+    size = F.when(_is_trigger(settings), F.col("n_over"))
+    same_second = (
+        Window.partitionBy("card_id", SEG, LIM, "t").orderBy(F.col(id_col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    member = F.struct(F.col(id_col), "user_id", F.max(size).over(same_second).alias("own"))
+    seconds = counted.select("card_id", SEG, LIM, "t", size.alias("size"), F.when(_may_be_member(settings), member).alias("member"))
+    seconds = seconds.groupBy("card_id", SEG, LIM, "t").agg(F.max("size").alias("size"), F.collect_list("member").alias("members"))
+    ahead = Window.partitionBy("card_id", SEG, LIM).orderBy("t").rangeBetween(1, settings.lookback_seconds - 1)
+    found = seconds.withColumn("later", F.max("size").over(ahead)).select("card_id", SEG, "later", F.inline("members"))
+    strongest = found.groupBy("card_id", SEG, id_col, "user_id").agg(F.max(F.greatest("own", "later")).alias("n_members"))
+    return strongest.where(F.col("n_members").isNotNull()).drop(SEG)
 
 
 def limit_breaches_once(

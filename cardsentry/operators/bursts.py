@@ -63,6 +63,19 @@ def burst_rows(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, time
     return keyed.withColumn("_n", n).where(F.col("_n") >= settings.burst_min_count).drop("_w", "_n")
 
 
+def first_burst_days(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, arrival: str = "day", id_col: str = "txn_id") -> DataFrame:
+    """``id_col``, card_id, user_id and ``arrival``: from when on a row lies in a burst, seen by what had arrived.
+
+    That is the arrival of the row or of the one that completed the burst, whichever is later.
+    """
+    keyed = _by_minute(clean.select(id_col, "card_id", "user_id", "t", arrival), settings.burst_window_seconds, "t")
+    minute = Window.partitionBy("user_id", "_w")
+    ranked = keyed.withColumn("_n", F.row_number().over(minute.orderBy(arrival, id_col)))
+    completed = F.max(F.when(F.col("_n") == settings.burst_min_count, F.col(arrival))).over(minute)
+    found = ranked.withColumn("_completed", completed).where(F.col("_completed").isNotNull())
+    return found.select(id_col, "card_id", "user_id", F.greatest(arrival, "_completed").alias(arrival))
+
+
 def transaction_bursts(
     clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, time_col: str = "t", id_col: str = "txn_id"
 ) -> DataFrame:

@@ -68,3 +68,21 @@ def previous_row(
     return out.select(
         *df.columns, *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry]
     )
+
+
+def latest_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, segment_width: int, name: str) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not NULL among rows of equal ``keys`` up to this one in ``order``.
+
+    Segments are those of :func:`previous_row`. Each gets the last value of the
+    segments before it as a halo, so a hot key is spread over many tasks.
+    """
+    rows = df.withColumn(SEGMENT, F.floor(F.col(order[0]) / F.lit(segment_width)).cast("long")).withColumn(HALO, F.lit(False))
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    tails = rows.groupBy(*keys, SEGMENT).agg(F.max_by(value, place).alias("_tail"))
+    earlier = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    halo = tails.select(*keys, SEGMENT, F.last("_tail", ignorenulls=True).over(earlier).alias(value), F.lit(True).alias(HALO))
+    combined = rows.unionByName(halo.where(F.col(value).isNotNull()), allowMissingColumns=True)
+    so_far = (
+        Window.partitionBy(*keys, SEGMENT).orderBy(F.col(HALO).desc(), *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return combined.withColumn(name, F.last(value, ignorenulls=True).over(so_far)).where(~F.col(HALO)).select(*df.columns, name)

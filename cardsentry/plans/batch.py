@@ -12,8 +12,20 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.json_codec import encode_object
 from cardsentry.functions.timefmt import render_wire_time
-from cardsentry.operators import breaches, bursts, cascade, enrich, locations, messages, travel, validate
 from cardsentry.operators import alerts as alert_ops
+from cardsentry.operators import (
+    breaches,
+    bursts,
+    cascade,
+    enrich,
+    incidents,
+    locations,
+    messages,
+    revisions,
+    sweep,
+    travel,
+    validate,
+)
 from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_TRAVEL, RuleSettings
 from cardsentry.session import cut_lineage
 from cardsentry.sources.tables import read_table
@@ -179,6 +191,21 @@ def alert_counts_per_card(spark: SparkSession, tables_dir: str, settings: RuleSe
     return cascade.alert_counts_per_card(cascade.independent_anomalies(landed_valid(spark, tables_dir), settings))
 
 
+def rule_threshold_sweep(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Transactions and users that each rule would flag at other thresholds, to tune the detector on past traffic."""
+    return sweep.rule_threshold_sweep(landed_valid(spark, tables_dir), settings)
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Flagged transactions of a user grouped into cases for review, split by pauses of over half an hour."""
+    return incidents.alert_incidents(landed_valid(spark, tables_dir), settings)
+
+
+def daily_alert_changes(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Alerts that each day's arrivals raise or, with rows that came late, withdraw."""
+    return revisions.daily_alert_changes(landed_valid(spark, tables_dir), settings, keep=cut_lineage)
+
+
 def export_alerts(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cascade alerts of the landed transactions as JSON alert messages."""
     alerts = cascade.anomaly_cascade(landed_valid(spark, tables_dir), settings, "each_trigger", keep=cut_lineage)

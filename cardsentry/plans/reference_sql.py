@@ -329,7 +329,90 @@ SELECT CASE WHEN json_type(payload, '$.anomaly') = 'VARCHAR' THEN payload ->> '$
 FROM objs GROUP BY 1, 2
 """
 
+# The largest number of members of a trigger that holds a row, by pairing every trigger with its members.
+STRONGEST = f"""
+{LEGS},
+pairs AS (
+  SELECT r.txn_id AS trigger_id, m.txn_id, m.user_id, count(*) OVER (PARTITION BY r.txn_id) AS n
+  FROM clean r JOIN clean m ON m.card_id = r.card_id AND m.t > r.t - 60 AND (m.t, m.txn_id) <= (r.t, r.txn_id) AND m.value > r."limit"
+),
+strongest AS (SELECT txn_id, user_id, max(n) AS n FROM pairs GROUP BY ALL)
+"""
+
+RULE_THRESHOLD_SWEEP = f"""
+WITH {STRONGEST},
+minutes AS (SELECT txn_id, user_id, count(*) OVER (PARTITION BY user_id, t // 60) AS n FROM clean),
+levels AS (
+  SELECT 'High speed detected' AS anomaly, txn_id, user_id, speed_kmh AS level FROM speeds
+  UNION ALL SELECT 'High frequency of transactions', txn_id, user_id, n FROM minutes
+  UNION ALL SELECT 'Limit breach detected', txn_id, user_id, n + 0.5 FROM strongest
+),
+thresholds AS (
+  SELECT 'High speed detected' AS anomaly, unnest([300, 600, 900, 1200, 2400]) AS threshold
+  UNION ALL SELECT 'High frequency of transactions', unnest([2, 3, 4, 5, 7])
+  UNION ALL SELECT 'Limit breach detected', unnest([2, 3, 4, 5, 7])
+)
+SELECT anomaly, threshold, count(DISTINCT txn_id) AS n_flagged, count(DISTINCT user_id) AS n_users
+FROM thresholds LEFT JOIN levels USING (anomaly) WHERE level > threshold GROUP BY ALL
+UNION ALL
+SELECT anomaly, threshold, 0, 0 FROM thresholds th
+WHERE NOT EXISTS (SELECT 1 FROM levels l WHERE l.anomaly = th.anomaly AND l.level > th.threshold)
+"""
+
+ALERT_INCIDENTS = f"""
+WITH flags AS ({INDEPENDENT_ANOMALIES}),
+flagged AS (
+  SELECT txn_id, user_id, card_id, value, strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS et,
+    bool_or(anomaly = 'High speed detected') AS travel, bool_or(anomaly = 'High frequency of transactions') AS burst,
+    bool_or(anomaly = 'Limit breach detected') AS breach
+  FROM flags GROUP BY ALL
+),
+steps AS (
+  SELECT *, coalesce(epoch(et) - epoch(lag(et) OVER (PARTITION BY user_id ORDER BY et, txn_id)) > 1800, true) AS begins FROM flagged
+),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY et, txn_id) AS incident FROM steps)
+SELECT user_id, min(et) AS started_at, max(et) AS ended_at, count(*) AS n_txns, count(DISTINCT card_id) AS n_cards,
+  count_if(travel) AS n_travel, count_if(burst) AS n_burst, count_if(breach) AS n_breach, sum(greatest(value, 0)) AS spent
+FROM numbered GROUP BY user_id, incident
+"""
+
+# Every rule run again for each day, over the rows that had arrived by its end.
+DAILY_ALERT_CHANGES = f"""
+WITH {VALID_TRANSACTIONS},
+days AS (SELECT unnest(range(min(ingest_ts)::DATE, max(ingest_ts)::DATE + 1, INTERVAL 1 DAY))::DATE AS d FROM clean),
+seen AS (SELECT d, clean.* FROM days JOIN clean ON ingest_ts < d + 1),
+prev AS (
+  SELECT *, lag(latitude) OVER w AS la, lag(longitude) OVER w AS lo, lag(t) OVER w AS pt
+  FROM seen WHERE latitude IS NOT NULL AND longitude IS NOT NULL WINDOW w AS (PARTITION BY d, user_id ORDER BY t, txn_id)
+),
+hav AS (
+  SELECT *, least(power(sin(radians(latitude - la) / 2), 2)
+    + cos(radians(la)) * cos(radians(latitude)) * power(sin(radians(longitude - lo) / 2), 2), 1) AS a FROM prev WHERE pt IS NOT NULL
+),
+minutes AS (SELECT *, count(*) OVER (PARTITION BY d, user_id, t // 60) AS n FROM seen),
+pairs AS (
+  SELECT m.d, m.txn_id, m.card_id, m.user_id, count(*) OVER (PARTITION BY r.d, r.txn_id) AS n
+  FROM seen r JOIN seen m
+    ON m.d = r.d AND m.card_id = r.card_id AND m.t > r.t - 60 AND (m.t, m.txn_id) <= (r.t, r.txn_id) AND m.value > r."limit"
+),
+alerts AS (
+  SELECT d, 'High speed detected' AS anomaly, txn_id, card_id, user_id FROM hav
+  WHERE t > pt AND 2 * 6371 * atan2(sqrt(a), sqrt(1 - a)) / ((t - pt) / 3600.0) > 900
+  UNION ALL SELECT d, 'High frequency of transactions', txn_id, card_id, user_id FROM minutes WHERE n > 3
+  UNION ALL SELECT DISTINCT d, 'Limit breach detected', txn_id, card_id, user_id FROM pairs WHERE n >= 3
+)
+SELECT d AS run_day, anomaly, txn_id, card_id, user_id, 'raised' AS change FROM alerts a
+WHERE NOT EXISTS (SELECT 1 FROM alerts b WHERE b.d = a.d - 1 AND b.anomaly = a.anomaly AND b.txn_id = a.txn_id)
+UNION ALL
+SELECT d + 1, anomaly, txn_id, card_id, user_id, 'withdrawn' FROM alerts a
+WHERE d < (SELECT max(d) FROM days)
+  AND NOT EXISTS (SELECT 1 FROM alerts b WHERE b.d = a.d + 1 AND b.anomaly = a.anomaly AND b.txn_id = a.txn_id)
+"""
+
 REFERENCE_SQL = {
+    "rule_threshold_sweep": RULE_THRESHOLD_SWEEP,
+    "alert_incidents": ALERT_INCIDENTS,
+    "daily_alert_changes": DAILY_ALERT_CHANGES,
     "clean_transactions": CLEAN_TRANSACTIONS,
     "quarantine_transactions": QUARANTINE_TRANSACTIONS,
     "event_time": EVENT_TIME,
