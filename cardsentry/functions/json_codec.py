@@ -37,7 +37,11 @@ TEXT_FIELDS = ("anomaly", "timestamp")
 
 
 def _parsed_objects(df: DataFrame, payload: str) -> DataFrame:
-    """Add ``_obj``: the payload as a VARIANT object, NULL when it is not one JSON object."""
+    """Add ``_obj``: the payload as a VARIANT object, NULL when it is not one JSON object.
+
+    Of a key that an object repeats, the last value counts; the session is set to allow it.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.concat(F.lit("["), F.col(payload).cast("string"), F.lit(f',"{END_MARK}"]'))
     first = df.withColumn("_p1", F.try_parse_json(text))
     retry = F.when(

@@ -86,3 +86,18 @@ def latest_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
         Window.partitionBy(*keys, SEGMENT).orderBy(F.col(HALO).desc(), *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return combined.withColumn(name, F.last(value, ignorenulls=True).over(so_far)).where(~F.col(HALO)).select(*df.columns, name)
+
+
+def greatest_so_far(df: DataFrame, keys: Sequence[str], order: str, value: str, segment_width: int, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among rows of equal ``keys`` up to this one in ``order``, a unique whole number.
+
+    Segments of ``order`` are read side by side; each starts from the maximum of
+    those before it. Without ``keys``, it is the maximum of all rows so far.
+    """
+    rows = df.withColumn(SEGMENT, F.floor(F.col(order) / F.lit(segment_width)).cast("long"))
+    peaks = rows.groupBy(*keys, SEGMENT).agg(F.max(value).alias("_peak"))
+    earlier = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    started = peaks.select(*keys, SEGMENT, F.max("_peak").over(earlier).alias("_peak"))
+    so_far = Window.partitionBy(*keys, SEGMENT).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(started, [*keys, SEGMENT])
+    return joined.withColumn(name, F.greatest(F.max(value).over(so_far), "_peak")).select(*df.columns, name)

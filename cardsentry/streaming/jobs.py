@@ -8,15 +8,17 @@ folder under the shared work folder and returns the committed sink content.
 
 from __future__ import annotations
 
+import functools
 import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.functions.json_codec import encode_object
 from cardsentry.functions.timefmt import epoch_seconds
-from cardsentry.operators import enrich, messages, validate
+from cardsentry.operators import enrich, lateness, messages, validate
 from cardsentry.operators.locations import load_location_store
 from cardsentry.schema import ALERT_WIRE_FIELDS, DEFAULT_SETTINGS, LABEL_BURST, RuleSettings
 from cardsentry.session import work_folder
@@ -33,6 +35,11 @@ DECODED_SCHEMA = (
     "msg_id BIGINT, record_ts TIMESTAMP, card_id BIGINT, user_id BIGINT, latitude DOUBLE, longitude DOUBLE, "
     "value DOUBLE, `limit` DOUBLE, `timestamp` STRING, event_time TIMESTAMP"
 )
+STATE_COLUMNS = ("msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp", "t")
+UNIQUE_OUTPUT = ALERT_OUTPUT.replace("card_id", "record_ts TIMESTAMP, card_id", 1)
+#: More files than a part of a replay has.
+WHOLE_PART = 1_000_000
+TAGGED_OUTPUT = ALERT_OUTPUT + ", t BIGINT, record_ts TIMESTAMP, event_time TIMESTAMP"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -77,6 +84,7 @@ def window_bursts(
     set_watermark: bool = True,
     carry: tuple[str, ...] = (),
     clock: str = "event_time",
+    closing_time: str | None = None,
 ) -> DataFrame:
     """Every row of a closed user-minute holding more than three rows, as burst alerts.
 
@@ -85,6 +93,8 @@ def window_bursts(
     ``set_watermark=False`` when the input already carries a watermark from an
     earlier stage; ``carry`` keeps extra columns after the alert columns;
     ``clock`` names the time column that minutes and lateness go by.
+    ``closing_time`` adds a column with the time of the window, which carries the
+    watermark to a later stage. Rows without a user only move the clock.
     """
     width = f"{settings.burst_window_seconds} seconds"
     alert = F.struct("msg_id", *[F.col(c) for c in ALERT_WIRE_FIELDS if c != "anomaly"], *carry)
@@ -92,56 +102,59 @@ def window_bursts(
     grouped = (
         timed
         .groupBy("user_id", F.window(clock, width))
-        .agg(F.count(F.lit(1)).alias("n"), F.collect_list(alert).alias("rows"))
+        .agg(F.count("user_id").alias("n"), F.collect_list(F.when(F.col("user_id").isNotNull(), alert)).alias("rows"))
     )
-    rows = grouped.where(F.col("n") >= settings.burst_min_count).select(F.inline("rows"))
+    closed = [F.window_time("window").alias(closing_time)] if closing_time else []
+    rows = grouped.where(F.col("n") >= settings.burst_min_count).select(*closed, F.inline("rows"))
+    carry += (closing_time,) if closing_time else ()
     labelled = [F.lit(LABEL_BURST).alias(c) if c == "anomaly" else F.col(c) for c in ALERT_WIRE_FIELDS]
     return rows.select("msg_id", *labelled, *carry)
 
 
 def travel_alerts(
-    decoded: DataFrame,
-    settings: RuleSettings = DEFAULT_SETTINGS,
-    initial: DataFrame | None = None,
-    event_time_output: bool = False,
+    decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Impossible travel per user in arrival order, one stored position per user in state.
-
-    With ``event_time_output`` the alerts also carry ``event_time`` and ``t``,
-    and ``event_time`` carries the input's watermark to later stages.
-    """
-    cols = ["msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp", "t"]
+    """Impossible travel per user in arrival order, one stored position per user in state."""
     kwargs = {}
     if initial is not None:
         kwargs["initialState"] = initial.select("user_id", "latitude", "longitude", "t").groupBy("user_id")
-    extra: tuple[str, ...] = ()
-    schema = ALERT_OUTPUT
-    if event_time_output:
-        cols.append("event_time")
-        extra = ("event_time", "t")
-        schema = ALERT_OUTPUT + ", event_time TIMESTAMP, t BIGINT"
-        kwargs["eventTimeColumnName"] = "event_time"
-    return decoded.select(*cols).groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=LastPositionTravel(settings.max_speed_kmh, extra),
-        outputStructType=schema,
+    return decoded.select(*STATE_COLUMNS).groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=LastPositionTravel(settings.max_speed_kmh),
+        outputStructType=ALERT_OUTPUT,
         outputMode="Append",
-        timeMode="EventTime" if event_time_output else "None",
+        timeMode="None",
         **kwargs,
     )
 
 
-def breach_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, idle_ms: int | None = None) -> DataFrame:
+def tagged_travel(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every decoded row, with the travel label in ``anomaly`` where the rule flags it.
+
+    Rows for several sinks come from one read and one decoding this way, and are
+    split when they are written.
+    """
+    return decoded.select(*STATE_COLUMNS, "record_ts", "event_time").groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=LastPositionTravel(settings.max_speed_kmh, ("t", "record_ts", "event_time"), every_row=True),
+        outputStructType=TAGGED_OUTPUT,
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def breach_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, clock: str | None = None) -> DataFrame:
     """Repeated limit breaches per card, the card's recent rows in state.
 
-    ``idle_ms`` drops the rows of cards that have been idle for so long. Only a
-    query that runs on forever can use it: its clock keeps a replay from ending.
+    ``clock`` names a time column with a watermark, which then also drops the
+    state of idle cards. Spark leaves out rows behind that watermark, so it suits
+    only input that has none, such as the rows of closed windows.
     """
-    cols = ["msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "timestamp", "t"]
-    return decoded.select(*cols).groupBy("card_id").transformWithStateInPandas(
-        statefulProcessor=RecentBreaches(settings.lookback_seconds, settings.breach_min_count, idle_ms),
+    # Closed windows release rows that are up to a window and the tolerated disorder old.
+    keep = 2 * settings.lookback_seconds + settings.burst_window_seconds if clock else None
+    return decoded.select(*STATE_COLUMNS, *([clock] if clock else [])).groupBy("card_id").transformWithStateInPandas(
+        statefulProcessor=RecentBreaches(settings.lookback_seconds, settings.breach_min_count, keep),
         outputStructType=BREACH_OUTPUT,
         outputMode="Append",
-        timeMode="ProcessingTime" if idle_ms else "None",
+        timeMode="EventTime" if clock else "None",
     )
 
 
@@ -156,16 +169,45 @@ def positions(decoded: DataFrame) -> DataFrame:
     return positioned.select("user_id", "msg_id", "latitude", "longitude", "timestamp", "event_time")
 
 
-def alert_messages(
-    raw_messages: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, idle_ms: int | None = 3_600_000
-) -> DataFrame:
-    """Alert messages (``user_id``, ``payload``) of the rules in series, for any message stream.
+def start_travel_stage(raw_messages: DataFrame, paths: SinkPaths, settings: RuleSettings = DEFAULT_SETTINGS, available_now: bool = False) -> StreamingQuery:
+    """First query of the serial detector: travel alerts of a message stream, stored for the second one.
 
-    Meant for live queries, which drop the state of idle cards.
+    It has no watermark, so a row moves its user's position however late it comes.
+    Of rows that are not flagged only the time is stored; it moves the clock of the
+    next stage.
     """
     use_rocksdb_state(raw_messages.sparkSession)
-    alerts = cascade_alerts(decoded_feed(raw_messages), settings, idle_ms)
-    return alerts.select("user_id", encode_object(ALERT_WIRE_FIELDS).alias("payload"))
+    tagged = tagged_travel(decoded_feed(raw_messages), settings)
+    handed_over = [c if c == "event_time" else F.when(F.col("anomaly").isNotNull(), F.col(c)).alias(c) for c in tagged.columns]
+    return start_file_sink(tagged.select(*handed_over), paths, available_now=available_now)
+
+
+def cascade_alerts(spark: SparkSession, travel_stage: SinkPaths, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Second query of the serial detector: bursts of the stored travel alerts, then limit breaches among those.
+
+    Every row keeps its own event time. Rows arriving after their minute has
+    closed are left out here; they have moved their user's position already.
+    """
+    use_rocksdb_state(spark)
+    travelled = sources.parquet_stream(spark, travel_stage.output, TAGGED_OUTPUT)
+    return breach_alerts(window_bursts(travelled, settings, carry=("t",), closing_time="closed_at"), settings, "closed_at")
+
+
+def alert_messages(spark: SparkSession, travel_stage: SinkPaths, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Alerts of the serial detector as messages (``user_id``, ``payload``) for a sink."""
+    return cascade_alerts(spark, travel_stage, settings).select("user_id", encode_object(ALERT_WIRE_FIELDS).alias("payload"))
+
+
+def unique_alerts(alerts: DataFrame) -> DataFrame:
+    """Each different alert once, as first received, however often it is repeated; runs in update mode.
+
+    The time of a micro-batch is the same for all its rows and on a repeated run,
+    so an alert first met in this batch is known by it.
+    """
+    first = alerts.withColumn("batch_time", F.current_timestamp()).groupBy(*ALERT_WIRE_FIELDS).agg(
+        F.min("msg_id").alias("msg_id"), F.min_by("record_ts", "msg_id").alias("record_ts"), F.min("batch_time").alias("met")
+    )
+    return first.where(F.col("met") == F.current_timestamp()).select("msg_id", "record_ts", *ALERT_WIRE_FIELDS)
 
 
 # Jobs over stored feeds -------------------------------------------------------------------------
@@ -203,19 +245,21 @@ def stream_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every decoded row copied to an inspection sink beside the detector's own output."""
-    folder = work_folder(spark, "stream_tap")
-    decoded = decoded_feed(sources.message_stream(spark, tables_dir))
-    tap = SinkPaths.under(folder, "tap")
-    main = SinkPaths.under(folder, "alerts")
+    """Every decoded row copied to an inspection sink beside the travel alerts, from one read and one decoding."""
     use_rocksdb_state(spark)
-    queries = [
-        start_file_sink(decoded.drop("t"), tap),
-        start_file_sink(travel_alerts(decoded), main),
-    ]
-    for q in queries:
-        run_to_end(q)
-    return read_sink(spark, tap)
+    folder = work_folder(spark, "stream_tap")
+    tap, main = SinkPaths.under(folder, "tap"), SinkPaths.under(folder, "alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.select(*messages.DECODED_COLUMNS).write.mode("overwrite").parquet(os.path.join(tap.output, f"batch={batch_id}"))
+        alerts = batch.where("anomaly IS NOT NULL").select("msg_id", *ALERT_WIRE_FIELDS)
+        alerts.write.mode("overwrite").parquet(os.path.join(main.output, f"batch={batch_id}"))
+        batch.unpersist()
+
+    tagged = tagged_travel(decoded_feed(sources.message_stream(spark, tables_dir)))
+    run_to_end(start_batch_writer(tagged, main.checkpoint, write))
+    return spark.read.schema(DECODED_SCHEMA).parquet(os.path.join(tap.output, "batch=*"))
 
 
 def stream_over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,6 +392,30 @@ def stream_limit_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def card_txns_late_stream(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """Batch alerts of the landed transactions that the live burst and breach rules miss, and which rows came late.
+
+    The valid rows are replayed in order of arrival, in ``parts`` or more parts. Both
+    live rules take each part as a whole and go on from their checkpoints.
+    """
+    use_rocksdb_state(spark)
+    folder = work_folder(spark, "card_txns_late_stream")
+    clean, feed = os.path.join(folder, "clean"), os.path.join(folder, "feed")
+    validate.clean_transactions(read_table(spark, tables_dir, "card_txns")).write.parquet(clean)
+    rows = spark.read.parquet(clean)
+    bursts, breaches = SinkPaths.under(folder, "bursts"), SinkPaths.under(folder, "breaches")
+    n = rows.count()
+    for number, (low, high) in enumerate(part_bounds(rows, "txn_id", max(parts, -(-n // sources.MESSAGES_PER_BATCH))) if n else []):
+        write_part(rows, "txn_id", feed, number, low, high)
+        stream = sources.parquet_stream(spark, os.path.join(feed, "part-*"), rows.schema, max_files_per_trigger=WHOLE_PART)
+        stream = stream.withColumnRenamed("txn_id", "msg_id")
+        for query in [start_file_sink(window_bursts(stream), bursts), start_file_sink(breach_alerts(stream), breaches)]:
+            run_to_end(query)
+    live = [spark.read.schema(ALERT_OUTPUT).parquet(paths.output) for paths in (bursts, breaches)] if n else [spark.createDataFrame([], ALERT_OUTPUT)]
+    flagged = functools.reduce(DataFrame.unionByName, live).withColumnRenamed("msg_id", "txn_id")
+    return lateness.compare_with_live(rows, flagged)
+
+
 def stream_publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed transactions replayed into the transaction topic, each valid txn_id published once.
 
@@ -373,30 +441,32 @@ def stream_publish_transactions(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.schema("txn_id BIGINT, msg_key STRING, payload STRING").parquet(os.path.join(published, "batch=*"))
 
 
-def cascade_alerts(decoded: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, idle_ms: int | None = None) -> DataFrame:
-    """The live rules in series: travel in arrival order, bursts per closed minute, breaches per card.
+def stream_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The whole live job: feed, decoding, the three stages in series, JSON alerts to the alert sink."""
+    travel_stage = SinkPaths.under(work_folder(spark, "stream_anomaly_cascade"), "travel")
+    run_to_end(start_travel_stage(sources.message_stream(spark, tables_dir), travel_stage, settings, available_now=True))
+    alerts = cascade_alerts(spark, travel_stage, settings)
+    out, _ = _run(spark, "stream_anomaly_cascade", alerts.select("trigger_id", "msg_id", encode_object(ALERT_WIRE_FIELDS).alias("payload")))
+    return out
 
-    Each stage reads the previous stage's output stream and every row keeps
-    its own event time. The watermark is set once on the decoded feed, so it
-    advances with every message, flagged or not, and travels through the
-    travel state to the burst windows. Rows behind it are dropped before the
-    travel stage and do not move their user's position; rows arriving after
-    their minute has closed are dropped at the windows.
-    """
-    timed = decoded.withWatermark("event_time", f"{settings.lookback_seconds} seconds")
-    travelled = travel_alerts(timed, settings, event_time_output=True)
-    bursts = window_bursts(travelled, settings, set_watermark=False, carry=("t",))
-    return breach_alerts(bursts, settings, idle_ms)
 
+def run_unique_alerts(raw_messages: DataFrame, folder: str) -> DataFrame:
+    """Deliver the different alerts of a message stream to ``folder``, going on from its checkpoint."""
+    spark = raw_messages.sparkSession
+    paths = SinkPaths.under(folder, "alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again replaces what it wrote before.
+        batch.write.mode("overwrite").parquet(os.path.join(paths.output, f"batch={batch_id}"))
 
-def stream_anomaly_cascade(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The whole live job: feed, decoding, the three stages in series, JSON alerts to the alert sink."""
     use_rocksdb_state(spark)
-    decoded = decoded_feed(sources.message_stream(spark, tables_dir))
-    alerts = cascade_alerts(decoded, settings)
-    encoded = alerts.select("trigger_id", "msg_id", encode_object(ALERT_WIRE_FIELDS).alias("payload"))
-    out, _ = _run(spark, "stream_anomaly_cascade", encoded)
-    return out
+    run_to_end(start_batch_writer(unique_alerts(messages.read_alerts(raw_messages)), paths.checkpoint, write, "update"))
+    return spark.read.schema(UNIQUE_OUTPUT).parquet(os.path.join(paths.output, "batch=*"))
+
+
+def stream_unique_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each alert of the alert feed delivered once, however often the detector, the sink or the broker repeats it."""
+    return run_unique_alerts(sources.message_stream(spark, tables_dir, "alert_feed"), work_folder(spark, "stream_unique_alerts"))
 
 
 def stream_independent_anomalies(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:

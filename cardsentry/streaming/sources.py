@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsentry.sources import paths as fs_paths
 from cardsentry.sources.tables import table_path
@@ -29,7 +30,7 @@ MESSAGES_PER_BATCH = 5_000_000
 
 
 def parquet_stream(
-    spark: SparkSession, location: str, schema: str, max_files_per_trigger: int = FILES_PER_BATCH
+    spark: SparkSession, location: str, schema: str | StructType, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet data at ``location``: a folder of files, or a single file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -14,19 +14,12 @@ STRICT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 NON_FINITE = object()
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def classify(payload):
     """The first failed check of a transaction message, or None when it is accepted."""
     if payload is None:
         return "not_json"
     try:
-        obj = json.loads(payload, object_pairs_hook=_no_duplicates, parse_constant=lambda _: NON_FINITE)
+        obj = json.loads(payload, parse_constant=lambda _: NON_FINITE)
     except ValueError:
         return "not_json"
     if not isinstance(obj, dict):

@@ -133,3 +133,11 @@ def test_alert_feed_round_trips(spark, data_root):
     cols = ["msg_id", "card_id", "user_id", "latitude", "longitude", "value", "limit", "anomaly", "timestamp", "event_time"]
     assert again.count() == decoded.count()
     assert again.select(cols).exceptAll(decoded.select(cols)).count() == 0
+
+
+def test_repeated_keys_take_the_last_value(spark):
+    # A made-up message whose extra key and amount are given twice.
+    payload = '{"card_id": 1, "user_id": 2, "z": 1, "value": 5, "limit": 9.5, "z": {"a": 2}, "value": 7, "timestamp": "2024-01-01 00:00:10"}'
+    feed = spark.createDataFrame([(1, None, payload)], "msg_id BIGINT, record_ts TIMESTAMP, payload STRING")
+    assert messages.ingest_rejects(feed).count() == 0
+    assert messages.ingest_transactions(feed).first()["value"] == 7.0

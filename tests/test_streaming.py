@@ -206,27 +206,67 @@ def test_watermark_drops_and_counts_late_rows(spark, scratch_dir):
     assert dropped_as_late(query) == 1
 
 
-def test_live_cascade_chains_three_stateful_stages(spark, scratch_dir):
-    # Made-up payments: five of 150 on one card, alternating between two points a degree apart,
-    # then a far-future payment of another user that closes the minute.
+def _payments(spark, folder, batches, first=0):
+    """Made-up payments of 150 on one card each, as (seconds, user, longitude); one file per batch, ids from 10 times its number."""
     base = dt.datetime(2024, 1, 1)
-    rows = []
-    for i, t in enumerate([0, 10, 20, 30, 40, 100_000], start=1):
-        user = 2 if t == 100_000 else 1
-        payload = json.dumps({"card_id": user, "user_id": user, "latitude": 0.0, "longitude": float(i % 2 == 0),
-                              "value": 150.0, "limit": 100.0,
-                              "timestamp": (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%d %H:%M:%S")})
-        rows.append((i, 0, i, base, payload))
+    for number, rows in enumerate(batches, first):
+        out = []
+        for i, (t, user, lon) in enumerate(rows, 10 * number):
+            payload = {"card_id": user, "user_id": user, "latitude": 0.0, "longitude": float(lon), "value": 150.0, "limit": 100.0,
+                       "timestamp": (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%d %H:%M:%S")}
+            out.append((i, 0, i, base, json.dumps(payload)))
+        spark.createDataFrame(out, sources.MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"part-{number:05d}"))
+    return sources.parquet_stream(spark, os.path.join(folder, "part-*", "*.parquet"), sources.MESSAGE_SCHEMA, 1)
+
+
+def _cascade(spark, folder, stream):
+    stage = SinkPaths.under(folder, "travel")
+    run_to_end(jobs.start_travel_stage(stream, stage, available_now=True))
+    return sorted((r.trigger_id, r.msg_id, r.anomaly) for r in run(spark, jobs.cascade_alerts(spark, stage), folder, "cascade").collect())
+
+
+def test_live_cascade_chains_three_stateful_stages(spark, scratch_dir):
+    # Five payments alternate between two points a degree apart; another user closes the minute.
+    rows = [(10 * i, 1, i % 2) for i in range(5)] + [(100_000, 2, 0)]
+    got = _cascade(spark, scratch_dir, _payments(spark, os.path.join(scratch_dir, "feed"), [rows[:2], rows[2:4], rows[4:]]))
+    assert got == [(t, m, "Limit breach detected") for t, m in [(11, 1), (11, 10), (11, 11), (20, 1), (20, 10), (20, 11), (20, 20)]]
+
+
+def test_late_rows_move_positions_in_the_cascade(spark, scratch_dir):
+    # A row 2 minutes late and far away is the last one before four that alternate, so the first of the four is flagged too.
+    batches = [[(0, 1, 0), (300, 2, 0)], [(180, 1, 90)], [(420 + 10 * i, 1, i % 2) for i in range(4)], [(100_000, 2, 0)]]
+    late = _cascade(spark, scratch_dir, _payments(spark, os.path.join(scratch_dir, "feed"), batches))
+    assert {m for _, m, _ in late} == {20, 21, 22, 23}
+
+
+def test_idle_cards_leave_the_state_by_event_time(spark, scratch_dir):
+    # Every run is a restart, and the clock of the state is that of the payments: the card stays until theirs has moved on.
+    stage, sink, kept = SinkPaths.under(scratch_dir, "travel"), SinkPaths.under(scratch_dir, "cascade"), []
+    for number, rows in enumerate([[(10 * i, 1, i % 2) for i in range(5)] + [(130, 2, 0)], [(135, 2, 0)], [(5000, 2, 0)], [(5010, 2, 0)]]):
+        stream = _payments(spark, os.path.join(scratch_dir, "feed"), [rows], number)
+        run_to_end(jobs.start_travel_stage(stream, stage, available_now=True))
+        query = run_to_end(start_file_sink(jobs.cascade_alerts(spark, stage), sink))
+        kept.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert read_sink(spark, sink).count() == 7
+    assert kept[1] > 0 and kept[-1] == 0
+
+
+def test_each_alert_is_delivered_once(spark, tables, scratch_dir):
+    feed = spark.read.parquet(f"{tables}/alert_feed.parquet")
+    last = feed.agg(F.max("msg_id")).first()[0]
+    again = feed.withColumn("msg_id", F.col("msg_id") + last + 1)
     folder = os.path.join(scratch_dir, "feed")
-    for i in range(0, len(rows), 2):
-        spark.createDataFrame(rows[i:i + 2], sources.MESSAGE_SCHEMA).coalesce(1).write.parquet(
-            os.path.join(folder, f"part-{i:05d}"))
-    jobs.use_rocksdb_state(spark)
-    stream = sources.parquet_stream(spark, os.path.join(folder, "part-*", "*.parquet"), sources.MESSAGE_SCHEMA, 1)
-    out = run(spark, jobs.cascade_alerts(jobs.decoded_feed(stream)), scratch_dir, "cascade")
-    got = sorted((r.trigger_id, r.msg_id) for r in out.collect())
-    assert got == [(4, 2), (4, 3), (4, 4), (5, 2), (5, 3), (5, 4), (5, 5)]
-    assert {r.anomaly for r in out.collect()} == {"Limit breach detected"}
+    for number, (low, high) in enumerate([*part_bounds(feed, "msg_id", 3), (last + 1, 3 * last)]):
+        write_part(feed.union(again), "msg_id", folder, number, low, high)
+        if number % 2:  # a run after every second part, each going on where the last one stopped
+            stream = sources.parquet_stream(spark, os.path.join(folder, "part-*"), sources.MESSAGE_SCHEMA)
+            found = jobs.run_unique_alerts(stream, os.path.join(scratch_dir, "out"))
+    read = batch.read_alerts(spark, tables).drop("topic_partition", "topic_offset", "event_time").toPandas()
+    fields = [c for c in read.columns if c not in ("msg_id", "record_ts")]
+    want = read.sort_values("msg_id").drop_duplicates(fields)
+    assert len(want) < len(read)
+    assert sorted(r.msg_id for r in found.collect()) == want["msg_id"].tolist()
+    assert found.exceptAll(jobs.stream_unique_alerts(spark, tables)).count() == 0
 
 
 def test_rows_at_the_edge_of_tolerated_disorder_stay(spark, scratch_dir):
@@ -306,3 +346,26 @@ def test_upserts_keep_the_last_row_of_each_key(spark, scratch_dir):
         write(table([(1, 6, "late"), (2, 9, "d")]), 1)
         found = {tuple(r) for r in read_upserted(spark, scratch_dir, "k BIGINT, n BIGINT, v STRING").collect()}
         assert found == {(1, 7, "b"), (2, 9, "d"), (3, None, "seed"), (4, 1, "c")}
+
+
+def test_live_rules_against_batch_alerts(spark, tables):
+    found = jobs.card_txns_late_stream(spark, tables).toPandas()
+    rows = batch.clean(spark, tables).select("txn_id", "card_id", "t", "value", "limit").toPandas().sort_values("txn_id")
+    alerts = {label: {r.txn_id for r in job(spark, tables).collect()} for label, job in
+              [("High frequency of transactions", batch.transaction_bursts), ("Limit breach detected", batch.limit_breaches_once)]}
+    newest = rows["t"].cummax().shift()
+    late = {
+        "High frequency of transactions": set(rows["txn_id"][rows["t"] < newest - 60]),
+        "Limit breach detected": set(rows["txn_id"][rows["t"] <= rows.groupby("card_id")["t"].cummax() - 60]),
+    }
+    live = {m for _, m in brute_force_breaches(rows.rename(columns={"txn_id": "msg_id"}))}
+    for label, part in found.groupby("anomaly"):
+        assert sorted(part["txn_id"]) == sorted(alerts[label])
+        assert set(part["txn_id"][part["late"]]) == alerts[label] & late[label]
+    breaches = found[found["anomaly"] == "Limit breach detected"]
+    assert set(breaches["txn_id"][breaches["live"]]) == live and not (breaches["late"] & breaches["live"]).any()
+    # Bursts may be missed only in minutes with late rows and in the last minutes.
+    minute = dict(zip(rows["txn_id"], rows["t"] // 60))
+    disturbed = {minute[i] for i in late["High frequency of transactions"]}
+    missed = found[(found["anomaly"] != "Limit breach detected") & ~found["live"]]["txn_id"]
+    assert all(minute[i] in disturbed or minute[i] * 60 + 120 > rows["t"].max() for i in missed)
