@@ -13,6 +13,7 @@ result. Elements that the sample did not have get their role from their own name
 
 Defined results: null html gives an empty text; pages without a host share one
 wrapper; unclosed elements end with their parent; repeated rows are kept.
+Elements nested over ``DEEPEST`` levels count as text of the one at that depth.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ TAG = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that structure a page; all others are markup inside a text.
 STRUCTURE = frozenset("head body div section article main nav header footer aside form menu dialog ul ol li table td".split())
 #: Markup that does not end a block of text.
@@ -49,11 +50,18 @@ FURNITURE_ELEMENTS = frozenset("head nav header footer aside form menu dialog".s
 HOLDERS = frozenset("page body main article".split())
 #: Names in the class, id or role of an element that mark it as page furniture.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header login "
-    "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer header login menu modal "
+    "nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
-#: What may follow such a name, as in share-bar. What comes before may deny it, as in has-comments.
-FURNITURE_NAME = re.compile(rf"(?:{'|'.join(sorted(FURNITURE_WORDS))})(?:[-_](?:area|bar|box|container|links|list|menu|section|slot|widget|wrapper|[0-9x]+))*")
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies".split())
+#: What may stand around such a name, as in share-bar, top-links or user-comments. Other words may deny it, as in has-comments.
+FURNITURE_NAME = re.compile(
+    rf"(?:(?:(?:global|left|main|page|right|site|top)[-_])?(?:{'|'.join(sorted(FURNITURE_WORDS))})|(?:footer|quick|top)[-_]links"
+    rf"|(?:(?:article|post|reader|user)[-_])?(?:{'|'.join(sorted(COMMENT_WORDS))}))"
+    r"(?:[-_](?:area|bar|box|container|links|list|menu|section|slot|widget|wrapper|[0-9x]+))*"
+)
+#: Elements that lie deeper are not told apart from the one at this depth.
+DEEPEST = 300
 ARTICLE, FURNITURE, OTHER = "article", "furniture", "other"
 
 
@@ -70,9 +78,10 @@ class Element:
 
 
 def parse(page: str) -> Element:
-    """The structure elements of a page. The name of an element has its class, id and role."""
+    """The structure elements of a page. The name of an element has its class, role and, if it tells the kind, id."""
     root = Element("page")
     open_elements, elements, at = [root], [root], 0
+    deeper: list[str] = []
     for tag in TAG.finditer(page):
         if tag.start() > at:
             open_elements[-1].items.append(page[at : tag.start()])
@@ -83,6 +92,14 @@ def parse(page: str) -> Element:
         open_elements[-1].items.append(None)
         if name not in STRUCTURE:
             continue
+        if deeper and tag[2]:
+            if name in deeper[-DEEPEST:]:
+                while deeper.pop() != name:
+                    pass
+            continue
+        if len(open_elements) > DEEPEST and not tag[2]:
+            deeper.append(name)
+            continue
         opened = [element.name.split(" ")[0] for element in open_elements]
         if tag[2]:
             if name in opened:
@@ -90,8 +107,9 @@ def parse(page: str) -> Element:
             continue
         if name == "body" or name in ("li", "td") and opened[-1] == name:
             del open_elements[1 if name == "body" else -1 :]
-        words = " ".join(a or b or c for a, b, c in NAMED.findall(tag[4]))
-        element = Element(f"{name} {words.lower()}".strip())
+        named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in NAMED.findall(tag[4])]
+        words = [value for kind, value in named if kind != "id" or FURNITURE_NAME.fullmatch(value)]
+        element = Element(" ".join([name, *words]))
         open_elements[-1].items.append(element)
         open_elements.append(element)
         elements.append(element)
@@ -113,7 +131,7 @@ class Part:
     text: str | None
     parts: list[Part]
     role: str = OTHER
-    same: list[str] | None = None  # digests of the element, or of all its repeats, if every page has the same
+    same: list[str] | frozenset[str] | None = None  # digests of the element, or of all its repeats, if every page has the same
     pages: int = 1
 
 
@@ -122,7 +140,8 @@ def as_wrapper(element: Element) -> Part:
     parts: list[Part] = []
     for child in map(as_wrapper, element.children()):
         if parts and parts[-1].name == child.name:
-            run = parts[-1].same + child.same
+            run = parts[-1].same
+            run += child.same
             parts[-1] = align(parts[-1], child)
             parts[-1].repeated, parts[-1].same, parts[-1].pages = True, run, 1
         else:
@@ -185,13 +204,13 @@ def give_roles(part: Part, role: str = OTHER) -> bool:
 
 
 def keep_fixed(part: Part, least: int, judged: bool = True) -> None:
-    """Leave ``same`` only where it makes furniture: at least ``least`` pages have it alike, but not the article as a whole."""
+    """Leave ``same`` only where it makes furniture: at least ``least`` pages have it alike, outside the article."""
     fixed = judged and part.pages >= least and part.same is not None and any(part.same)
     holder = part.name.split(" ")[0] in HOLDERS
     if not fixed or holder:
         part.same = None
     for inner in part.parts:
-        keep_fixed(inner, least, judged and not (fixed and holder))
+        keep_fixed(inner, least, judged and not (fixed and holder) and part.name.split(" ")[0] not in ("article", "main"))
 
 
 def infer_wrapper(pages: list[str]) -> str:
@@ -205,7 +224,7 @@ def infer_wrapper(pages: list[str]) -> str:
 
 @functools.lru_cache(4096)
 def read_wrapper(text: str) -> Part:
-    build = lambda name, optional, repeated, fixed, parts, role, same: Part(name, optional, repeated, fixed, [build(*p) for p in parts], role, same)
+    build = lambda name, optional, repeated, fixed, parts, role, same: Part(name, optional, repeated, fixed, [build(*p) for p in parts], role, same and frozenset(same))
     return build(*json.loads(text))
 
 

@@ -29,6 +29,9 @@ SHARD = 8192
 AT_ONCE = 256
 AUDITED = 32
 AUDIT_RECALL = 0.95
+#: A wider beam costs more than comparing all vectors of a shard.
+WIDEST = 1024
+EXACT_AT_ONCE = 128
 SHARDS = "label int, width int, block int, blocks int, ids binary, copies binary, vectors binary, layers array<binary>"
 
 
@@ -45,18 +48,18 @@ def build_shard(table: pa.Table) -> pa.Table:
     ).append_column("layers", pa.array([[packed(layer) for layer in graph.layers]]))
 
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, beam: int = 64) -> int:
-    """The narrowest beam, by doubling, whose ten nearest agree with an exact search of some queries."""
+def audited_beam(graph: SmallWorld, queries: np.ndarray, beam: int = 64) -> int | None:
+    """The narrowest beam, by doubling, whose ten nearest agree with an exact search of some queries; None if no beam does."""
     sample = queries[:: max(1, len(queries) // AUDITED)].astype(np.float32)
     exact = sample @ graph.vectors.T
     nearest = min(10, exact.shape[1])
     bar = np.partition(exact, -nearest, 1)[:, -nearest][:, None] - 1e-6
-    while beam < len(graph.vectors):
+    while beam < min(len(graph.vectors), WIDEST):
         _, scores = graph.search(sample, beam)
         if (scores[:, :nearest] >= bar).mean() >= AUDIT_RECALL:
-            break
+            return beam
         beam *= 2
-    return min(beam, len(graph.vectors))
+    return None
 
 
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -87,10 +90,10 @@ def _link_shards(similarity: float):
         if same:
             parent[len(ids) :] = np.arange(len(ids))
         for start in range(0, len(ids), AT_ONCE):
-            rows, width = np.arange(start, min(len(ids), start + AT_ONCE)), beam
-            while len(rows):
-                near, scores = graph.search(queries[rows], width)
-                full = (scores[:, -1] >= similarity - 1e-3) & (width < len(other_ids))
+            rows = np.arange(start, min(len(ids), start + AT_ONCE))
+            if beam:
+                near, scores = graph.search(queries[rows], beam)
+                full = scores[:, -1] >= similarity - 1e-3
                 maybe = (scores >= similarity - 1e-3) & ~full[:, None]
                 query, node = np.repeat(rows, maybe.sum(1)), near[maybe]
                 sure = (queries[query] * points[node]).sum(1) >= similarity
@@ -101,7 +104,17 @@ def _link_shards(similarity: float):
                 if not same:
                     np.add.at(other_links, node, copies[query])
                 parent = unite(parent, query, node + len(ids))
-                rows, width = rows[full], min(4 * width, len(other_ids))
+                rows = rows[full]
+            # More links than the beam holds, or no beam to trust: every vector of the shard is compared.
+            for part in np.array_split(rows, -(-len(rows) // EXACT_AT_ONCE)) if len(rows) else ():
+                hits = queries[part] @ points.T >= similarity
+                if same:
+                    hits[np.arange(len(part)), part] = False
+                links[part] += hits @ other_copies
+                if not same:
+                    other_links += copies[part] @ hits
+                query, node = np.nonzero(hits)
+                parent = unite(parent, part[query], node + len(ids))
         everyone = np.concatenate([ids, other_ids])
         counts = np.concatenate([links, other_links])
         linked = counts > 0

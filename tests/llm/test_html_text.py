@@ -1,6 +1,7 @@
 """Main text of made-up pages that share a template."""
 
 import json
+import time
 
 from cardsentry.llm import html_text
 
@@ -70,3 +71,25 @@ def test_text_that_all_pages_of_a_host_share_is_furniture():
     assert html_text.main_text(f"<body>{top}</body>", wrapper) == "Daily Home About"
     versions = html_text.read_wrapper(html_text.infer_wrapper(pages[:1] * 5))
     assert html_text.main_text(pages[0], versions) == "Daily Home About a Price a"
+
+
+def test_article_text_that_pages_share_stays():
+    note = '<div class="summary">Read with care.</div>'
+    pages = [f"<body><article>{note}<div>{text}</div></article></body>" for text in "abcd"]
+    wrapper = html_text.read_wrapper(html_text.infer_wrapper(pages))
+    assert html_text.main_text(pages[0], wrapper) == "Read with care. a"
+
+
+def test_comments_and_menus_by_compound_names():
+    odd = '<div class="user-comments">no</div><section id="discussion">no</section><div class="top-links">no</div><div class="links">yes</div>'
+    text = f'<article>a{odd}<div id="item-7">b</div></article>'
+    assert html_text.main_text(text, html_text.read_wrapper(html_text.infer_wrapper([text]))) == "a yes b"
+
+
+def test_deep_and_wide_pages_take_little_time():
+    started = time.perf_counter()
+    deep = "<article>x" + "<div>" * 100_000 + "deep" + "</div>" * 100_000 + "end</article><footer>no</footer>"
+    lists = ["<article>" + "".join(f'<li id="i{k}-{n}">{n}</li>' for n in range(50_000)) + "</article>" for k in range(2)]
+    for pages, text in (([deep], "x deep end"), (lists, " ".join(map(str, range(50_000))))):
+        assert html_text.main_text(pages[0], html_text.read_wrapper(html_text.infer_wrapper(pages))) == text
+    assert time.perf_counter() - started < 30

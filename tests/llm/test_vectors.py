@@ -1,6 +1,7 @@
 """Vector links and nearest vectors, against all pairs."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -74,3 +75,14 @@ def test_graph_finds_nearest_vectors():
 
 def test_chi_square_points():
     assert nearest.chi_square_point(0.95, 8) == pytest.approx(15.507, abs=1e-3)
+
+
+def test_dense_groups_are_linked_in_full(spark):
+    pick = np.random.default_rng(2)
+    centre = pick.normal(size=16)
+    rows = [(i, (centre + 0.02 * pick.normal(size=16)).tolist(), 1) for i in range(8000)] + [(9000, (-centre).tolist(), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    started = time.perf_counter()
+    found = {(row.n_links, row.component_id): row["count"] for row in vector_links.linked_vectors(table).groupBy("n_links", "component_id").count().collect()}
+    assert found == {(7999, 0): 8000, (0, 9000): 1}
+    assert time.perf_counter() - started < 120
