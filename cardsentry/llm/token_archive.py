@@ -12,9 +12,10 @@ Defined results: a null text is empty and has only the end id; rows with a null
 from __future__ import annotations
 
 import functools
+import string
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from cardsentry.llm.bpe import byte_letters
 from cardsentry.llm.rans import FrequencyTable, decode_block, encode_block
-from cardsentry.llm.tokenizer_text import Memory, lowered, parts, split_words
+from cardsentry.llm.tokenizer_text import lowered, parts, split_words
 
 SEGMENT = 1 << 22
 BLOCK = 1 << 20
@@ -36,6 +37,22 @@ FIRST_COMBINING = "\u0300"
 ARCHIVE = "part int, segment int, n_ids long, doc_ids binary, no_id long, lengths binary, frequencies binary, blocks array<binary>"
 
 
+class KnownWords(dict):
+    """Ids of the words met last, as little-endian 32-bit numbers; words that are missing are encoded when asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]):
+        super().__init__()
+        self.encode, self.older = encode, older
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.encode(word)
+        if len(word) <= 64:
+            self[word] = found
+        return found
+
+
 class WordTokenizer:
     """The library's ids of whole texts, as little-endian 32-bit numbers; each word is encoded once."""
 
@@ -44,32 +61,28 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
-        self.known = Memory(REMEMBERED)
+        self.packed = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        self.known = KnownWords(self._encode, {})
 
     def _encode(self, word: str) -> bytes:
-        # A sign after letters is a piece of its own, if they are letters in lower case too.
-        if word[-1] in ".,!?;:" and word[:-1].lower().isalpha():
-            return self._word(word[:-1]) + self._word(word[-1])
+        # Signs after letters are a piece of their own, if they are letters in lower case too.
+        letters = word.rstrip(string.punctuation)
+        if len(letters) < len(word) and letters.lower().isalpha():
+            return self.known[letters] + self.known[word[len(letters) :]]
         lower = word.lower()
-        if lower.isalpha() and max(lower) < FIRST_COMBINING:
+        if lower.isalpha() and (lower.isascii() or max(lower) < FIRST_COMBINING):
             # One piece that needs no normalising: only the merges are left to do.
-            ids = [token.id for token in self.merge(lower if lower.isascii() else "".join(map(LETTERS.__getitem__, lower.encode())))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _word(self, word: str) -> bytes:
-        found = self.known.recent.get(word)
-        if found is None:
-            found = self.known.find(word)
-        if found is None:
-            found = self._encode(word)
-            if len(word) <= 64:
-                self.known.keep(word, found)
-        return found
+            tokens = self.merge(lower if lower.isascii() else "".join(map(LETTERS.__getitem__, lower.encode())))
+            return b"".join([self.packed[token.id] for token in tokens])
+        return b"".join(map(self.packed.__getitem__, self.tokenizer.encode(word, add_special_tokens=False).ids))
 
     def encode(self, text: str) -> bytes:
-        return b"".join([b"".join(map(self._word, split_words(lowered(part)))) for part in parts(text)])
+        out = []
+        for part in parts(text):
+            if len(self.known) >= REMEMBERED // 2:
+                self.known = KnownWords(self._encode, dict(self.known))
+            out += map(self.known.__getitem__, split_words(lowered(part)))
+        return b"".join(out)
 
 
 @functools.lru_cache(1)
