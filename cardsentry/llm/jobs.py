@@ -50,10 +50,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document: counts, a digest of the base rules' spans, and all spans."""
+def leaked_secrets(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document: counts, a digest of the base rules' spans, and all spans.
+
+    Name the ledger of earlier runs to scan only texts and rule versions that it
+    lacks; without a name, a new one is begun and everything is scanned.
+    """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ledger = secret_scan.scan_unseen(documents)
+    ledger = secret_scan.update_ledger(documents, ledger_path or f"{work_folder(spark, 'secret-scan')}/ledger")
     found = secret_scan.spans_of_paths(documents, ledger).select("doc_id", "spans")
     count = lambda rule: F.size(F.filter("spans", lambda s: s["rule"] == rule.name)).cast("long")
     base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.rows import unpack_row, with_row
 
 SPAN = "struct<start:int,rank:int,end:int,rule:string,version:int>"
 MASK = "[secret]"
+CHUNK = 4096
 
 
 @dataclass(frozen=True)
@@ -68,33 +69,22 @@ def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def find_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of the rule's leftmost non-overlapping matches, in code points, end exclusive.
+def measure_matches(text: Column, rule: Rule, rank: int) -> Column:
+    """Lengths of the rule's leftmost non-overlapping matches and of the gaps before them, in code points.
 
-    The pieces between matches and the matches themselves alternate, so running
-    lengths give the positions.
+    What follows the last match comes as one more gap.
     """
-    pattern = F.lit(rule.pattern)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.arrays_zip(
-        F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(hits)).alias("gap"),
-        hits.alias("hit"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.value)).alias("value"),
+        F.split(text, rule.pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.value)).alias("value"),
     )
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-
-    def step(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["hit"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-            F.lit(rule.name).alias("rule"), F.lit(rule.version).alias("version"),
-        )
-        found = F.when(F.length(piece["value"]) >= rule.least, F.concat(so_far["found"], F.array(span)))
-        return F.struct(end.alias("at"), found.otherwise(so_far["found"]).alias("found"))
-
-    spans = F.aggregate(pieces, nothing, step, lambda so_far: so_far["found"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    measured = F.transform(pieces, lambda piece, place: F.struct(
+        F.lit(rank).alias("rank"), F.lit(rule.name).alias("rule"), F.lit(rule.version).alias("version"),
+        place.alias("place"), F.length(piece["gap"]).alias("gap"), F.length(piece["hit"]).alias("hit"),
+        (F.length(piece["value"]) >= rule.least).alias("counts"),
+    ))
+    return F.when(text.rlike(rule.pattern), measured)
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
@@ -115,24 +105,46 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
             .withColumn("rules", F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>"))))
             .where(F.size("rules") > 0)
         )
-    none = F.array().cast(f"array<{SPAN}>")
-    found = [
-        F.when(F.array_contains("rules", rule.key), find_spans(F.col("text"), rule, rank)).otherwise(none)
+    measured = F.array_compact(F.array(*[
+        F.when(F.array_contains("rules", rule.key), measure_matches(F.col("text"), rule, rank))
         for rank, rule in enumerate(rules)
-    ]
-    return todo.select("blob", "rules", F.coalesce(F.array_sort(F.concat(*found)), none).alias("spans"))
+    ]))
+    # One row for each match, so that running sums give the positions in linear time.
+    matches = todo.select("blob", "rules", F.explode_outer(F.flatten(measured)).alias("match")).select("blob", "rules", "match.*")
+    so_far = Window.partitionBy("blob", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("hit")).over(so_far).cast("int"))
+    span = F.struct((F.col("end") - F.col("hit")).alias("start"), "rank", "end", "rule", "version").cast(SPAN)
+    return placed.groupBy("blob").agg(
+        F.first("rules").alias("rules"), F.array_sort(F.collect_list(F.when(F.col("counts"), span))).alias("spans")
+    )
+
+
+def update_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
+    """Scan what the ledger stored at ``path`` lacks, append it there, and return the whole ledger.
+
+    A missing ledger is begun. Runs at the same time may scan a text twice, which
+    changes no finding.
+    """
+    spark = versions.sparkSession
+    empty = spark.range(0).select(
+        F.lit("").alias("blob"), F.array().cast("array<string>").alias("rules"), F.array().cast(f"array<{SPAN}>").alias("spans")
+    )
+    empty.write.mode("ignore").parquet(path)
+    scan_unseen(versions, spark.read.parquet(path), rules).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def findings(ledger: DataFrame, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
+    """One row, ``blob`` and ``span``, for each finding of the current rule versions."""
+    current = [rule.key for rule in rules]
+    return ledger.select("blob", F.explode("spans").alias("span")).where(
+        F.concat_ws("@", "span.rule", "span.version").isin(current)
+    )
 
 
 def spans_of_paths(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
     """``versions`` with the column ``spans``: all findings of the current rule versions in its text."""
-    current = F.array(*[F.lit(rule.key) for rule in rules])
-    in_force = F.filter("spans", lambda s: F.array_contains(current, F.concat_ws("@", s["rule"], s["version"])))
-    found = (
-        ledger.withColumn("spans", in_force)
-        .where(F.size("spans") > 0)
-        .groupBy("blob")
-        .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
-    )
+    found = findings(ledger, rules).groupBy("blob").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     joined = with_row(versions, blob_id(F.col("text")).alias("blob")).join(found, "blob", "left")
     filled = joined.withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")))
     return unpack_row(filled, versions.columns, "spans")
@@ -143,17 +155,30 @@ def render(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])), ",")
 
 
-def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``[secret]``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(so_far: Column, span: Column) -> Column:
-        before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(span["start"] < so_far["at"], so_far["out"])
-            .otherwise(F.concat(so_far["out"], before, F.lit(MASK))).alias("out"),
+def between(chunks: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` of a text cut into chunks of ``CHUNK`` characters."""
+    first, last = (F.floor(place / CHUNK).cast("int") for place in (start, end))
+    head = F.substring(F.get(chunks, first), start % CHUNK + 1, F.least(end - start, F.lit(CHUNK)))
+    middle = F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0)))
+    tail = F.when(last > first, F.substring(F.get(chunks, last), F.lit(1), end % CHUNK))
+    return F.concat_ws("", head, middle, tail)
+
+
+def mask_secrets(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
+    """``versions`` with every finding, or run of overlapping findings, in ``text`` replaced by ``[secret]``."""
+    earlier = Window.partitionBy("blob").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.struct(F.coalesce(F.max("span.end").over(earlier), F.lit(0)).alias("start"), F.col("span.start").alias("end"))
+    gaps = (
+        findings(ledger, rules).select("blob", "span.end", kept.alias("gap")).groupBy("blob")
+        .agg(
+            F.array_sort(F.collect_set(F.when(F.col("gap.start") <= F.col("gap.end"), F.col("gap")))).alias("gaps"),
+            F.max("end").alias("rest"),
         )
-
-    rest = lambda so_far: F.concat(so_far["out"], F.substring(text, so_far["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    )
+    joined = with_row(versions, blob_id(F.col("text")).alias("blob")).join(gaps, "blob", "left")
+    chunks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    ends = F.array_append("gaps", F.struct(F.col("rest").alias("start"), F.length("row.text").alias("end")))
+    # The chunks are an element here, so that they are cut once and not for each gap.
+    masked = F.transform(F.array(chunks), lambda cut: F.array_join(F.transform(ends, lambda gap: between(cut, gap["start"], gap["end"])), MASK))
+    text = F.when(F.col("gaps").isNotNull(), masked[0]).otherwise(F.col("row.text"))
+    return unpack_row(joined.select("row", text.alias("text")), versions.columns, "text")
