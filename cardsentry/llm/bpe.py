@@ -1,11 +1,13 @@
 """Byte-pair encoding and decoding as streams.
 
 Encoding cuts a text into words and words into pieces (letters, single digits,
-other signs), which are merged on their own. Long pieces go through a transducer
+other signs), which are merged on their own. Each piece goes through a transducer
 that never holds the whole piece: no token is longer than the longest one of the
 merge list, so the encoding of any longer text passes through one of the last
 positions within that length. Tokens on which the encodings of all those prefixes
-agree are stable and leave at once.
+agree are stable and leave at once. The merge list itself is applied only to learn
+whether two tokens can be neighbours. Ids of recent pieces of usual length are
+remembered.
 
 Decoding is a state machine too: ids give bytes, and characters leave when their
 last byte has come.
@@ -100,7 +102,7 @@ class Merges:
             ids = out
         return ids
 
-    @functools.lru_cache(1 << 16)
+    @functools.lru_cache(1 << 18)
     def _adjacent(self, left: bytes, right: bytes, ends: bool) -> bool:
         """Whether two tokens stay as they are when they meet."""
         symbols = [self.inner[byte] for byte in left + right]
@@ -111,10 +113,15 @@ class Merges:
     def _last_length(self, text: bytearray, lengths: list[int], fixed: int, ends: bool) -> int:
         """Length of the last token of the text so far; no token begins before ``fixed``."""
         tokens = self.last_tokens if ends else self.inner_tokens
-        for start in range(max(fixed, len(text) - self.lookahead), len(text)):
-            right, before = bytes(text[start:]), lengths[start]
-            if right in tokens and (not before or self._adjacent(bytes(text[start - before : start]), right, ends)):
-                return len(right)
+        low = max(fixed, len(text) - self.lookahead)
+        tail = bytes(text[low:])
+        for place in range(len(tail)):
+            right = tail[place:]
+            if right in tokens:
+                start = low + place
+                before = lengths[start]
+                if not before or self._adjacent(bytes(text[start - before : start]), right, ends):
+                    return len(right)
         raise ValueError("the merge list does not keep its own tokens")
 
     def stream(self, piece: Iterable[int]) -> Iterator[int]:
@@ -154,10 +161,9 @@ class Merges:
         if (known := self.pieces.recent.get(piece) or self.pieces.find(piece)) is not None:
             return known
         data = piece.encode()
-        if len(data) > LONG:
-            return tuple(self.stream(data))
-        found = tuple(self.same[i] for i in self.merge([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]))
-        self.pieces.keep(piece, found)
+        found = tuple(map(self.same.__getitem__, self.stream(data)))
+        if len(data) <= LONG:
+            self.pieces.keep(piece, found)
         return found
 
     def word_ids(self, word: str) -> tuple[int, ...]:
