@@ -21,6 +21,7 @@ from __future__ import annotations
 import codecs
 import functools
 import hashlib
+import itertools
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -110,17 +111,19 @@ class Merges:
             symbols[-1] = self.last[right[-1]]
         return self.merge(symbols) == [self.inner_tokens[left], (self.last_tokens if ends else self.inner_tokens)[right]]
 
-    def _last_length(self, text: bytearray, lengths: list[int], fixed: int, ends: bool) -> int:
-        """Length of the last token of the text so far; no token begins before ``fixed``."""
-        tokens = self.last_tokens if ends else self.inner_tokens
-        low = max(fixed, len(text) - self.lookahead)
-        tail = bytes(text[low:])
+    def _last_length(self, text: bytearray, lengths: list[int | None], fixed: int, end: int, last: bool = False) -> int:
+        """Length of the last token of the text up to ``end``; no token begins before ``fixed``."""
+        if not last and (known := lengths[end]) is not None:
+            return known
+        tokens, low = self.last_tokens if last else self.inner_tokens, max(fixed, end - self.lookahead)
+        tail = bytes(text[low:end])
         for place in range(len(tail)):
             right = tail[place:]
             if right in tokens:
                 start = low + place
-                before = lengths[start]
-                if not before or self._adjacent(bytes(text[start - before : start]), right, ends):
+                before = self._last_length(text, lengths, fixed, start)
+                if not before or self._adjacent(bytes(text[start - before : start]), right, last):
+                    lengths[end] = len(right)
                     return len(right)
         raise ValueError("the merge list does not keep its own tokens")
 
@@ -128,33 +131,33 @@ class Merges:
         """Ids of one piece, given as bytes; holds only the last stable token and what follows it.
 
         ``lengths[p]`` is the length of the last token when the text up to
-        position p is encoded; ``fixed`` is the end of the last stable token.
+        position p is encoded, once that was asked for; ``fixed`` is the end of
+        the last stable token.
         """
         text, lengths, fixed = bytearray(), [0], 0
         source = iter(piece)
-        byte = next(source, None)
-        while byte is not None:
-            following = next(source, None)
-            ends = following is None
-            text.append(byte)
-            lengths.append(self._last_length(text, lengths, fixed, ends))
-            byte = following
-            if ends or (len(text) - fixed) % (2 * self.lookahead) == 0:
-                live = {len(text)} if ends else set(range(len(text) - self.lookahead + 1, len(text) + 1))
-                while len(live) > 1:
-                    newest = max(live)
-                    live.remove(newest)
-                    live.add(newest - lengths[newest])
-                stable = position = live.pop()
-                tokens = []
-                while position > fixed:
-                    token = bytes(text[position - lengths[position] : position])
-                    tokens.append((self.last_tokens if ends and position == len(text) else self.inner_tokens)[token])
-                    position -= lengths[position]
-                yield from reversed(tokens)
-                if stable > fixed:
-                    fixed = lengths[stable]
-                    text, lengths = text[stable - fixed :], [0] * fixed + lengths[stable:]
+        following = bytes(itertools.islice(source, 2 * self.lookahead))
+        while following:
+            text += following
+            lengths += [None] * len(following)
+            following = bytes(itertools.islice(source, 2 * self.lookahead))
+            size, ends = len(text), not following
+            live = {size} if ends else set(range(size - self.lookahead + 1, size + 1))
+            while len(live) > 1:
+                newest = max(live)
+                live.remove(newest)
+                live.add(newest - self._last_length(text, lengths, fixed, newest))
+            stable = position = live.pop()
+            tokens = []
+            while position > fixed:
+                last = ends and position == size
+                start = position - self._last_length(text, lengths, fixed, position, last)
+                tokens.append((self.last_tokens if last else self.inner_tokens)[bytes(text[start:position])])
+                position = start
+            yield from reversed(tokens)
+            if stable > fixed:
+                kept = lengths[stable]
+                text, lengths, fixed = text[stable - kept :], [0] * kept + lengths[stable:], kept
 
     def piece_ids(self, piece: str) -> tuple[int, ...]:
         """Ids of one piece; pieces of usual length are remembered."""
