@@ -86,3 +86,15 @@ def test_dense_groups_are_linked_in_full(spark):
     found = {(row.n_links, row.component_id): row["count"] for row in vector_links.linked_vectors(table).groupBy("n_links", "component_id").count().collect()}
     assert found == {(7999, 0): 8000, (0, 9000): 1}
     assert time.perf_counter() - started < 120
+
+
+def test_usual_confidence_finds_nearly_all_nearest(spark):
+    pick = np.random.default_rng(5)
+    vectors = pick.standard_normal((40, 32))[pick.integers(0, 40, 4000)] + 0.4 * pick.standard_normal((4000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table.where("vec_id % 20 = 0"), table).collect()
+    product = vectors[::20] @ vectors.T
+    product[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = np.argsort(-product, 1)[:, :20]
+    right = sum(row.vec_id in best[row.query_id // 20] for row in found)
+    assert len(found) == 4000 and right >= 0.9 * 4000
