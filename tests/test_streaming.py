@@ -5,6 +5,7 @@ import json
 import os
 import time
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cardsentry.session import checkpoint_root
 from cardsentry.streaming import jobs, sources
 from cardsentry.streaming.replay import part_bounds, write_part
 from cardsentry.streaming.sinks import SinkPaths, dropped_as_late, read_sink, run_to_end, start_file_sink, to_kafka
-from cardsentry.streaming.stateful import RecentBreaches
+from cardsentry.streaming.stateful import BUCKETS, RecentBreaches
 from cardsentry.streaming.upsert import read_upserted, upsert_writer
 
 
@@ -290,6 +291,31 @@ def test_breach_rule_reads_only_rows_over_the_limit():
     assert [row[0] for _, row in RecentBreaches().breaches(kept, last, later)[1]] == [50_000]
 
 
+@pytest.mark.parametrize("rule", [jobs.travel_alerts, jobs.tagged_travel, jobs.breach_alerts])
+def test_keys_share_their_state(spark, scratch_dir, rule):
+    # A state entry for each user or card makes every one of them cost a call.
+    jobs.use_rocksdb_state(spark)
+    feed = _payments(spark, os.path.join(scratch_dir, "feed"), [[(i, i, 0) for i in range(2000)]])
+    query = run_to_end(start_file_sink(rule(jobs.decoded_feed(feed)), SinkPaths.under(scratch_dir, "out")))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= BUCKETS
+
+
+def test_breaches_of_many_cards_equal_brute_force():
+    rng = np.random.default_rng(3)
+    n = 4000
+    rows = pd.DataFrame({
+        "card_id": rng.integers(0, 40, n), "msg_id": range(n), "t": np.arange(n) // 2 - rng.integers(0, 90, n), "value": rng.integers(0, 9, n) * 1.0,
+        "user_id": 1, "latitude": None, "longitude": 2.0, "limit": rng.integers(2, 9, n) * 1.0, "timestamp": "",
+    })
+    rule, kept, found = RecentBreaches(), None, []
+    for first in range(0, n, 700):
+        pairs, kept = rule.of_all_cards(kept, rows[first : first + 700])
+        found += [(trigger, member[0]) for _, trigger, member in pairs]
+    assert found and sorted(found) == sorted(brute_force_breaches(rows))
+    newest = kept["card_id"].map(rows.groupby("card_id")["t"].max())
+    assert (kept["t"] > newest - 120).all() and kept["card_id"].nunique() == 40
+
+
 def test_stateless_jobs_equal_their_batch_forms(spark, tables):
     feed = batch.feed(spark, tables)
     same = lambda a, b: a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
