@@ -22,12 +22,15 @@ def row_id() -> Column:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; the others get a language if they had none and there was one to learn from."""
+    """Drop documents without a letter; the others get the language of their text, if there was one to learn from.
+
+    Given languages are what is learned from. Single ones may be wrong or missing.
+    """
     model = language.fit_language_model(docs)
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     found = with_row(lettered, language.predict_language(F.col("text"), model).alias("found"))
     learned = F.nullif("found.lang_pred", F.lit(language.UNDETERMINED))
-    return unpack_row(found.select("row", F.coalesce("row.lang", learned).alias("lang")), docs.columns, "lang")
+    return unpack_row(found.select("row", F.coalesce(learned, "row.lang").alias("lang")), docs.columns, "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source to its target, in training order: some documents come twice, some not at all."""
-    sized = cut_lineage(docs.select(row_id().alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size")))
+    """Take each language of each source to its target, in training order: some documents come twice, some not at all."""
+    source = F.struct("source", "lang").alias("source")
+    sized = cut_lineage(docs.select(row_id().alias("doc_id"), source, mixing.word_count(F.col("text")).alias("size")))
     taken = mixing.mix_sources(sized).groupBy(F.col("doc_id").alias("id")).agg(F.max("positions").alias("positions"))
     mixed = with_row(docs, row_id().alias("id")).join(taken, "id").withColumn("position", F.explode("positions"))
     return mixing.in_training_order(mixed, "id").select("row.*")

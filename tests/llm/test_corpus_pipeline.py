@@ -19,6 +19,16 @@ def test_languages(spark):
     assert kept == {doc_id: lang for doc_id, _, lang in learned} | {1: "de"}
 
 
+def test_identified_languages_decide_the_mix(spark):
+    # One of the few German texts has a wrong language, made up for the test.
+    rows = [(i, prose(i, 60, lang), lang) for i, lang in enumerate(["de"] * 40 + ["en"] * 400)]
+    docs = documents(spark, [*rows[:101], (1000, prose("wrong", 60, "de"), "en"), *rows[101:]])
+    found = stage("language identification")(spark, docs, "").cache()
+    assert {row.doc_id for row in found.where("lang = 'de'").collect()} == {*range(40), 1000}
+    mixed = stage("source mixing")(spark, found, "").where("lang = 'de'").groupBy("doc_id").count()
+    assert {row.doc_id: row["count"] for row in mixed.collect()} == {i: 2 for i in (*range(40), 1000)}
+
+
 def test_documents_stay_when_no_language_is_known(spark):
     docs = documents(spark, [(1, prose("a", 40)), (2, "123 456"), (3, None), (4, "", "en"), (5, "é")])
     assert {row.doc_id: row.lang for row in stage("language identification")(spark, docs, "").collect()} == {1: None, 5: None}
