@@ -28,9 +28,11 @@ def previous_row(
     carry: Sequence[str],
     segment_width: int,
     prefix: str = "prev_",
+    next_prefix: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: that column of the row just
-    before this one among rows of the same ``key`` in ``order``.
+    before this one among rows of the same ``key`` in ``order``. With
+    ``next_prefix``, the row just after it is added too, from the same shuffle.
 
     ``order`` lists the ordering columns, unique within a key. Its first
     column is a whole number (a time in seconds or microseconds) and segments
@@ -41,17 +43,16 @@ def previous_row(
     rows = df.withColumn(SEGMENT, F.floor(F.col(order[0]) / F.lit(segment_width)).cast("long"))
 
     # Last row of every (key, segment): a map-side-combined aggregation.
-    tails = rows.groupBy(key, SEGMENT).agg(
-        F.max_by(F.struct(*fields), F.struct(*order)).alias("_last")
-    )
+    ends = [F.max_by(F.struct(*fields), F.struct(*order)).alias("_last")]
     # Each segment's halo is the tail of the key's previous non-empty segment.
     # This window holds one row per segment of a key, never the key's rows.
     by_segment = Window.partitionBy(key).orderBy(SEGMENT)
-    halo = (
-        tails.withColumn("_prev_tail", F.lag("_last").over(by_segment))
-        .where(F.col("_prev_tail").isNotNull())
-        .select(key, SEGMENT, "_prev_tail.*")
-    )
+    around = [F.lag("_last").over(by_segment)]
+    if next_prefix:
+        ends.append(F.min_by(F.struct(*fields), F.struct(*order)).alias("_first"))
+        around.append(F.lead("_first").over(by_segment))
+    tails = rows.groupBy(key, SEGMENT).agg(*ends)
+    halo = tails.withColumn("_around", F.array_compact(F.array(*around))).select(key, SEGMENT, F.inline("_around"))
 
     rest = [c for c in df.columns if c not in (key, *fields)]
     members = rows.select(key, SEGMENT, *fields, *rest).withColumn(HALO, F.lit(False))
@@ -63,10 +64,12 @@ def previous_row(
     # they are collapsed there without a shuffle of their own.
     combined = members.unionByName(halo_rows).repartition(key, SEGMENT).distinct()
     within = Window.partitionBy(key, SEGMENT).orderBy(*order)
-    prev = F.lag(F.struct(*carry)).over(within)
-    out = combined.withColumn("_prev", prev).where(~F.col(HALO))
+    found = {prefix: F.lag(F.struct(*carry)).over(within)}
+    if next_prefix:
+        found[next_prefix] = F.lead(F.struct(*carry)).over(within)
+    out = combined.select("*", *[row.alias(f"_{name}") for name, row in found.items()]).where(~F.col(HALO))
     return out.select(
-        *df.columns, *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry]
+        *df.columns, *[F.col(f"_{name}.{c}").alias(name + c) for name in found for c in carry]
     )
 
 

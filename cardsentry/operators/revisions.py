@@ -64,9 +64,8 @@ def travel_versions(clean: DataFrame, settings: RuleSettings, keep: Callable[[Da
     width = settings.travel_segment_seconds
     rows = clean.where(has_position(clean)).select("user_id", *ROW)
     backwards = ("_t", "_id")
-    linked = previous_row(rows, "user_id", ("t", "txn_id"), ROW, width)
-    reverse = linked.withColumn("_t", -F.col("t")).withColumn("_id", -F.col("txn_id"))
-    linked = keep(previous_row(reverse, "user_id", backwards, ROW, width, "next_"))
+    linked = keep(previous_row(rows, "user_id", ("t", "txn_id"), ROW, width, next_prefix="next_"))
+    linked = linked.withColumn("_t", -F.col("t")).withColumn("_id", -F.col("txn_id"))
     event_day = F.floor(F.col("t") / DAY_SECONDS)
     low, high, ahead = linked.agg(F.min("day"), F.max("day"), F.max(event_day - F.col("day"))).first()
     if low is None:

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from cardsentry.operators import incidents, revisions, sweep
+from cardsentry.operators.ordering import previous_row
 from cardsentry.operators.validate import clean_transactions
 from cardsentry.plans import reference_sql
 from cardsentry.schema import DEFAULT_SETTINGS
@@ -67,3 +68,12 @@ def test_incidents(spark, rows):
     flagged = incidents.flagged_transactions(clean(spark, rows), SHORT_SEGMENTS)
     sql = reference_sql.ALERT_INCIDENTS.replace("> 1800", "> 5")
     compare(spark, rows, incidents.group_incidents(flagged, gap_seconds=5, segment_seconds=7), sql)
+
+
+def test_both_neighbours_come_from_one_shuffle(spark):
+    times = [0, 1, 1, 9, 10, 35, 36, 70]
+    rows = [(user, t, i) for user in (1, 2) for i, t in enumerate(times[user:])]
+    table = spark.createDataFrame(rows + rows[:3], "user_id INT, t BIGINT, id BIGINT")
+    found = previous_row(table, "user_id", ("t", "id"), ("id",), 10, next_prefix="next_")
+    want = {(u, i, i - 1 if i else None, i + 1 if i + 1 < len(times) - u else None) for u, _, i in rows}
+    assert sorted(map(str, want)) == sorted(str((r.user_id, r.id, r.prev_id, r.next_id)) for r in found.collect())
