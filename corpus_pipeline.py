@@ -16,6 +16,10 @@ from cardsentry.session import cut_lineage, work_folder
 from cardsentry.sources.tables import read_table
 
 
+#: Score from which the language found in a text outweighs the given one.
+CLEAR = 0.5
+
+
 def row_id() -> Column:
     """Tells rows apart that share a ``doc_id``, or have none, but not repeated rows."""
     return F.xxhash64("doc_id", "text")
@@ -24,13 +28,14 @@ def row_id() -> Column:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; the others get the language of their text, if there was one to learn from.
 
-    Given languages are what is learned from. Single ones may be wrong or missing.
+    Given languages are what is learned from. Single ones may be wrong or missing; one stays
+    if the text is not clear enough to tell better.
     """
     model = language.fit_language_model(docs)
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     found = with_row(lettered, language.predict_language(F.col("text"), model).alias("found"))
     learned = F.nullif("found.lang_pred", F.lit(language.UNDETERMINED))
-    return unpack_row(found.select("row", F.coalesce(learned, "row.lang").alias("lang")), docs.columns, "lang")
+    return unpack_row(found.select("row", F.coalesce(F.when(F.col("found.score") >= CLEAR, learned), "row.lang", learned).alias("lang")), docs.columns, "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
