@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -141,3 +142,11 @@ def test_repeated_keys_take_the_last_value(spark):
     feed = spark.createDataFrame([(1, None, payload)], "msg_id BIGINT, record_ts TIMESTAMP, payload STRING")
     assert messages.ingest_rejects(feed).count() == 0
     assert messages.ingest_transactions(feed).first()["value"] == 7.0
+
+
+def test_decoding_stays_small_enough_to_be_compiled(spark, capsys):
+    # The JVM only interprets methods of more than 8000 bytes.
+    rows = feed(spark, [json.dumps(GOOD)])
+    messages.with_event_seconds(messages.ingest_transactions(rows)).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
