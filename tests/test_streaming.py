@@ -15,7 +15,7 @@ from cardsentry.operators.enrich import enrich_transactions
 from cardsentry.plans import batch
 from cardsentry.session import checkpoint_root
 from cardsentry.streaming import jobs, sources
-from cardsentry.streaming.replay import part_bounds, write_part
+from cardsentry.streaming.replay import arriving_parts, part_bounds, write_part
 from cardsentry.streaming.sinks import SinkPaths, dropped_as_late, read_sink, run_to_end, start_file_sink, to_kafka
 from cardsentry.streaming.stateful import BUCKETS, RecentBreaches
 from cardsentry.streaming.upsert import read_upserted, upsert_writer
@@ -316,6 +316,26 @@ def test_breaches_of_many_cards_equal_brute_force():
     assert (kept["t"] > newest - 120).all() and kept["card_id"].nunique() == 40
 
 
+def test_only_rows_near_a_trigger_are_read_one_by_one():
+    # A busy card with one group of payments over its limit.
+    rows = pd.DataFrame({"card_id": 1, "t": np.arange(5000) * 5, "value": 1.0, "limit": 100.0, "new": True})
+    rows.loc[[2000, 2001, 2002], "value"] = 200.0
+    assert np.flatnonzero(RecentBreaches().busy(rows)).tolist() == list(range(2000, 2012))
+
+
+def test_a_replay_reads_its_rows_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    rows, feed = spark.range(100).mapInPandas(counted, "id BIGINT"), os.path.join(scratch_dir, "feed")
+    arrived = [spark.read.parquet(f"{feed}/part-*").count() for _ in arriving_parts(rows, "id", [(0, 30), (30, 60), (60, 100)], feed, f"{scratch_dir}/staging")]
+    assert arrived == [30, 60, 100] and read.value == 100
+
+
 def test_stateless_jobs_equal_their_batch_forms(spark, tables):
     feed = batch.feed(spark, tables)
     same = lambda a, b: a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
