@@ -41,7 +41,7 @@ def _segment(t: Column, width: int) -> Column:
     return F.floor(t / F.lit(width)).cast("long")
 
 
-def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool, arrival: str | None = None) -> DataFrame:
+def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool, arrival: str | None = None, triggers_only: bool = False) -> DataFrame:
     """Rows of every (card, segment, limit) with ``n_over``: trailing rows over ``_lim``.
 
     Each segment holds its own rows, those of the lookback before it and, with
@@ -50,7 +50,9 @@ def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool,
     ``0 <= _offset < breach_segment_seconds``. Limits are those of rows that can
     be triggers there, which earlier rows cannot. With ``arrival``, the counts
     are repeated for each different value of that column in a segment, over the
-    rows that had arrived by then (``_as_of``).
+    rows that had arrived by then (``_as_of``). With ``triggers_only``, segments
+    that cannot have a trigger are left out, before anything else is done with
+    their rows: those with too few rows over the least limit.
     """
     width, back = settings.breach_segment_seconds, settings.lookback_seconds
     if width < back:
@@ -61,8 +63,15 @@ def _counted(rows: DataFrame, settings: RuleSettings, id_col: str, ahead: bool,
     if ahead:
         segments.append(F.when(inside < back - 1, own - 1))
     placed = rows.withColumn(SEG, F.explode(F.array_compact(F.array(*segments))))
-    placed = placed.repartition("card_id", SEG).distinct().withColumn(OFFSET, F.col("t") - F.col(SEG) * width)
+    placed = placed.repartition("card_id", SEG)
     keys = ["card_id", SEG]
+    if triggers_only:
+        segment = Window.partitionBy(*keys)
+        # Copies of a row still count here, which leaves out no segment too many.
+        least = F.min(F.when(F.col("t") >= F.col(SEG) * width, F.col("limit"))).over(segment)
+        counted = placed.withColumn("_least", least).withColumn("_n", F.count_if(F.col("value") > F.col("_least")).over(segment))
+        placed = counted.where(F.col("_n") >= settings.breach_min_count).drop("_least", "_n")
+    placed = placed.distinct().withColumn(OFFSET, F.col("t") - F.col(SEG) * width)
     if arrival:
         arrivals = F.collect_set(arrival).over(Window.partitionBy(*keys))
         placed = placed.withColumn("_arrivals", arrivals).withColumn(AS_OF, F.explode("_arrivals")).drop("_arrivals")
@@ -166,7 +175,7 @@ def breach_members(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
     ``last(..., ignorenulls)`` in reverse time order, so no pair of rows is ever
     formed.
     """
-    flagged = _members(_counted(clean, settings, id_col, ahead=True), settings, id_col, [SEG])
+    flagged = _members(_counted(clean, settings, id_col, ahead=True, triggers_only=True), settings, id_col, [SEG])
     # A row flagged under two limits of its segment appears once per limit, in one partition.
     return flagged.select(*clean.columns, SEG).distinct().drop(SEG)
 
@@ -198,7 +207,7 @@ def first_breach_days(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTING
     A row stays a member, since later arrivals only add members and triggers.
     """
     rows = clean.select(id_col, "card_id", "user_id", "t", "value", "limit", arrival)
-    flagged = _members(_counted(rows, settings, id_col, ahead=True, arrival=arrival), settings, id_col, [SEG, AS_OF])
+    flagged = _members(_counted(rows, settings, id_col, ahead=True, arrival=arrival, triggers_only=True), settings, id_col, [SEG, AS_OF])
     return flagged.groupBy("card_id", SEG, id_col, "user_id").agg(F.min(AS_OF).alias(arrival)).drop(SEG)
 
 
@@ -210,7 +219,7 @@ def strongest_triggers(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTIN
     costs no more than its seconds.
     """
     rows = clean.select(id_col, "card_id", "user_id", "t", "value", "limit")
-    counted = _counted(rows, settings, id_col, ahead=True)
+    counted = _counted(rows, settings, id_col, ahead=True, triggers_only=True)
     size = F.when(_is_trigger(settings), F.col("n_over"))
     same_second = (
         Window.partitionBy("card_id", SEG, LIM, "t").orderBy(F.col(id_col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

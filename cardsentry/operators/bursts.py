@@ -30,12 +30,14 @@ def user_minute_counts(
 ) -> DataFrame:
     """Rows per user and fixed, epoch-aligned minute of ``time_col`` (epoch seconds).
 
-    Identical copies of a row count once; they are collapsed inside the
-    (user, minute) shuffle that the count needs anyway.
+    Identical copies of a row count once: they share a rank, and the rank of a
+    minute's last row is the count. One sort does it, however many rows there are.
     """
     width = settings.burst_window_seconds
-    keyed = _by_minute(clean.select("user_id", id_col, time_col), width, time_col)
-    counts = keyed.groupBy("user_id", "_w").agg(F.count(F.lit(1)).alias("n"))
+    keyed = clean.select("user_id", id_col, time_col, _minute_start(F.col(time_col), width).alias("_w"))
+    minute = Window.partitionBy("user_id", "_w").orderBy(id_col, time_col)
+    ranked = keyed.withColumn("n", F.dense_rank().over(minute).cast("long")).withColumn("_next", F.lead(F.lit(True)).over(minute))
+    counts = ranked.where(F.col("_next").isNull())
     return counts.select(
         "user_id",
         F.timestamp_seconds("_w").alias("window_start"),

@@ -137,3 +137,12 @@ def test_limit_breaches_with_wider_segments(spark, case):
 def test_travel_with_wider_segments(spark, case):
     rows, order, want = TRAVEL_CASES[case]
     assert ids(travel.impossible_travel(clean(spark, rows), WIDER_SEGMENTS, order=order)) == want
+
+
+def test_quiet_cards_are_left_out_before_triggers_are_sought(spark):
+    # Card 1 has three payments over a limit, card 2 has one; every row has a copy.
+    rows = [(card * 10 + i, card, 1, 1000 + i, 50.0, 10.0) for card, n in ((1, 3), (2, 1)) for i in range(n)] * 2
+    placed = spark.createDataFrame(rows, "txn_id BIGINT, card_id BIGINT, user_id BIGINT, t BIGINT, value DOUBLE, `limit` DOUBLE")
+    counted = breaches._counted(placed, RuleSettings(), "txn_id", ahead=True, triggers_only=True)
+    assert sorted((r.txn_id, r.n_over) for r in counted.collect()) == [(10, 1), (11, 2), (12, 3)]
+    assert [(r.user_id, r.n) for r in bursts.user_minute_counts(placed).collect()] == [(1, 4)]
