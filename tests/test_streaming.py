@@ -362,6 +362,20 @@ def test_independent_live_rules_are_merged(spark, tables):
     assert {r.anomaly: r["count"] for r in merged} == {label: job(spark, tables).count() for label, job in single.items()}
 
 
+@pytest.mark.parametrize("job", [jobs.stream_independent_anomalies])
+def test_live_jobs_with_several_results_read_the_feed_once(spark, tables, monkeypatch, job):
+    read, message_stream = spark.sparkContext.accumulator(0), sources.message_stream
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    monkeypatch.setattr(sources, "message_stream", lambda *args: message_stream(*args).mapInPandas(counted, sources.MESSAGE_SCHEMA))
+    assert job(spark, tables).count() > 0
+    assert read.value == spark.read.parquet(f"{tables}/txn_feed.parquet").count()
+
+
 def test_record_clock_makes_old_payloads_no_later(spark, tables):
     feed = spark.read.parquet(f"{tables}/txn_feed.parquet")
     on_record = batch.feed(spark, tables).withColumn("minute", F.date_trunc("minute", "record_ts"))
