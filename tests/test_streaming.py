@@ -362,7 +362,7 @@ def test_independent_live_rules_are_merged(spark, tables):
     assert {r.anomaly: r["count"] for r in merged} == {label: job(spark, tables).count() for label, job in single.items()}
 
 
-@pytest.mark.parametrize("job", [jobs.stream_independent_anomalies])
+@pytest.mark.parametrize("job", [jobs.stream_independent_anomalies, jobs.stream_seeded_travel])
 def test_live_jobs_with_several_results_read_the_feed_once(spark, tables, monkeypatch, job):
     read, message_stream = spark.sparkContext.accumulator(0), sources.message_stream
 
