@@ -16,7 +16,7 @@ from cardsentry.plans import batch
 from cardsentry.session import checkpoint_root
 from cardsentry.streaming import jobs, sources
 from cardsentry.streaming.replay import arriving_parts, part_bounds, write_part
-from cardsentry.streaming.sinks import SinkPaths, dropped_as_late, read_sink, run_to_end, start_file_sink, to_kafka
+from cardsentry.streaming.sinks import STATE_PARTITIONS, SinkPaths, dropped_as_late, read_sink, run_to_end, start_file_sink, to_kafka
 from cardsentry.streaming.stateful import BUCKETS, RecentBreaches
 from cardsentry.streaming.upsert import read_upserted, upsert_writer
 
@@ -346,6 +346,33 @@ def test_stateless_jobs_equal_their_batch_forms(spark, tables):
     assert same(jobs.stream_read_alerts(spark, tables), batch.read_alerts(spark, tables))
 
 
+def test_tap_keeps_times_of_any_year(spark, scratch_dir):
+    # Payments made up for this test; pandas has no times in these years.
+    times = ["0001-01-01 00:00:00", "1500-02-03 04:05:06", "2026-03-01 00:00:00", "9999-12-31 23:59:59"]
+    fields = {"card_id": 1, "user_id": 2, "latitude": 3.5, "longitude": None, "value": 4.0, "limit": 5.0}
+    received = dt.datetime(2026, 3, 1, 0, 0, 1, 234567)
+    feed = [(i, 0, i, received if i else None, json.dumps(fields | {"timestamp": t})) for i, t in enumerate(times)]
+    spark.createDataFrame(feed, sources.MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/txn_feed.parquet")
+    expected = batch.feed(spark, scratch_dir)
+    texts = lambda df: sorted(map(str, df.select("msg_id", F.col("record_ts").cast("string"), F.col("event_time").cast("string"), "timestamp").collect()))
+    tapped = jobs.stream_tap(spark, scratch_dir)
+    assert tapped.count() == len(times) and texts(tapped) == texts(expected)
+
+
+def test_state_partitions_do_not_follow_the_session(spark, split_feed, scratch_dir):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "150")
+    try:
+        ids = sources.parquet_stream(spark, split_feed, sources.MESSAGE_SCHEMA).select("msg_id").dropDuplicates()
+        query = run_to_end(start_file_sink(ids, SinkPaths.under(scratch_dir, "ids")))
+        assert spark.conf.get(name) == "150"
+    finally:
+        spark.conf.set(name, before)
+    allowed = max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == allowed < 150
+
+
 def test_alert_sink_has_the_travel_alerts_as_messages(spark, tables):
     sent = {r.msg_id: json.loads(r.payload) for r in jobs.stream_alert_sink(spark, tables).collect()}
     alerts = {r.msg_id: r.asDict() for r in jobs.stream_impossible_travel(spark, tables).collect()}
